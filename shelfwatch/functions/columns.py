@@ -45,9 +45,27 @@ def round_half_away(c: Column, digits: int) -> Column:
     return F.round(c * F.lit(scale)) / F.lit(scale)
 
 
+def ratio(part: Column, whole: Column) -> Column:
+    """``part / whole`` as a double; NULL when ``whole`` is zero."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
 def pct(part: Column, whole: Column, digits: int = 2) -> Column:
-    """``part / whole * 100`` rounded; NULL when ``whole`` is zero."""
-    return round_half_away(F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0), digits)
+    """``part * 100 / whole`` rounded; NULL when ``whole`` is zero.
+
+    Multiplying first keeps the quotient the nearest double to the exact
+    ratio for whole-number counts.
+    """
+    return round_half_away(F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double")), digits)
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of a double column summed exactly, as decimals with 9 places.
+
+    A floating sum depends on the order rows arrive in; the decimal sum does
+    not, so the mean (and any rounding of it) is the same on every run.
+    """
+    return F.avg(c.cast("decimal(38,9)")).cast("double")
 
 
 def recency_rank(col_name: str, dtype: str) -> Column:

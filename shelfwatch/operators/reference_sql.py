@@ -1,0 +1,439 @@
+"""Plain-SQL statements of the reports, for checking the Spark plans.
+
+Each constant is one self-contained DuckDB query over the raw input tables,
+registered as views named ``stock_snapshots``, ``segment_history`` and
+``stock_landing``. They are written the straightforward way (row-level
+windows over every stock row, joins without any pre-aggregation), so they
+check the optimised Spark plans independently. Rounding scales, rounds to a
+whole number and scales back, halves away from zero, as the Spark code does.
+"""
+
+# Stock rows with NaN and infinite balances read as NULL.
+_STOCK = """stock AS (
+  SELECT sku, site,
+         CASE WHEN isnan(on_hand) OR isinf(on_hand) THEN NULL ELSE on_hand END AS on_hand,
+         stock_date, loaded_at
+  FROM stock_snapshots
+)"""
+
+# Current segment per key: newest day, then smallest value, NULL last.
+_CURRENT = """cur AS (
+  SELECT sku, site, segment FROM (
+    SELECT sku, site, segment,
+           row_number() OVER (PARTITION BY sku, site ORDER BY ingested_on DESC, segment ASC NULLS LAST) AS rn
+    FROM segment_history
+  ) WHERE rn = 1
+)"""
+
+_UNIFIED = """unified AS (
+  SELECT s.sku, s.site, coalesce(c.segment, 'sem segmentacao') AS segment, s.on_hand, s.stock_date
+  FROM stock s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
+)"""
+
+# Every stock row with the previous row's balance and its rank from the end.
+_ORDERED = """ordered AS (
+  SELECT *,
+         lag(on_hand) OVER (PARTITION BY sku, site ORDER BY stock_date, on_hand NULLS FIRST) AS prev,
+         row_number() OVER (PARTITION BY sku, site ORDER BY stock_date DESC, on_hand DESC NULLS LAST) AS rn_desc
+  FROM stock
+)"""
+
+_SERIES = """series AS (
+  SELECT sku, site,
+         count(*) AS n,
+         count(*) FILTER (WHERE on_hand = 0) AS z,
+         min(stock_date) FILTER (WHERE on_hand = 0) AS first_z,
+         max(stock_date) FILTER (WHERE on_hand = 0) AS last_z,
+         count(*) FILTER (WHERE on_hand = 0 AND (prev IS NULL OR prev <> 0)) AS episodes,
+         avg(CAST(prev - on_hand AS DECIMAL(38, 9))) FILTER (WHERE on_hand < prev) AS m,
+         max(on_hand) FILTER (WHERE rn_desc = 1) AS current_stock,
+         max(stock_date) AS last_date
+  FROM ordered GROUP BY sku, site
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+def _r(x: str, digits: int = 2) -> str:
+    scale = 10**digits
+    return f"(round(({x}) * {scale}) / {scale} + 0.0)"
+
+
+UNIFIED_STOCK = _with(_STOCK, _CURRENT, _UNIFIED) + "SELECT sku, site, segment, on_hand, stock_date FROM unified"
+
+LATEST_SEGMENT = _with(_CURRENT) + "SELECT sku, site, segment FROM cur"
+
+UNIFIED_STOCK_AS_OF = _with(_STOCK) + """
+SELECT sku, site, coalesce(segment, 'sem segmentacao') AS segment, on_hand, stock_date FROM (
+  SELECT s.sku, s.site, s.on_hand, s.stock_date, h.segment,
+         row_number() OVER (PARTITION BY s.rid ORDER BY h.ingested_on DESC NULLS LAST, h.segment ASC NULLS LAST) AS rn
+  FROM (SELECT *, row_number() OVER () AS rid FROM stock) s
+  LEFT JOIN segment_history h
+    ON s.sku = h.sku AND s.site = h.site AND h.ingested_on <= s.stock_date
+) WHERE rn = 1"""
+
+_PAIR_STATUS = """pairs AS (
+  SELECT DISTINCT sku, site FROM stock_snapshots
+), matched AS (
+  SELECT p.sku, p.site,
+         CASE WHEN h.sku IS NOT NULL AND h.segment IS NOT NULL THEN 'segmentacao' ELSE 'sem segmentacao' END AS status
+  FROM pairs p LEFT JOIN segment_history h ON p.sku = h.sku AND p.site = h.site
+)"""
+
+SEGMENT_COVERAGE = "WITH " + _PAIR_STATUS + """
+SELECT status AS segment_status, count(DISTINCT sku) AS sku_count
+FROM matched WHERE sku IS NOT NULL GROUP BY status"""
+
+UNSEGMENTED_SHARE = "WITH " + _PAIR_STATUS + """, cov AS (
+  SELECT status AS segment_status, count(DISTINCT sku) AS sku_count
+  FROM matched WHERE sku IS NOT NULL GROUP BY status
+)
+SELECT segment_status, sku_count, """ + _r("CAST(sku_count AS DOUBLE) * 100 / CAST(sum(sku_count) OVER () AS DOUBLE)") + " AS share_pct FROM cov"
+
+SKU_MATCH_COUNTS = """
+SELECT (SELECT count(DISTINCT sku) FROM stock_snapshots) AS stock_skus,
+       (SELECT count(DISTINCT s.sku) FROM stock_snapshots s
+          WHERE EXISTS (SELECT 1 FROM segment_history h WHERE h.sku = s.sku AND h.site = s.site)) AS matched_skus"""
+
+SEGMENT_MIX_BY_SITE = _with(_CURRENT) + """, series AS (
+  SELECT DISTINCT p.sku, p.site, coalesce(c.segment, 'sem segmentacao') AS segment
+  FROM (SELECT DISTINCT sku, site FROM stock_snapshots) p LEFT JOIN cur c ON p.sku = c.sku AND p.site = c.site
+), counts AS (
+  SELECT site, segment, count(*) AS series_count FROM series GROUP BY site, segment
+)
+SELECT site, segment, series_count,
+       """ + _r("CAST(series_count AS DOUBLE) * 100 / CAST(sum(series_count) OVER (PARTITION BY site) AS DOUBLE)") + """ AS share_pct
+FROM counts"""
+
+SEGMENT_TIE_CONFLICTS = """
+WITH last_day AS (
+  SELECT sku, site, max(ingested_on) AS d FROM segment_history GROUP BY sku, site
+), day_rows AS (
+  SELECT h.sku, h.site, h.ingested_on, h.segment
+  FROM segment_history h JOIN last_day l ON h.sku = l.sku AND h.site = l.site AND h.ingested_on = l.d
+)
+SELECT sku, site, ingested_on,
+       coalesce(list_sort(list(DISTINCT segment) FILTER (WHERE segment IS NOT NULL)), []) AS segments,
+       bool_or(segment IS NULL) AS has_null
+FROM day_rows GROUP BY sku, site, ingested_on
+HAVING count(DISTINCT segment) + max(CASE WHEN segment IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+SEGMENT_VERSIONS_SCD = """
+WITH kept AS (
+  SELECT sku, site, segment, ingested_on FROM (
+    SELECT sku, site, segment, ingested_on,
+           row_number() OVER (PARTITION BY sku, site, ingested_on ORDER BY segment ASC NULLS LAST) AS rn
+    FROM segment_history
+  ) WHERE rn = 1
+)
+SELECT sku, site, segment, ingested_on AS valid_from,
+       lead(ingested_on) OVER (PARTITION BY sku, site ORDER BY ingested_on) AS valid_to,
+       lead(ingested_on) OVER (PARTITION BY sku, site ORDER BY ingested_on) IS NULL AS is_current
+FROM kept"""
+
+LOAD_SEGMENT_HISTORY = """
+SELECT DISTINCT sku, site, segment, ingested_on, comment FROM segment_history
+WHERE segment IS NULL OR segment IN ('A', 'B', 'C', 'D')"""
+
+
+def _rate_by(keys: str, source: str = "unified", where: str = "") -> str:
+    return f"""
+SELECT {keys}, count(*) AS row_count, count(*) FILTER (WHERE on_hand = 0) AS stockout_rows,
+       {_r("CAST(count(*) FILTER (WHERE on_hand = 0) AS DOUBLE) * 100 / CAST(count(*) AS DOUBLE)")} AS stockout_pct
+FROM {source} {where} GROUP BY {keys}"""
+
+
+_U = _with(_STOCK, _CURRENT, _UNIFIED)
+
+STOCKOUT_BY_SEGMENT = _U + _rate_by("segment")
+STOCKOUT_BY_SEGMENT_LAST_DAY = _U + _rate_by(
+    "segment", where="WHERE stock_date = (SELECT max(stock_date) FROM stock_snapshots)"
+)
+STOCKOUT_BY_SITE_SEGMENT = _U + _rate_by("site, segment")
+DAILY_STOCKOUT_TREND = _U + _rate_by("stock_date, segment")
+MONTHLY_STOCKOUT_BY_SEGMENT = _with(
+    _STOCK, _CURRENT, _UNIFIED,
+    "months AS (SELECT CAST(date_trunc('month', stock_date) AS DATE) AS month, segment, on_hand FROM unified)",
+) + _rate_by("month, segment", source="months")
+
+CRITICAL_STOCKOUTS = _U + """
+SELECT stock_date, site, sku, segment, on_hand + 0.0 AS on_hand FROM unified
+WHERE stock_date = (SELECT max(stock_date) FROM stock_snapshots) AND segment = 'A' AND on_hand = 0"""
+
+_S = _with(_STOCK, _CURRENT, _ORDERED, _SERIES)
+
+STOCKOUT_HISTORY = _S + """
+SELECT s.sku, s.site, coalesce(c.segment, 'sem segmentacao') AS segment,
+       s.z AS stockout_days, """ + _r("CAST(s.z AS DOUBLE) / CAST(s.n AS DOUBLE)", 4) + """ AS stockout_rate,
+       s.first_z AS first_stockout, s.last_z AS last_stockout, s.episodes AS episode_count,
+       CASE WHEN s.sku IS NULL OR s.site IS NULL THEN 'disponivel'
+            WHEN s.current_stock = 0 THEN 'em ruptura' ELSE 'disponivel' END AS current_status
+FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site"""
+
+STOCKOUT_SUMMARY = _S + """
+SELECT sku, site, z AS stockout_days, """ + _r("CAST(z AS DOUBLE) / CAST(n AS DOUBLE)", 4) + """ AS stockout_rate,
+       first_z AS first_stockout, last_z AS last_stockout, episodes AS episode_count
+FROM series"""
+
+CURRENT_STOCK = _with(_STOCK, _ORDERED) + """
+SELECT sku, site, on_hand AS current_stock, stock_date FROM ordered WHERE rn_desc = 1"""
+
+CURRENT_STATUS = _with(_STOCK, _ORDERED) + """
+SELECT sku, site, CASE WHEN on_hand = 0 THEN 'em ruptura' ELSE 'disponivel' END AS current_status
+FROM ordered WHERE rn_desc = 1"""
+
+FLAG_STOCKOUTS = _with(_STOCK) + """
+SELECT sku, site, on_hand, stock_date, CASE WHEN on_hand = 0 THEN 1 ELSE 0 END AS is_stockout FROM stock"""
+
+EPISODE_STARTS = _with(_STOCK, _ORDERED) + """
+SELECT sku, site, on_hand, stock_date,
+       CASE WHEN on_hand = 0 AND (prev IS NULL OR prev <> 0) THEN 1 ELSE 0 END AS is_episode_start
+FROM ordered"""
+
+EPISODE_STARTS_STRICT = _with(_STOCK, _ORDERED) + """
+SELECT sku, site, on_hand, stock_date,
+       CASE WHEN on_hand = 0 AND prev > 0 THEN 1 ELSE 0 END AS is_episode_start
+FROM ordered"""
+
+STOCK_CHANGES = _with(_STOCK, _ORDERED) + """
+SELECT sku, site, on_hand, stock_date, on_hand - prev AS stock_change FROM ordered"""
+
+LAST_DAY_SNAPSHOT = """
+SELECT sku, site, on_hand, stock_date, loaded_at FROM stock_snapshots
+WHERE stock_date = (SELECT max(stock_date) FROM stock_snapshots)"""
+
+MEAN_CONSUMPTION = _S + "SELECT sku, site, m AS mean_consumption FROM series WHERE m IS NOT NULL"
+
+STALE_SERIES = _S + """
+SELECT sku, site, last_date AS last_stock_date,
+       CAST((SELECT max(stock_date) FROM stock_snapshots) - last_date AS INTEGER) AS days_silent,
+       current_stock AS last_on_hand,
+       CASE WHEN current_stock = 0 THEN 'em ruptura' ELSE 'disponivel' END AS current_status
+FROM series WHERE last_date < (SELECT max(stock_date) FROM stock_snapshots)"""
+
+# Run ids: each zero row's run is numbered by the count of starts up to it;
+# identical rows are peers of one range frame, so copies share their run id.
+_RUNS = """runs AS (
+  SELECT *, sum(CASE WHEN on_hand = 0 AND (prev IS NULL OR prev <> 0) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY sku, site ORDER BY stock_date, on_hand NULLS FIRST
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM (SELECT *, lag(on_hand) OVER (PARTITION BY sku, site ORDER BY stock_date, on_hand NULLS FIRST) AS prev,
+               row_number() OVER (PARTITION BY sku, site ORDER BY stock_date DESC, on_hand DESC NULLS LAST) AS rn_desc
+        FROM stock)
+), episodes AS (
+  SELECT sku, site, min(stock_date) AS start_date, max(stock_date) AS end_date,
+         count(*) AS episode_rows, bool_or(rn_desc = 1) AS ongoing
+  FROM runs WHERE on_hand = 0 GROUP BY sku, site, ep
+)"""
+
+STOCKOUT_EPISODES = _with(_STOCK, _RUNS) + "SELECT sku, site, start_date, end_date, episode_rows, ongoing FROM episodes"
+
+LONGEST_STOCKOUT_EPISODES = _with(_STOCK, _CURRENT, _RUNS) + """
+SELECT segment, rank, sku, site, start_date, end_date, episode_rows FROM (
+  SELECT coalesce(c.segment, 'sem segmentacao') AS segment, e.*,
+         CAST(row_number() OVER (PARTITION BY coalesce(c.segment, 'sem segmentacao')
+              ORDER BY e.episode_rows DESC, e.start_date, e.sku NULLS LAST, e.site NULLS LAST) AS INTEGER) AS rank
+  FROM episodes e LEFT JOIN cur c ON e.sku = c.sku AND e.site = c.site
+) WHERE rank <= 10"""
+
+CRITICAL_OPEN_STOCKOUTS = _with(_STOCK, _CURRENT, _RUNS, _ORDERED, _SERIES) + """
+SELECT e.sku, e.site, e.start_date AS open_since, e.episode_rows AS open_rows,
+       s.z AS stockout_days, s.episodes AS episode_count
+FROM episodes e
+JOIN series s ON e.sku = s.sku AND e.site = s.site
+JOIN cur c ON e.sku = c.sku AND e.site = c.site
+WHERE e.ongoing AND c.segment = 'A'"""
+
+STOCKOUT_PARETO_SKUS = _with(_STOCK) + """, c AS (
+  SELECT sku, count(*) AS stockout_rows FROM stock WHERE sku IS NOT NULL AND on_hand = 0 GROUP BY sku
+)
+SELECT sku, stockout_rows,
+       row_number() OVER (ORDER BY stockout_rows DESC, sku) AS rank,
+       sum(stockout_rows) OVER (ORDER BY stockout_rows DESC, sku ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         * 1.0 / sum(stockout_rows) OVER () AS cumulative_share
+FROM c"""
+
+TOP_STOCKOUT_SERIES_PER_SITE = "WITH h AS (" + STOCKOUT_HISTORY + """)
+SELECT site, rank, sku, segment, stockout_rate, stockout_days, episode_count, current_status FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY stockout_rate DESC, stockout_days DESC,
+                                    episode_count DESC, sku NULLS LAST) AS INTEGER) AS rank
+  FROM h
+) WHERE rank <= 20"""
+
+UNCLASSIFIED_SERIES_BACKLOG = _S + """
+SELECT s.sku, s.site,
+       CASE WHEN EXISTS (SELECT 1 FROM segment_history h WHERE h.sku = s.sku AND h.site = s.site)
+            THEN 'declassified' ELSE 'no_version' END AS reason,
+       s.n AS row_count, s.z AS stockout_rows, s.current_stock
+FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
+WHERE c.segment IS NULL"""
+
+DAYS_OF_COVER = _S + """
+SELECT sku, site, current_stock, """ + _r("coalesce(m, 0)") + " AS mean_consumption, " + _r(
+    "current_stock / m") + " AS cover_days FROM series"
+
+SKU_SPREAD = CURRENT_STOCK.replace(
+    "SELECT sku, site, on_hand AS current_stock, stock_date FROM ordered WHERE rn_desc = 1",
+    "SELECT sku, max(on_hand) AS sku_max_stock, min(on_hand) AS sku_min_stock FROM ordered WHERE rn_desc = 1 GROUP BY sku",
+)
+
+
+def _plan(excess: int = 45, donor: str = "units", as_of: bool = False) -> str:
+    stock_src = _STOCK
+    cur_src = _CURRENT
+    if as_of:
+        cutoff = "(SELECT max(stock_date) FROM stock_snapshots)"
+        stock_src = _STOCK.replace("FROM stock_snapshots", f"FROM stock_snapshots WHERE stock_date <= {cutoff}")
+        cur_src = _CURRENT.replace("FROM segment_history", f"FROM segment_history WHERE ingested_on <= {cutoff}")
+    if donor == "units":
+        signal = """CASE WHEN p.sku IS NOT NULL AND sp.hi > 20 AND sp.lo = 0 AND p.current_stock = sp.hi
+            THEN 'candidato a redistribuicao' ELSE 'sem oportunidade clara' END"""
+    else:
+        signal = "CASE WHEN p.cover_days > 20 THEN 'candidato a redistribuicao' ELSE 'sem oportunidade clara' END"
+    return _with(stock_src, cur_src, _ORDERED, _SERIES) + f""", base AS (
+  SELECT s.sku, s.site, coalesce(c.segment, 'sem segmentacao') AS segment, s.current_stock,
+         CASE WHEN s.sku IS NULL OR s.site IS NULL THEN NULL ELSE s.m END AS m
+  FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
+), p AS (
+  SELECT sku, site, segment, current_stock, {_r("coalesce(m, 0)")} AS mean_consumption,
+         {_r("current_stock / m")} AS cover_days
+  FROM base
+), sp AS (
+  SELECT sku, max(current_stock) AS hi, min(current_stock) AS lo FROM p GROUP BY sku
+)
+SELECT p.sku, p.site, p.segment, p.current_stock, p.mean_consumption, p.cover_days,
+       CASE WHEN p.current_stock = 0 AND p.segment = 'A' THEN 'ressuprimento urgente'
+            WHEN p.current_stock = 0 THEN 'ressuprimento imediato'
+            WHEN p.cover_days IS NULL AND p.current_stock > 0 THEN 'sem historico de consumo'
+            WHEN p.cover_days < 5 THEN 'ressuprimento urgente'
+            WHEN p.cover_days BETWEEN 5 AND 15 THEN 'monitorar ressuprimento'
+            WHEN p.cover_days > {excess} THEN 'excesso de estoque'
+            ELSE 'estoque saudavel' END AS replenishment_action,
+       {signal} AS redistribution_signal
+FROM p LEFT JOIN sp ON p.sku = sp.sku"""
+
+
+REPLENISHMENT_PLAN = _plan()
+REPLENISHMENT_PLAN_EXCESS30 = _plan(excess=30)
+REDISTRIBUTION_BY_COVER = _plan(donor="cover")
+REPLENISHMENT_PLAN_AS_OF = _plan(as_of=True)
+
+REPLENISHMENT_ACTION = "WITH plan AS (" + REPLENISHMENT_PLAN + """)
+SELECT sku, site, segment, current_stock, cover_days, replenishment_action FROM plan"""
+
+REDISTRIBUTION_SIGNAL = "WITH plan AS (" + CURRENT_STOCK + """), sp AS (
+  SELECT sku, max(current_stock) AS hi, min(current_stock) AS lo FROM plan GROUP BY sku
+)
+SELECT p.sku, p.site, p.current_stock,
+       CASE WHEN p.sku IS NOT NULL AND sp.hi > 20 AND sp.lo = 0 AND p.current_stock = sp.hi
+            THEN 'candidato a redistribuicao' ELSE 'sem oportunidade clara' END AS redistribution_signal
+FROM plan p LEFT JOIN sp ON p.sku = sp.sku"""
+
+TRANSFER_CANDIDATES = "WITH plan AS (" + REPLENISHMENT_PLAN + """)
+SELECT d.sku, d.site AS donor_site, d.current_stock AS donor_stock, s.site AS short_site, s.segment AS short_segment
+FROM plan d JOIN plan s ON d.sku = s.sku
+WHERE d.redistribution_signal = 'candidato a redistribuicao' AND s.current_stock = 0"""
+
+INVENTORY_KPIS = "WITH plan AS (" + REPLENISHMENT_PLAN + """)
+SELECT site, count(*) AS series_count, sum(current_stock) AS total_stock,
+       """ + _r("avg(CAST(cover_days AS DECIMAL(38, 9)))") + """ AS mean_cover_days,
+       count(*) FILTER (WHERE segment = 'A' AND current_stock = 0) AS critical_stockouts,
+       """ + _r("CAST(count(*) FILTER (WHERE current_stock = 0) AS DOUBLE) * 100 / CAST(count(*) AS DOUBLE)") + """ AS stockout_pct
+FROM plan GROUP BY site"""
+
+REPLENISHMENT_SUMMARY = "WITH plan AS (" + REPLENISHMENT_PLAN + """)
+SELECT segment, replenishment_action, redistribution_signal, count(*) AS series_count,
+       sum(current_stock) AS total_current_stock
+FROM plan GROUP BY segment, replenishment_action, redistribution_signal"""
+
+INPUT_QUALITY = """
+SELECT 'stock_null_key' AS check_name, count(*) FILTER (WHERE sku IS NULL OR site IS NULL) AS violations FROM stock_snapshots
+UNION ALL SELECT 'stock_null_date', count(*) FILTER (WHERE stock_date IS NULL) FROM stock_snapshots
+UNION ALL SELECT 'stock_null_balance', count(*) FILTER (WHERE on_hand IS NULL OR isnan(on_hand)) FROM stock_snapshots
+UNION ALL SELECT 'stock_negative_balance', count(*) FILTER (WHERE on_hand < 0) FROM stock_snapshots
+UNION ALL SELECT 'stock_duplicate_day',
+  (SELECT count(*) FROM stock_snapshots) - (SELECT count(*) FROM (SELECT DISTINCT sku, site, stock_date FROM stock_snapshots))
+UNION ALL SELECT 'segment_tied_versions', (SELECT count(*) FROM (""" + SEGMENT_TIE_CONFLICTS + """))
+UNION ALL SELECT 'segment_invalid_label',
+  count(*) FILTER (WHERE segment IS NOT NULL AND segment NOT IN ('A', 'B', 'C', 'D')) FROM segment_history
+UNION ALL SELECT 'segment_without_stock', count(*) FROM (
+  SELECT DISTINCT sku, site FROM segment_history h
+  WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots s WHERE s.sku = h.sku AND s.site = h.site))"""
+
+DUPLICATE_SNAPSHOT_KEYS = _with(_STOCK) + """
+SELECT sku, site, stock_date, count(*) AS row_count, count(DISTINCT on_hand) AS distinct_balances,
+       min(on_hand) AS min_on_hand, max(on_hand) AS max_on_hand,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM stock GROUP BY sku, site, stock_date HAVING count(*) >= 2"""
+
+DEDUPE_STOCK_SNAPSHOTS = _with(_STOCK) + """
+SELECT sku, site, on_hand, stock_date, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY sku, site, stock_date ORDER BY loaded_at DESC, on_hand DESC NULLS LAST) AS rn
+  FROM stock
+) WHERE rn = 1"""
+
+SITE_FRESHNESS = """
+SELECT site, count(*) AS row_count, max(stock_date) AS last_stock_date, max(loaded_at) AS last_loaded_at,
+       count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - stock_date > 1) AS late_rows,
+       CAST(max(CAST(timezone('UTC', loaded_at) AS DATE) - stock_date) AS INTEGER) AS max_delay_days
+FROM stock_snapshots GROUP BY site"""
+
+# Delivered lines parsed and validated.
+_PARSED = """parsed AS (
+  SELECT *,
+         CASE WHEN coalesce(sku, '') = '' THEN 'empty_sku'
+              WHEN coalesce(site, '') = '' THEN 'empty_site'
+              WHEN on_hand IS NULL THEN 'bad_balance'
+              WHEN stock_date IS NULL THEN 'bad_date' END AS reason
+  FROM (
+    SELECT line_id, file_name, line_no, codigo, projeto, saldo_em_estoque, date, received_at,
+           upper(trim(codigo)) AS sku, trim(projeto) AS site,
+           CASE WHEN regexp_full_match(trim(saldo_em_estoque), '-?[0-9]+([.,][0-9]+)?')
+                THEN CAST(replace(trim(saldo_em_estoque), ',', '.') AS DOUBLE) END AS on_hand,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d')::DATE
+                WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(date, '%d/%m/%Y')::DATE
+           END AS stock_date
+    FROM stock_landing
+  )
+), winners AS (
+  SELECT sku, site, on_hand, stock_date, received_at AS loaded_at, line_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY sku, site, stock_date ORDER BY received_at DESC, line_id DESC) AS rn
+    FROM parsed WHERE reason IS NULL
+  ) WHERE rn = 1
+)"""
+
+LANDING_REJECTS = _with(_PARSED) + """
+SELECT line_id, file_name, line_no, codigo, projeto, saldo_em_estoque, date, reason FROM parsed WHERE reason IS NOT NULL"""
+
+DELIVERY_FILE_SUMMARY = _with(_PARSED) + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       min(stock_date) FILTER (WHERE reason IS NULL) AS min_stock_date,
+       max(stock_date) FILTER (WHERE reason IS NULL) AS max_stock_date
+FROM parsed GROUP BY file_name"""
+
+INGEST_STOCK_DELIVERIES = _with(_PARSED) + """
+SELECT sku, site, on_hand, stock_date, loaded_at FROM stock_snapshots s
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.sku = s.sku AND w.site = s.site AND w.stock_date = s.stock_date)
+UNION ALL
+SELECT sku, site, on_hand, stock_date, loaded_at FROM winners"""
+
+RESTATEMENT_DIFFS = _with(_STOCK, _PARSED) + """, held AS (
+  SELECT sku, site, stock_date, on_hand FROM (
+    SELECT *, row_number() OVER (PARTITION BY sku, site, stock_date ORDER BY loaded_at DESC, on_hand DESC NULLS LAST) AS rn
+    FROM stock
+  ) WHERE rn = 1
+)
+SELECT w.sku, w.site, w.stock_date, h.on_hand AS previous_on_hand, w.on_hand AS new_on_hand,
+       h.on_hand IS DISTINCT FROM w.on_hand AS changed, w.line_id
+FROM winners w JOIN held h ON w.sku = h.sku AND w.site = h.site AND w.stock_date = h.stock_date"""
+
+READ_STOCK = _with(_STOCK) + "SELECT sku, site, on_hand, stock_date, loaded_at FROM stock"
+
+READ_SEGMENTS = "SELECT sku, site, segment, ingested_on, comment FROM segment_history"
+
+# The default CSV export returns the rows of the stock-out rate per segment.
+EXPORT_REPORT_CSV = STOCKOUT_BY_SEGMENT

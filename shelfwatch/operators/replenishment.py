@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, is_zero, pct, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, pct, round_half_away
 from shelfwatch.functions.policy import DEFAULT_POLICY, Labels, Policy
 from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.series import current_stock, series_summary
@@ -181,7 +181,7 @@ def inventory_kpis(plan: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     out = plan.groupBy("site").agg(
         F.count("*").alias("series_count"),
         F.sum("current_stock").alias("total_stock"),
-        round_half_away(F.avg("cover_days"), 2).alias("mean_cover_days"),
+        round_half_away(exact_mean(F.col("cover_days")), 2).alias("mean_cover_days"),
         F.count_if(empty & (F.col("segment") == F.lit(policy.critical_segment))).alias("critical_stockouts"),
         F.count_if(empty).alias("_empty"),
     )

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, is_zero, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, ratio, round_half_away
 
 # Copies of one row expanded by one task at most; larger groups are split.
 EXPAND_CHUNK = 1 << 16
@@ -139,7 +139,7 @@ def series_summary(stock: DataFrame) -> DataFrame:
         F.max(F.when(zero, F.col("stock_date"))).alias("last_stockout"),
         F.count_if(zero & ~is_zero("prev_on_hand")).alias("episode_count"),
         F.count_if(change < 0).alias("drop_count"),
-        F.avg(F.when(change < 0, -change)).alias("mean_consumption"),
+        exact_mean(F.when(change < 0, -change)).alias("mean_consumption"),
         _last_value().alias("_last"),
     ).select(
         *SERIES_KEY, "row_count", "stockout_days", "first_stockout", "last_stockout", "episode_count",
@@ -155,7 +155,7 @@ def stockout_summary(stock: DataFrame) -> DataFrame:
     return s.select(
         *SERIES_KEY,
         F.col("stockout_days").cast("long").alias("stockout_days"),
-        round_half_away(F.col("stockout_days") / F.col("row_count"), 4).alias("stockout_rate"),
+        round_half_away(ratio(F.col("stockout_days"), F.col("row_count")), 4).alias("stockout_rate"),
         "first_stockout", "last_stockout",
         F.col("episode_count").cast("long").alias("episode_count"),
     )

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, is_zero, pct, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, is_zero, pct, ratio, round_half_away
 from shelfwatch.functions.policy import Labels
 from shelfwatch.operators.ranking import global_rank
 from shelfwatch.operators.segments import attach_segment, latest_segment
 from shelfwatch.operators.series import (
+    _last_value,
     balance_groups,
-    current_stock,
     latest_date,
     series_summary,
     series_window,
@@ -103,7 +103,7 @@ def stockout_history(stock: DataFrame, segments: DataFrame) -> DataFrame:
         *SERIES_KEY,
         "segment",
         F.col("stockout_days").cast("long").alias("stockout_days"),
-        round_half_away(F.col("stockout_days") / F.col("row_count"), 4).alias("stockout_rate"),
+        round_half_away(ratio(F.col("stockout_days"), F.col("row_count")), 4).alias("stockout_rate"),
         "first_stockout",
         "last_stockout",
         F.col("episode_count").cast("long").alias("episode_count"),
@@ -235,10 +235,13 @@ def unclassified_series_backlog(stock: DataFrame, segments: DataFrame) -> DataFr
     """Stocked series without a current segment, with the reason and the size
     of their stock-out record: ``declassified`` (newest version NULL) or
     ``no_version`` (including series with a NULL key)."""
-    counts = _counts(stock)
-    cur = current_stock(stock).select(*SERIES_KEY, "current_stock")
+    per_series = stock.groupBy(*SERIES_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_zero("on_hand")).alias("stockout_rows"),
+        _last_value().alias("_last"),
+    ).withColumn("current_stock", F.col("_last.v"))
     latest = latest_segment(segments).withColumn("_has_version", F.lit(True))
-    joined = counts.join(cur, SERIES_KEY).join(latest, SERIES_KEY, "left")
+    joined = per_series.join(latest, SERIES_KEY, "left")
     return joined.filter(F.col("segment").isNull()).select(
         *SERIES_KEY,
         F.when(F.col("_has_version"), F.lit("declassified")).otherwise(F.lit("no_version")).alias("reason"),

@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import quality, replenishment, segments, series, stockouts
+from shelfwatch.operators import deliveries, quality, replenishment, segments, series, stockouts
+from shelfwatch.plans import reports
+from shelfwatch.session import fresh_path
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
 
 STOCK_TABLE = "stock_snapshots"
@@ -40,10 +42,25 @@ def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return stock(spark, data_dir), segment_table(spark, data_dir)
 
 
+def _out(spark: SparkSession, name: str, output: str | None) -> str:
+    return output or fresh_path(spark, name)
+
+
+# Readers.
+
+def read_stock_table(spark, data_dir):
+    return stock(spark, data_dir)
+
+
+def read_segment_table(spark, data_dir):
+    return segment_table(spark, data_dir)
+
+
 # Reports over stock and segments.
 
-def unified_stock_report(spark, data_dir):
-    return segments.unified_stock(*_both(spark, data_dir))
+def unified_stock(spark, data_dir, output: str | None = None):
+    """Write the unified base table and return it."""
+    return reports.write_table(segments.unified_stock(*_both(spark, data_dir)), _out(spark, "unified_stock", output))
 
 
 def unified_stock_as_of(spark, data_dir):
@@ -78,8 +95,18 @@ def segment_tie_conflicts(spark, data_dir):
     return segments.segment_tie_conflicts(segment_table(spark, data_dir))
 
 
-def segment_versions_scd(spark, data_dir):
-    return segments.segment_versions_scd(segment_table(spark, data_dir))
+def segment_versions_scd(spark, data_dir, output: str | None = None):
+    """Write the versioned segment dimension and return it."""
+    scd = segments.segment_versions_scd(segment_table(spark, data_dir))
+    return reports.write_table(scd, _out(spark, "segment_versions_scd", output))
+
+
+def load_segment_history(spark, data_dir, output: str | None = None):
+    """Write the clean segment history and its quarantine; return the clean table."""
+    out = _out(spark, "segment_history", output)
+    raw = segment_table(spark, data_dir)
+    reports.write_table(segments.quarantined_segments(raw), os.path.join(out, "quarantine"))
+    return reports.write_table(segments.clean_segment_history(raw), os.path.join(out, "clean"))
 
 
 def stockout_by_segment(spark, data_dir):
@@ -242,3 +269,46 @@ def duplicate_snapshot_keys(spark, data_dir):
 
 def site_freshness(spark, data_dir):
     return quality.site_freshness(stock(spark, data_dir))
+
+
+def dedupe_stock_snapshots(spark, data_dir, output: str | None = None):
+    """Write the snapshot table with one row per item, site and day; return it."""
+    deduped = quality.dedupe_stock_snapshots(stock(spark, data_dir, clean=False))
+    return reports.write_table(deduped, _out(spark, "stock_dedup", output))
+
+
+# Deliveries.
+
+def landing_rejects(spark, data_dir):
+    return deliveries.landing_rejects(landing(spark, data_dir))
+
+
+def delivery_file_summary(spark, data_dir):
+    return deliveries.delivery_file_summary(landing(spark, data_dir))
+
+
+def restatement_diffs(spark, data_dir):
+    return deliveries.restatement_diffs(stock(spark, data_dir, clean=False), landing(spark, data_dir))
+
+
+def ingest_stock_deliveries(spark, data_dir, output: str | None = None):
+    """Quarantine rejected lines and write the snapshot table with the valid
+    delivered balances upserted; return the merged table."""
+    out = _out(spark, "stock_ingest", output)
+    raw_landing = landing(spark, data_dir)
+    reports.write_table(deliveries.landing_rejects(raw_landing), os.path.join(out, "quarantine"))
+    merged = deliveries.ingest_stock_deliveries(stock(spark, data_dir, clean=False), raw_landing)
+    return reports.write_table(merged, os.path.join(out, "stock_snapshots"))
+
+
+# Batch entry points.
+
+def daily_inventory_reports(spark, data_dir, output: str | None = None):
+    """Write the unified base and the five reports as tables and CSV."""
+    return reports.daily_inventory_reports(spark, *_both(spark, data_dir), _out(spark, "daily_reports", output))
+
+
+def export_report_csv(spark, data_dir, report: str = "stockout_by_segment", output: str | None = None):
+    """Export one daily report as CSV and return the rows read back."""
+    build = reports.report_builders()[report]
+    return reports.export_csv(build(*_both(spark, data_dir)), _out(spark, f"csv_{report}", output))

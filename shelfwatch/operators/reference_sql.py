@@ -437,3 +437,8 @@ READ_SEGMENTS = "SELECT sku, site, segment, ingested_on, comment FROM segment_hi
 
 # The default CSV export returns the rows of the stock-out rate per segment.
 EXPORT_REPORT_CSV = STOCKOUT_BY_SEGMENT
+
+# Episode starts of series whose current segment is A.
+CRITICAL_EPISODE_STARTS = _with(_STOCK, _CURRENT, _ORDERED) + """
+SELECT o.sku, o.site, o.stock_date FROM ordered o JOIN cur c ON o.sku = c.sku AND o.site = c.site
+WHERE c.segment = 'A' AND o.on_hand = 0 AND (o.prev IS NULL OR o.prev <> 0)"""

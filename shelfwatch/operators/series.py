@@ -29,11 +29,26 @@ def series_window() -> Window:
     return Window.partitionBy(*SERIES_KEY).orderBy(F.col("stock_date").asc(), F.col("on_hand").asc_nulls_first())
 
 
+GROUP_KEY = [*SERIES_KEY, "stock_date", "on_hand"]
+
+
+def copies_of(stock: DataFrame) -> Column:
+    """Rows a stock row stands for: 1, or its ``copies`` when the input is
+    already grouped (as the streaming state keeps it)."""
+    return F.col("copies") if "copies" in stock.columns else F.lit(1).cast("long")
+
+
+def group_rows(stock: DataFrame) -> DataFrame:
+    """Identical (sku, site, stock_date, on_hand) rows combined into one row
+    with their ``copies``; partial aggregation combines them before the shuffle."""
+    return stock.groupBy(*GROUP_KEY).agg(F.sum(copies_of(stock)).alias("copies"))
+
+
 def balance_groups(stock: DataFrame) -> DataFrame:
     """One row per (sku, site, stock_date, on_hand) with ``copies`` and the
     balance of the row just before its first copy (``prev_on_hand``, NULL when
     that row is absent or NULL), plus ``is_last`` for the series' last group."""
-    groups = stock.groupBy(*SERIES_KEY, "stock_date", "on_hand").agg(F.count("*").alias("copies"))
+    groups = group_rows(stock)
     w = series_window()
     return groups.select(
         "*",
@@ -87,7 +102,7 @@ def stock_changes(stock: DataFrame) -> DataFrame:
     )
 
 
-def _start_flag(strict: bool) -> Column:
+def start_flag(strict: bool) -> Column:
     zero = is_zero("on_hand")
     if strict:
         return (zero & F.coalesce(F.col("prev_on_hand") > 0, F.lit(False))).cast("int")
@@ -103,7 +118,7 @@ def episode_starts(stock: DataFrame, strict: bool = False) -> DataFrame:
     run, and calendar gaps never split it.
     """
     g = balance_groups(stock)
-    return expand_copies(g, _ROW_COLUMNS, "is_episode_start", first=_start_flag(strict), rest=F.lit(0))
+    return expand_copies(g, _ROW_COLUMNS, "is_episode_start", first=start_flag(strict), rest=F.lit(0))
 
 
 def episode_starts_strict(stock: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfwatch.operators.segments import attach_segment, latest_segment
 from shelfwatch.operators.series import (
     _last_value,
     balance_groups,
+    copies_of,
     latest_date,
     series_summary,
     series_window,
@@ -26,9 +27,10 @@ from shelfwatch.operators.series import (
 
 def _counts(stock: DataFrame, *extra: str | F.Column) -> DataFrame:
     """Rows and zero rows per series (and extra grouping columns), combined map-side."""
+    n = copies_of(stock)
     return stock.groupBy(*SERIES_KEY, *extra).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_zero("on_hand")).alias("stockout_rows"),
+        F.sum(n).alias("row_count"),
+        F.sum(F.when(is_zero("on_hand"), n).otherwise(0)).alias("stockout_rows"),
     )
 
 

@@ -52,23 +52,27 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
-def _close(a, b, tol):
+def _close(a, b, tol, digits):
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+        if abs(a - b) <= tol * max(1.0, abs(a), abs(b)):
+            return True
+        # A value rounded at a true midpoint may land on either neighbour.
+        return digits is not None and abs(a - b) <= 10.0 ** -digits * (1 + 1e-6)
     return a == b
 
 
-def diff(spark_rows, duck_rows, tol=1e-9, limit=5) -> list[str]:
-    """Multiset difference of two row lists, floats compared with a tolerance."""
+def diff(spark_rows, duck_rows, tol=1e-9, limit=5, digits=None) -> list[str]:
+    """Multiset difference of two row lists, floats compared with a tolerance;
+    with ``digits``, rounded values may also differ by one unit in that place."""
     a = sorted(spark_rows, key=_key)
     b = sorted(duck_rows, key=_key)
     problems = []
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
     for ra, rb in zip(a, b):
-        if len(ra) != len(rb) or not all(_close(x, y, tol) for x, y in zip(ra, rb)):
+        if len(ra) != len(rb) or not all(_close(x, y, tol, digits) for x, y in zip(ra, rb)):
             problems.append(f"spark {ra} != sql {rb}")
             if len(problems) >= limit:
                 break

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import deliveries, quality, replenishment, segments, series, stockouts
+from shelfwatch.operators import deliveries, quality, replenishment, segments, series, stockouts, suggestions, transfers
 from shelfwatch.plans import reports
 from shelfwatch.session import fresh_path
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
@@ -245,6 +245,14 @@ def transfer_candidates(spark, data_dir):
     return replenishment.transfer_candidates(replenishment.replenishment_plan(*_both(spark, data_dir)))
 
 
+def transfer_allocation(spark, data_dir):
+    return transfers.transfer_allocation(replenishment.replenishment_plan(*_both(spark, data_dir)))
+
+
+def segment_suggestion(spark, data_dir):
+    return suggestions.segment_suggestion(*_both(spark, data_dir))
+
+
 def inventory_kpis(spark, data_dir):
     return replenishment.inventory_kpis(replenishment.replenishment_plan(*_both(spark, data_dir)))
 

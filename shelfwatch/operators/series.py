@@ -61,19 +61,26 @@ def expand_copies(groups: DataFrame, columns: list[str], flag: str, first: Colum
     """Turn balance groups back into one row per stock row.
 
     The first copy of each group carries ``first`` and the other copies carry
-    ``rest`` in column ``flag``. Copies beyond the first are generated in
-    chunks of at most ``EXPAND_CHUNK`` rows, and the chunks of a large group
-    are spread over tasks by a shuffle of their small descriptors.
+    ``rest`` in column ``flag``; ``rest`` may use only the group's own columns.
+    Groups of up to ``EXPAND_CHUNK`` copies expand in place. For larger groups
+    the place expands only the first copy, and the other copies are generated
+    in chunks of at most ``EXPAND_CHUNK`` rows whose small descriptors are
+    spread over tasks by a shuffle, so no task expands a hot group alone.
     """
-    head = groups.select(*columns, first.alias(flag))
-    dup = groups.filter(F.col("copies") > 1).select(*columns, rest.alias(flag), (F.col("copies") - 1).alias("_n"))
+    in_place = F.when(F.col("copies") <= EXPAND_CHUNK, F.col("copies")).otherwise(F.lit(1)).cast("long")
+    head = (
+        groups.select(*columns, first.alias("_first"), rest.alias("_rest"),
+                      F.explode(F.sequence(F.lit(1).cast("long"), in_place)).alias("_i"))
+        .select(*columns, F.when(F.col("_i") == 1, F.col("_first")).otherwise(F.col("_rest")).alias(flag))
+    )
+    extra = groups.filter(F.col("copies") > EXPAND_CHUNK).select(
+        *columns, rest.alias(flag), (F.col("copies") - 1).alias("_n")
+    )
     n_chunks = F.floor((F.col("_n") - 1) / EXPAND_CHUNK).cast("long")
-    chunks = dup.select("*", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk"))
-    small = chunks.filter(F.col("_n") <= EXPAND_CHUNK)
-    large = chunks.filter(F.col("_n") > EXPAND_CHUNK).repartition("_chunk", *columns)
     size = F.least(F.lit(EXPAND_CHUNK).cast("long"), F.col("_n") - F.col("_chunk") * EXPAND_CHUNK)
     tail = (
-        small.unionByName(large)
+        extra.select("*", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk"))
+        .repartition("_chunk", *columns)
         .select(*columns, flag, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i"))
         .select(*columns, flag)
     )

@@ -3,9 +3,9 @@
 Short series (empty, or with less than ``urgent_days`` of cover) need enough
 stock for ``target_days`` of their consumption, at least one unit. Any other
 series holds a surplus of whole units beyond what covers ``keep_days`` of its
-own consumption; stock that nothing consumes is all surplus. Per item, donors are served largest surplus first and short
-sites by urgency (critical segment first, then the other segments in label
-order, then the larger need). Allocating from the current donor to the
+own consumption; stock that nothing consumes is all surplus. Per item, donors
+are served largest surplus first and short sites by urgency (critical segment
+first, then the other segments in label order, then the larger need). Allocating from the current donor to the
 current short site until one of them runs out, and repeating, is the same as
 laying cumulative supply and cumulative need on one line and giving each
 (donor, short) pair the length of their overlap; that is how it is computed,

@@ -8,8 +8,12 @@ are served largest surplus first and short sites by urgency (critical segment
 first, then the other segments in label order, then the larger need). Allocating from the current donor to the
 current short site until one of them runs out, and repeating, is the same as
 laying cumulative supply and cumulative need on one line and giving each
-(donor, short) pair the length of their overlap; that is how it is computed,
-with running sums over each item's series and one equi-join on the item.
+(donor, short) pair the length of their overlap. That is how it is computed,
+in one pass over each item's series: running sums put every donor's and every
+short site's end on the line, and each stretch between two neighbouring ends
+belongs to the first donor and the first short site ending at or after it.
+Work per item grows with its number of sites, never with donors times short
+sites.
 """
 
 from __future__ import annotations
@@ -45,25 +49,32 @@ def transfer_allocation(plan: DataFrame, target_days: float = 15.0, keep_days: f
     )
     w_need = by_sku.orderBy("_urgency", "short_segment", F.desc("short_need"), F.asc_nulls_last("short_site"))
     needs = needs.withColumn("_d_end", F.sum("short_need").over(w_need.rowsBetween(Window.unboundedPreceding, 0)))
-    needs = needs.withColumn("_d_start", F.col("_d_end") - F.col("short_need"))
 
     donors = keyed.filter(~short & (surplus > 0)).select(
         "sku", F.col("site").alias("donor_site"), surplus.alias("donor_surplus"),
     )
     w_sup = by_sku.orderBy(F.desc("donor_surplus"), F.asc_nulls_last("donor_site"))
     donors = donors.withColumn("_s_end", F.sum("donor_surplus").over(w_sup.rowsBetween(Window.unboundedPreceding, 0)))
-    donors = donors.withColumn("_s_start", F.col("_s_end") - F.col("donor_surplus"))
 
-    d, n = donors.alias("d"), needs.alias("n")
-    overlap = F.least(F.col("d._s_end"), F.col("n._d_end")) - F.greatest(F.col("d._s_start"), F.col("n._d_start"))
-    pairs = d.join(
-        n,
-        (F.col("d.sku") == F.col("n.sku"))
-        & (F.col("d._s_start") < F.col("n._d_end"))
-        & (F.col("n._d_start") < F.col("d._s_end")),
+    ends = needs.select(
+        "sku", F.col("_d_end").alias("_pos"), F.lit(None).cast("struct<donor_site:string,donor_surplus:bigint>").alias("_d"),
+        F.struct("short_site", "short_segment", "short_need").alias("_n"),
+    ).unionByName(donors.select(
+        "sku", F.col("_s_end").alias("_pos"), F.struct("donor_site", "donor_surplus").alias("_d"),
+        F.lit(None).cast("struct<short_site:string,short_segment:string,short_need:bigint>").alias("_n"),
+    ))
+    w_line = by_sku.orderBy("_pos")
+    ahead = w_line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    stretches = ends.select(
+        "sku",
+        (F.col("_pos") - F.coalesce(F.lag("_pos").over(w_line), F.lit(0).cast("long"))).alias("_len"),
+        F.first("_d", ignorenulls=True).over(ahead).alias("_d"),
+        F.first("_n", ignorenulls=True).over(ahead).alias("_n"),
+    ).filter((F.col("_len") > 0) & F.col("_d").isNotNull() & F.col("_n").isNotNull())
+    return stretches.groupBy(
+        "sku", F.col("_d.donor_site").alias("donor_site"), F.col("_n.short_site").alias("short_site"),
+        F.col("_n.short_segment").alias("short_segment"), F.col("_n.short_need").alias("short_need"),
+        F.col("_d.donor_surplus").alias("donor_surplus"),
+    ).agg(F.sum("_len").alias("quantity")).select(
+        "sku", "donor_site", "short_site", "short_segment", "quantity", "short_need", "donor_surplus",
     )
-    return pairs.select(
-        F.col("d.sku").alias("sku"), "donor_site", "short_site", "short_segment",
-        overlap.cast("long").alias("quantity"), "short_need", "donor_surplus",
-    )
-

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,34 @@ class Policy:
 DEFAULT_POLICY = Policy()
 
 
+@dataclass(frozen=True)
+class ReorderPolicy:
+    """Inputs of the reorder-point rule.
+
+    * ``lead_time_days``: days from placing an order to receiving it.
+    * ``service_z``: safety factor per segment, the standard normal quantile of
+      the cycle service level (A 99%, B 95%, C 90%, D 80%).
+    * ``default_z``: factor for any other label, unclassified included; the
+      95% level of B, because an unclassified item may well be critical.
+    """
+
+    lead_time_days: float = 7.0
+    service_z: dict = field(default_factory=lambda: {"A": 2.33, "B": 1.65, "C": 1.28, "D": 0.84})
+    default_z: float = 1.65
+
+    def __post_init__(self) -> None:
+        if self.lead_time_days <= 0:
+            raise ValueError("lead_time_days must be positive")
+
+
+DEFAULT_REORDER = ReorderPolicy()
+
+# Weight of one stock-out row per segment when ranking where shortages hurt:
+# A 4, B 3, C 2, D 1. Any other label, unclassified included, weighs 1.
+STOCKOUT_WEIGHTS = {"A": 4, "B": 3, "C": 2, "D": 1}
+DEFAULT_STOCKOUT_WEIGHT = 1
+
+
 class Labels:
     """Result labels, kept in Portuguese as the published reports show them."""
 

@@ -442,3 +442,39 @@ EXPORT_REPORT_CSV = STOCKOUT_BY_SEGMENT
 CRITICAL_EPISODE_STARTS = _with(_STOCK, _CURRENT, _ORDERED) + """
 SELECT o.sku, o.site, o.stock_date FROM ordered o JOIN cur c ON o.sku = c.sku AND o.site = c.site
 WHERE c.segment = 'A' AND o.on_hand = 0 AND (o.prev IS NULL OR o.prev <> 0)"""
+
+# Safety stock and reorder point over a 7-day lead time, service factor per
+# current segment (A 2.33, B 1.65, C 1.28, D 0.84, any other label 1.65).
+REORDER_POINT = _with(_STOCK, _CURRENT, _ORDERED) + """, drops AS (
+  SELECT sku, site,
+         count(*) FILTER (WHERE on_hand < prev) AS drop_count,
+         avg(CAST(prev - on_hand AS DECIMAL(38, 9))) FILTER (WHERE on_hand < prev) AS m,
+         stddev_samp(prev - on_hand) FILTER (WHERE on_hand < prev) AS sd,
+         max(on_hand) FILTER (WHERE rn_desc = 1) AS current_stock
+  FROM ordered GROUP BY sku, site
+), parts AS (
+  SELECT d.*, coalesce(c.segment, 'sem segmentacao') AS segment,
+         CASE coalesce(c.segment, '') WHEN 'A' THEN 2.33 WHEN 'B' THEN 1.65 WHEN 'C' THEN 1.28
+              WHEN 'D' THEN 0.84 ELSE 1.65 END::DOUBLE AS z
+  FROM drops d LEFT JOIN cur c ON d.sku = c.sku AND d.site = c.site
+), sized AS (
+  SELECT *, z * sd * sqrt(7.0) AS safety, """ + _r("CAST(m AS DOUBLE) * 7.0 + z * sd * sqrt(7.0)") + """ AS rop FROM parts
+)
+SELECT sku, site, segment, current_stock, drop_count,
+       """ + _r("m") + " AS mean_consumption, " + _r("sd") + " AS consumption_stddev, " + _r("safety") + """ AS safety_stock,
+       rop AS reorder_point, current_stock <= rop AS order_now
+FROM sized"""
+
+# Stock-out rows per site and month weighted A 4, B 3, C 2, anything else 1.
+STOCKOUT_COST_BY_SITE = _U + """, sm AS (
+  SELECT site, CAST(date_trunc('month', stock_date) AS DATE) AS month,
+         count(*) FILTER (WHERE on_hand = 0) AS stockout_rows,
+         count(*) FILTER (WHERE on_hand = 0 AND segment = 'A') AS critical_stockout_rows,
+         CAST(sum(CASE WHEN on_hand = 0 THEN CASE segment WHEN 'A' THEN 4 WHEN 'B' THEN 3 WHEN 'C' THEN 2 ELSE 1 END
+                  ELSE 0 END) AS BIGINT) AS weighted_stockout_days
+  FROM unified GROUP BY site, month
+)
+SELECT site, month, stockout_rows, critical_stockout_rows, weighted_stockout_days,
+       """ + _r("CAST(weighted_stockout_days AS DOUBLE) * 100 / NULLIF(CAST(sum(weighted_stockout_days) OVER (PARTITION BY month) AS DOUBLE), 0)") + """ AS cost_share_pct,
+       rank() OVER (PARTITION BY month ORDER BY weighted_stockout_days DESC) AS cost_rank
+FROM sm"""

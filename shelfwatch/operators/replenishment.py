@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, pct, round_half_away
-from shelfwatch.functions.policy import DEFAULT_POLICY, Labels, Policy
+from shelfwatch.functions.policy import DEFAULT_POLICY, DEFAULT_REORDER, Labels, Policy, ReorderPolicy
 from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.series import current_stock, series_summary
 
@@ -40,6 +40,44 @@ def days_of_cover(stock: DataFrame) -> DataFrame:
     return s.select(*SERIES_KEY, "current_stock", mean.alias("mean_consumption"), cover.alias("cover_days"))
 
 
+def _service_z(segment: Column, policy: ReorderPolicy) -> Column:
+    out = None
+    for label, z in sorted(policy.service_z.items()):
+        cond = segment == F.lit(label)
+        out = F.when(cond, F.lit(float(z))) if out is None else out.when(cond, F.lit(float(z)))
+    return F.lit(float(policy.default_z)) if out is None else out.otherwise(F.lit(float(policy.default_z)))
+
+
+def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy = DEFAULT_REORDER) -> DataFrame:
+    """Per series: safety stock, reorder point and whether to order now.
+
+    Daily consumption and its spread are the mean and sample deviation of the
+    balance drops. Over a lead time of ``L`` days the safety stock is
+    ``z * deviation * sqrt(L)``, with ``z`` the service factor of the series'
+    current segment, and the reorder point is ``mean * L`` plus that safety
+    stock. A series with fewer than two drops has no measurable spread, so its
+    safety stock, reorder point and ``order_now`` are NULL; ``order_now`` is
+    true when the current stock is at or below the reorder point. Money-like
+    columns are rounded to 2 decimals from the unrounded parts.
+
+    The drop statistics come from the same single pass over the series as the
+    other per-series metrics; only the small segment table is joined.
+    """
+    s = attach_segment(series_summary(stock), segments)
+    lead = float(policy.lead_time_days)
+    safety = _service_z(F.col("segment"), policy) * F.col("drop_stddev") * F.lit(lead ** 0.5)
+    rop = round_half_away(F.col("mean_consumption") * F.lit(lead) + safety, 2)
+    return s.select(
+        *SERIES_KEY, "segment", "current_stock",
+        F.col("drop_count").cast("long").alias("drop_count"),
+        round_half_away(F.col("mean_consumption"), 2).alias("mean_consumption"),
+        round_half_away(F.col("drop_stddev"), 2).alias("consumption_stddev"),
+        round_half_away(safety, 2).alias("safety_stock"),
+        rop.alias("reorder_point"),
+        (F.col("current_stock") <= rop).alias("order_now"),
+    )
+
+
 def sku_spread(stock: DataFrame) -> DataFrame:
     """Per SKU (NULL a value): highest and lowest current stock over its sites."""
     return current_stock(stock).groupBy("sku").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import SERIES_KEY, is_zero, pct, ratio, round_half_away
-from shelfwatch.functions.policy import Labels
+from shelfwatch.functions.policy import DEFAULT_STOCKOUT_WEIGHT, STOCKOUT_WEIGHTS, Labels
 from shelfwatch.operators.ranking import global_rank
 from shelfwatch.operators.segments import attach_segment, latest_segment
 from shelfwatch.operators.series import (
@@ -74,6 +74,45 @@ def monthly_stockout_by_segment(stock: DataFrame, segments: DataFrame) -> DataFr
     return _rate(attach_segment(_counts(stock, month), segments), "month", "segment")
 
 
+def _weight(segment: F.Column, weights: dict, default: int) -> F.Column:
+    out = None
+    for label, w in sorted(weights.items()):
+        cond = segment == F.lit(label)
+        out = F.when(cond, F.lit(int(w))) if out is None else out.when(cond, F.lit(int(w)))
+    return F.lit(int(default)) if out is None else out.otherwise(F.lit(int(default)))
+
+
+def stockout_cost_by_site(stock: DataFrame, segments: DataFrame, weights: dict | None = None,
+                          default_weight: int = DEFAULT_STOCKOUT_WEIGHT, critical_segment: str = "A") -> DataFrame:
+    """Per site and calendar month: stock-out rows weighted by the current
+    segment's criticality, each site's share of the month's weighted total and
+    its rank in that month (1 hurts most; ties share a rank).
+
+    Output: ``site, month, stockout_rows, critical_stockout_rows,
+    weighted_stockout_days, cost_share_pct, cost_rank``. Every (site, month)
+    with stock rows appears, with zeros when nothing ran out; a month with no
+    stock-out at all has NULL shares.
+
+    Rows are counted per series and month map-side before the segment join, so
+    the join and the site totals meet one row per series-month; the ranking
+    window then runs over at most one row per site and month.
+    """
+    w = _weight(F.col("segment"), STOCKOUT_WEIGHTS if weights is None else weights, default_weight)
+    month = F.trunc("stock_date", "month").alias("month")
+    per_site = attach_segment(_counts(stock, month), segments).groupBy("site", "month").agg(
+        F.sum("stockout_rows").cast("long").alias("stockout_rows"),
+        F.sum(F.when(F.col("segment") == F.lit(critical_segment), F.col("stockout_rows")).otherwise(0))
+        .cast("long").alias("critical_stockout_rows"),
+        F.sum(F.col("stockout_rows") * w).cast("long").alias("weighted_stockout_days"),
+    )
+    in_month = Window.partitionBy("month")
+    return per_site.select(
+        "site", "month", "stockout_rows", "critical_stockout_rows", "weighted_stockout_days",
+        pct(F.col("weighted_stockout_days"), F.sum("weighted_stockout_days").over(in_month)).alias("cost_share_pct"),
+        F.rank().over(in_month.orderBy(F.desc("weighted_stockout_days"))).alias("cost_rank"),
+    )
+
+
 def critical_stockouts(stock: DataFrame, segments: DataFrame, segment: str = "A") -> DataFrame:
     """Rows of one current segment at zero on the table's latest day.
 

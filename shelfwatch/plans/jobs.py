@@ -129,6 +129,10 @@ def monthly_stockout_by_segment(spark, data_dir):
     return stockouts.monthly_stockout_by_segment(*_both(spark, data_dir))
 
 
+def stockout_cost_by_site(spark, data_dir):
+    return stockouts.stockout_cost_by_site(*_both(spark, data_dir))
+
+
 def critical_stockouts(spark, data_dir, segment: str = "A"):
     return stockouts.critical_stockouts(*_both(spark, data_dir), segment=segment)
 
@@ -213,6 +217,10 @@ def days_of_cover(spark, data_dir):
     return replenishment.days_of_cover(stock(spark, data_dir))
 
 
+def reorder_point(spark, data_dir):
+    return replenishment.reorder_point(*_both(spark, data_dir))
+
+
 def sku_spread(spark, data_dir):
     return replenishment.sku_spread(stock(spark, data_dir))
 

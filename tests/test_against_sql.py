@@ -49,6 +49,8 @@ CASES = [
     ("stale_series", jobs.stale_series, R.STALE_SERIES, None),
     ("days_of_cover", jobs.days_of_cover, R.DAYS_OF_COVER, 2),
     ("sku_spread", jobs.sku_spread, R.SKU_SPREAD, None),
+    ("reorder_point", jobs.reorder_point, R.REORDER_POINT, 2),
+    ("stockout_cost_by_site", jobs.stockout_cost_by_site, R.STOCKOUT_COST_BY_SITE, 2),
     ("replenishment_action", jobs.replenishment_action, R.REPLENISHMENT_ACTION, 2),
     ("redistribution_signal", jobs.redistribution_signal, R.REDISTRIBUTION_SIGNAL, None),
     ("replenishment_plan", jobs.replenishment_plan, R.REPLENISHMENT_PLAN, 2),

@@ -65,14 +65,18 @@ def read_stock(spark: SparkSession, source, columns: Mapping[str, str] | None =
     df = _rename(load(spark, source, fmt), {**STOCK_SOURCE_NAMES, **(columns or {})})
     _require(df, "stock", "sku", (T.StringType,), "string")
     _require(df, "stock", "site", (T.StringType,), "string")
-    _require(df, "stock", "on_hand", _NUMERIC, "a number")
-    _require(df, "stock", "stock_date", _DAYS, "a date")
-    on_hand = F.col("on_hand").cast("double")
+    on_hand_type = _require(df, "stock", "on_hand", _NUMERIC, "a number")
+    date_type = _require(df, "stock", "stock_date", _DAYS, "a date")
+    # Columns already of the right type pass through unaliased, so plans that
+    # read the table twice (a union or a self-join) stay identical and Spark
+    # reuses one scan and shuffle for both.
+    on_hand = F.col("on_hand") if isinstance(on_hand_type, T.DoubleType) else F.col("on_hand").cast("double")
+    stock_date = F.col("stock_date") if isinstance(date_type, T.DateType) else F.col("stock_date").cast("date")
     cols = [
         F.col("sku"),
         F.col("site"),
         (finite_or_null(on_hand) if clean else on_hand).alias("on_hand"),
-        F.col("stock_date").cast("date").alias("stock_date"),
+        stock_date if isinstance(date_type, T.DateType) else stock_date.alias("stock_date"),
     ]
     if "loaded_at" in df.columns:
         cols.append(F.col("loaded_at"))

@@ -1,13 +1,17 @@
 """Writing results: report tables, CSV exports and the daily batch run.
 
-Every output is replaced whole (``overwrite``), so a run that stops midway and
-starts again, or runs twice on the same input, leaves the same outputs with no
-partial or doubled rows.
+Outputs never replace or delete existing files. A table is written once to a
+folder that must not exist yet (jobs called without an output folder take a
+new one each run), and Spark's commit protocol makes a table appear whole or
+not at all, so a run that stops midway is simply run again into a new folder.
+Tables that streams rebuild batch after batch are versioned instead: every
+batch writes a new folder and readers take the newest complete one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +24,75 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table read back."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write ``df`` as a new table at ``path`` and return the table read back.
+
+    Fails when ``path`` already exists, so nothing written before is lost.
+    """
+    df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+VERSION_PREFIX = "v="
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest completely written version folder below ``root``, or None.
+
+    Versions are named ``v=<batch, zero-padded>-<token>``, so the newest batch
+    sorts last; a folder counts only once Spark's commit marker is in it.
+    """
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return os.path.join(root, names[-1]) if names else None
+
+
+def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    path = latest_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of the table below {root}")
+    return spark.read.format(fmt).load(path)
+
+
+class VersionedTable:
+    """A table that a stream rewrites after every batch.
+
+    Each write goes to a new folder ``<root>/v=<batch>-<token>``, so a replayed
+    batch or a reader in the middle of a read never sees files disappear. The
+    versions this object wrote earlier in the same run are removed once two
+    newer ones exist; versions left by earlier runs stay untouched.
+    """
+
+    KEEP = 2
+
+    def __init__(self, root: str, fmt: str = "parquet"):
+        self.root = root
+        self.fmt = fmt
+        self._written: list[str] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        path = os.path.join(self.root, f"{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        out = write_table(df, path, self.fmt)
+        self._written.append(path)
+        while len(self._written) > self.KEEP:
+            old = self._written.pop(0)
+            fs, p = _fs(df.sparkSession, old)
+            fs.delete(p, True)
+        return out
+
+
 def _double_text(c: F.Column) -> F.Column:
     """A double as its shortest plain decimal text: ``24.8``, ``0.0``, never
     scientific notation or padding."""
@@ -53,15 +121,16 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as UTF-8 CSV with one header line per file and return the
-    rows read back with the original column names and types.
+    """Write ``df`` as UTF-8 CSV into the new folder ``path``, one header line
+    per file, and return the rows read back with the original column names and
+    types.
 
     Dates are ``yyyy-mm-dd``, doubles in shortest plain form, NULL an empty
     field; fields holding commas or quotes are quoted. The export keeps the
     report's partitioning, so a large report is written by many tasks.
     """
     schema = df.schema
-    _as_text(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _as_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     # An unquoted empty field is NULL and a quoted one an empty string; a NUL
     # marker as the null text keeps the reader from folding the two together.

@@ -6,7 +6,8 @@ once. Valid lines feed a streaming aggregation that keeps, per (sku, site,
 stock_date), the line received last (ties: the larger line id); since that
 choice does not depend on arrival order, a line processed after a newer line
 of the same key never overwrites it. After each batch the merged snapshot
-table is rewritten from the base snapshots and the current winners.
+table is written again from the base snapshots and the current winners, as a
+new version of that table; readers take the newest complete version.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.operators.deliveries import DAY_KEY, RAW_COLUMNS, merge_deliveries, parse_landing
-from shelfwatch.plans.reports import write_table
+from shelfwatch.plans.reports import VersionedTable, read_latest
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -40,15 +41,18 @@ def landing_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 class SnapshotMergeSink:
-    """``foreachBatch`` sink: saves the winners and rewrites the merged table."""
+    """``foreachBatch`` sink: saves the winners and writes the merged table,
+    each as a new version."""
 
     def __init__(self, snapshots: DataFrame, output_dir: str):
         self.snapshots = snapshots
         self.output_dir = output_dir
+        self.winners = VersionedTable(os.path.join(output_dir, "winners"))
+        self.merged = VersionedTable(os.path.join(output_dir, "stock_snapshots"))
 
     def __call__(self, winners: DataFrame, batch_id: int) -> None:
-        saved = write_table(winners, os.path.join(self.output_dir, "winners"))
-        write_table(merge_deliveries(self.snapshots, saved), os.path.join(self.output_dir, "stock_snapshots"))
+        saved = self.winners.write(winners, batch_id)
+        self.merged.write(merge_deliveries(self.snapshots, saved), batch_id)
 
 
 def run_delivery_stream(spark: SparkSession, source_dir: str, snapshots: DataFrame, output_dir: str,
@@ -85,7 +89,8 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, snapshots: DataFra
 
 
 def merged_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_dir, "stock_snapshots"))
+    """The newest complete version of the merged snapshot table."""
+    return read_latest(spark, os.path.join(output_dir, "stock_snapshots"))
 
 
 def quarantine(spark: SparkSession, output_dir: str) -> DataFrame:

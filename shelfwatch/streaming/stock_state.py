@@ -9,23 +9,25 @@ query resumes from its last committed batch with nothing lost or counted
 twice. After each batch the complete group table is written out and the
 requested result tables are rebuilt from it with the batch operators, which
 makes each batch's output a pure function of the rows seen so far: replaying
-a batch after a failure rewrites the same tables.
+a batch after a failure writes the same tables again. Result tables are
+versioned (a new folder per batch, readers take the newest complete one), so
+nothing a reader may be reading is ever replaced in place.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
 from shelfwatch.operators import series, stockouts
 from shelfwatch.operators.segments import latest_segment
-from shelfwatch.plans.reports import write_table
+from shelfwatch.plans.reports import VersionedTable, read_latest, write_table
 
 STOCK_SCHEMA = T.StructType([
     T.StructField("sku", T.StringType()),
@@ -74,39 +76,41 @@ def result_builders(segments: Callable[[], DataFrame]) -> dict[str, Callable[[Da
 
 class StockStateSink:
     """``foreachBatch`` sink: writes the complete group table, then rebuilds
-    the requested result tables below ``output_dir``.
+    the requested result tables below ``output_dir``, each as a new version.
 
-    With ``critical_alerts`` it also appends the alerts that are new in this
-    batch to ``alert_log/batch_id=<n>``; each batch's log is replaced whole,
-    so a replayed batch emits its alerts once.
+    With ``critical_alerts`` it also logs the alerts that are new in this batch
+    to ``alert_log/batch_id=<n>/attempt=<token>``; a replayed batch logs a
+    second attempt, and :func:`alert_log` keeps one attempt per batch, so each
+    alert is reported once.
     """
 
     def __init__(self, output_dir: str, tables: list[str], segments: Callable[[], DataFrame] | None = None):
         self.output_dir = output_dir
         self.tables = tables
         self.segments = segments
+        self._versions = {name: VersionedTable(self.path(name)) for name in [GROUPS, *tables]}
 
     def path(self, name: str) -> str:
         return os.path.join(self.output_dir, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        groups = write_table(batch, self.path(GROUPS))
+        groups = self._versions[GROUPS].write(batch, batch_id)
         builders = result_builders(self.segments)
         for name in self.tables:
             fresh = builders[name](groups)
             if name == "critical_alerts":
                 self._log_new_alerts(spark, fresh, batch_id)
-            write_table(fresh, self.path(name))
+            self._versions[name].write(fresh, batch_id)
 
     def _log_new_alerts(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
-        log = os.path.join(self.path("alert_log"), f"batch_id={batch_id}")
+        log = os.path.join(self.path("alert_log"), f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:12]}")
         try:
-            held = spark.read.parquet(self.path("critical_alerts"))
-        except AnalysisException:
+            held = read_latest(spark, self.path("critical_alerts"))
+        except FileNotFoundError:
             held = None
         new = alerts if held is None else alerts.join(held, [*SERIES_KEY, "stock_date"], "left_anti")
-        new.write.mode("overwrite").parquet(log)
+        write_table(new, log)
 
 
 def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
@@ -131,9 +135,13 @@ def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
 
 
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_dir, name))
+    """The newest complete version of a result table."""
+    return read_latest(spark, os.path.join(output_dir, name))
 
 
 def alert_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every alert emitted so far, with the batch that emitted it."""
-    return spark.read.parquet(os.path.join(output_dir, "alert_log"))
+    """Every alert emitted so far, with the batch that emitted it; of a batch
+    logged more than once (a replay), one attempt is kept."""
+    logs = spark.read.parquet(os.path.join(output_dir, "alert_log"))
+    first = logs.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return logs.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")

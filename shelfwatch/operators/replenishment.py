@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, pct, round_half_away
 from shelfwatch.functions.policy import DEFAULT_POLICY, DEFAULT_REORDER, Labels, Policy, ReorderPolicy
 from shelfwatch.operators.segments import attach_segment
-from shelfwatch.operators.series import current_stock, series_summary
+from shelfwatch.operators.series import current_stock, segmented_series, series_summary
 
 PLAN_COLUMNS = [
     "sku", "site", "segment", "current_stock", "mean_consumption", "cover_days",
@@ -63,7 +63,7 @@ def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy =
     The drop statistics come from the same single pass over the series as the
     other per-series metrics; only the small segment table is joined.
     """
-    s = attach_segment(series_summary(stock), segments)
+    s = segmented_series(stock, segments)
     lead = float(policy.lead_time_days)
     safety = _service_z(F.col("segment"), policy) * F.col("drop_stddev") * F.lit(lead ** 0.5)
     rop = round_half_away(F.col("mean_consumption") * F.lit(lead) + safety, 2)
@@ -134,7 +134,10 @@ def _plan_base(stock: DataFrame, segments: DataFrame) -> DataFrame:
     A series with a NULL sku or site cannot be matched by key to its
     consumption, so it shows consumption 0 and NULL cover.
     """
-    s = attach_segment(series_summary(stock), segments)
+    return _plan_base_of(segmented_series(stock, segments))
+
+
+def _plan_base_of(s: DataFrame) -> DataFrame:
     keyed = F.col("sku").isNotNull() & F.col("site").isNotNull()
     m = F.when(keyed, F.col("mean_consumption"))
     mean, cover = _cover(F.col("current_stock"), m)
@@ -146,7 +149,12 @@ def replenishment_plan(stock: DataFrame, segments: DataFrame, policy: Policy = D
 
     Sorted by action, signal, segment, sku and site, as the label text sorts.
     """
-    base = _plan_base(stock, segments)
+    return replenishment_plan_of(segmented_series(stock, segments), policy)
+
+
+def replenishment_plan_of(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`replenishment_plan` from a :func:`segmented_series` table."""
+    base = _plan_base_of(series)
     plan = base.select(
         *SERIES_KEY, "segment", "current_stock", "mean_consumption", "cover_days",
         action_rule(F.col("current_stock"), F.col("cover_days"), F.col("segment"), policy).alias("replenishment_action"),

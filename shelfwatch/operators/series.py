@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, ratio, round_half_away
+from shelfwatch.operators.segments import attach_segment
 
 # Copies of one row expanded by one task at most; larger groups are split.
 EXPAND_CHUNK = 1 << 16
@@ -172,6 +173,16 @@ def series_summary(stock: DataFrame) -> DataFrame:
     )
 
 
+def segmented_series(stock: DataFrame, segments: DataFrame) -> DataFrame:
+    """:func:`series_summary` with each series' current ``segment``.
+
+    Stock-out history, the replenishment plan and the rates per segment are
+    all functions of this table, one row per series; a batch that builds
+    several of them writes it once instead of rereading the stock table.
+    """
+    return attach_segment(series_summary(stock), segments)
+
+
 def stockout_summary(stock: DataFrame) -> DataFrame:
     """Per series: zero rows, their share of rows (4 decimals), first and last
     zero date, and the number of separate runs of zeros."""

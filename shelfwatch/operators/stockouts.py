@@ -19,6 +19,7 @@ from shelfwatch.operators.series import (
     balance_groups,
     copies_of,
     latest_date,
+    segmented_series,
     series_summary,
     series_window,
     status_of,
@@ -48,8 +49,16 @@ def stockout_by_segment(stock: DataFrame, segments: DataFrame) -> DataFrame:
     Rows are counted per series before the segment join, so the join meets one
     row per series instead of one per day.
     """
-    rated = _rate(attach_segment(_counts(stock), segments), "segment")
-    return rated.orderBy(F.desc("stockout_pct"), F.asc("segment"))
+    return _by_segment(attach_segment(_counts(stock), segments))
+
+
+def _by_segment(counted: DataFrame) -> DataFrame:
+    return _rate(counted, "segment").orderBy(F.desc("stockout_pct"), F.asc("segment"))
+
+
+def stockout_by_segment_of(series: DataFrame) -> DataFrame:
+    """:func:`stockout_by_segment` from a :func:`segmented_series` table."""
+    return _by_segment(series.select("segment", "row_count", F.col("stockout_days").alias("stockout_rows")))
 
 
 def stockout_by_segment_last_day(stock: DataFrame, segments: DataFrame) -> DataFrame:
@@ -137,10 +146,14 @@ def stockout_history(stock: DataFrame, segments: DataFrame) -> DataFrame:
     A series with a NULL sku or site is always reported available, since it
     can never be matched to a last-row lookup by key.
     """
-    s = series_summary(stock)
+    return stockout_history_of(segmented_series(stock, segments))
+
+
+def stockout_history_of(series: DataFrame) -> DataFrame:
+    """:func:`stockout_history` from a :func:`segmented_series` table."""
     null_key = F.col("sku").isNull() | F.col("site").isNull()
     status = F.when(null_key, F.lit(Labels.AVAILABLE)).otherwise(status_of(F.col("current_stock")))
-    out = attach_segment(s, segments).select(
+    out = series.select(
         *SERIES_KEY,
         "segment",
         F.col("stockout_days").cast("long").alias("stockout_days"),

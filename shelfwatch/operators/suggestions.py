@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import SERIES_KEY, UNSEGMENTED, ratio
 from shelfwatch.operators.segments import VALID_SEGMENTS, attach_segment
 from shelfwatch.operators.series import series_summary
+from shelfwatch.session import checkpoint_dir
 
 FEATURES = [
     "stockout_rate", "episode_rate", "mean_run", "drop_rate", "log_consumption",
@@ -75,7 +76,8 @@ def segment_suggestion(stock: DataFrame, segments: DataFrame, num_trees: int = 4
     Series with a NULL key are left out: a suggestion could never be entered
     for them in the classification sheet.
     """
-    feats = series_features(stock, segments)
+    checkpoint_dir(stock.sparkSession)
+    feats = series_features(stock, segments).checkpoint(eager=True)
     model = fit_segment_model(feats, num_trees, seed)
     todo = feats.filter((F.col("segment") == UNSEGMENTED) & F.col("sku").isNotNull() & F.col("site").isNotNull())
     return predict_segments(model, todo).select(*SERIES_KEY, "suggested_segment", "confidence")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwatch.operators import replenishment, segments, stockouts
+from shelfwatch.operators import replenishment, segments, series, stockouts
+from shelfwatch.session import fresh_path
 
 # Options for CSV text: a header line, double-quote quoting and escaping.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -161,10 +162,25 @@ def report_builders() -> dict:
 def daily_inventory_reports(spark: SparkSession, stock: DataFrame, segment_history: DataFrame,
                             output_dir: str) -> DataFrame:
     """Build the unified base and the five reports, write each as a Parquet
-    table and export each as CSV. Returns ``report, row_count`` (rows written)."""
+    table and export each as CSV. Returns ``report, row_count`` (rows written).
+
+    The stock table is read three times in all: for the row-level unified
+    base, for the latest day's critical rows, and once for the per-series
+    table (written below the checkpoint folder) that segment coverage, the
+    rates per segment, the stock-out history and the plan are all built from.
+    """
+    per_series = write_table(series.segmented_series(stock, segment_history), fresh_path(spark, "daily_series"))
+    builds = {
+        "unified_stock": lambda: segments.unified_stock(stock, segment_history),
+        "segment_coverage": lambda: segments.segment_coverage(per_series, segment_history),
+        "stockout_by_segment": lambda: stockouts.stockout_by_segment_of(per_series),
+        "critical_stockouts": lambda: stockouts.critical_stockouts(stock, segment_history, segment="A"),
+        "stockout_history": lambda: stockouts.stockout_history_of(per_series),
+        "replenishment_plan": lambda: replenishment.replenishment_plan_of(per_series),
+    }
     counts = []
-    for name, build in report_builders().items():
-        table = write_table(build(stock, segment_history), os.path.join(output_dir, "tables", name))
+    for name, build in builds.items():
+        table = write_table(build(), os.path.join(output_dir, "tables", name))
         export_csv(table, os.path.join(output_dir, "csv", name))
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")

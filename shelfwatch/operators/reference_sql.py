@@ -478,3 +478,18 @@ SELECT site, month, stockout_rows, critical_stockout_rows, weighted_stockout_day
        """ + _r("CAST(weighted_stockout_days AS DOUBLE) * 100 / NULLIF(CAST(sum(weighted_stockout_days) OVER (PARTITION BY month) AS DOUBLE), 0)") + """ AS cost_share_pct,
        rank() OVER (PARTITION BY month ORDER BY weighted_stockout_days DESC) AS cost_rank
 FROM sm"""
+
+# Closed and open stock-out episodes per site and current segment, with their
+# length in calendar days from the first to the last zero row.
+STOCKOUT_RECOVERY_TIME = _with(_STOCK, _CURRENT, _RUNS) + """, ep AS (
+  SELECT e.site, coalesce(c.segment, 'sem segmentacao') AS segment, e.ongoing,
+         CAST(date_diff('day', e.start_date, e.end_date) + 1 AS BIGINT) AS days
+  FROM episodes e LEFT JOIN cur c ON e.sku = c.sku AND e.site = c.site
+)
+SELECT site, segment,
+       count(*) FILTER (WHERE NOT ongoing) AS closed_episodes,
+       """ + _r("avg(CAST(days AS DOUBLE)) FILTER (WHERE NOT ongoing)") + """ AS mean_days_to_recover,
+       max(days) FILTER (WHERE NOT ongoing) AS max_days_to_recover,
+       count(*) FILTER (WHERE ongoing) AS open_episodes,
+       """ + _r("avg(CAST(days AS DOUBLE)) FILTER (WHERE ongoing)") + """ AS mean_open_days
+FROM ep GROUP BY site, segment"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, is_zero, pct, ratio, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, pct, ratio, round_half_away
 from shelfwatch.functions.policy import DEFAULT_STOCKOUT_WEIGHT, STOCKOUT_WEIGHTS, Labels
 from shelfwatch.operators.ranking import global_rank
 from shelfwatch.operators.segments import attach_segment, latest_segment
@@ -198,6 +198,30 @@ def stockout_episodes(stock: DataFrame) -> DataFrame:
     )
 
 
+def stockout_recovery_time(stock: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per site and current segment: how long stock-outs last before stock returns.
+
+    Output: ``site, segment, closed_episodes, mean_days_to_recover,
+    max_days_to_recover, open_episodes, mean_open_days``. An episode's days
+    are the calendar days from its first to its last zero row, both included;
+    a closed episode has ended, an open one still holds its series' last row.
+    Means are rounded to 2 decimals and NULL when there is no such episode.
+
+    Episodes come from the series path (one row per run of zeros), get their
+    segment by key and are combined map-side per site and segment.
+    """
+    ep = attach_segment(stockout_episodes(stock), segments)
+    days = (F.datediff("end_date", "start_date") + F.lit(1)).cast("long")
+    closed = ~F.col("ongoing")
+    return ep.groupBy("site", "segment").agg(
+        F.count_if(closed).alias("closed_episodes"),
+        round_half_away(exact_mean(F.when(closed, days)), 2).alias("mean_days_to_recover"),
+        F.max(F.when(closed, days)).alias("max_days_to_recover"),
+        F.count_if(F.col("ongoing")).alias("open_episodes"),
+        round_half_away(exact_mean(F.when(F.col("ongoing"), days)), 2).alias("mean_open_days"),
+    )
+
+
 def longest_stockout_episodes(stock: DataFrame, segments: DataFrame, k: int = 10) -> DataFrame:
     """Per current segment, the ``k`` longest episodes by rows.
 

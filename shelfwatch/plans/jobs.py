@@ -145,6 +145,10 @@ def stockout_episodes(spark, data_dir):
     return stockouts.stockout_episodes(stock(spark, data_dir))
 
 
+def stockout_recovery_time(spark, data_dir):
+    return stockouts.stockout_recovery_time(*_both(spark, data_dir))
+
+
 def longest_stockout_episodes(spark, data_dir, k: int = 10):
     return stockouts.longest_stockout_episodes(*_both(spark, data_dir), k=k)
 

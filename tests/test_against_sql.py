@@ -33,6 +33,7 @@ CASES = [
     ("stockout_history", jobs.stockout_history, R.STOCKOUT_HISTORY, 4),
     ("stockout_episodes", jobs.stockout_episodes, R.STOCKOUT_EPISODES, None),
     ("longest_stockout_episodes", jobs.longest_stockout_episodes, R.LONGEST_STOCKOUT_EPISODES, None),
+    ("stockout_recovery_time", jobs.stockout_recovery_time, R.STOCKOUT_RECOVERY_TIME, 2),
     ("critical_open_stockouts", jobs.critical_open_stockouts, R.CRITICAL_OPEN_STOCKOUTS, None),
     ("stockout_pareto_skus", jobs.stockout_pareto_skus, R.STOCKOUT_PARETO_SKUS, None),
     ("top_stockout_series_per_site", jobs.top_stockout_series_per_site, R.TOP_STOCKOUT_SERIES_PER_SITE, 4),

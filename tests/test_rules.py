@@ -139,3 +139,19 @@ def test_transfer_candidates(inputs):
     plan = replenishment.replenishment_plan(stock, segs)
     pairs = {(r.sku, r.donor_site, r.short_site) for r in replenishment.transfer_candidates(plan).collect()}
     assert pairs == {("K1", "S", "N"), ("K1", "W", "N"), ("K7", "N", "S")}
+
+
+def test_stockout_recovery_time(inputs):
+    stock, segs = inputs
+    got = {(r.site, r.segment): tuple(r)[2:] for r in stockouts.stockout_recovery_time(stock, segs).collect()}
+    assert got == {
+        # K1/N: a one-day run closed by a refill, and a one-day run still open; K3/N: open since day 21.
+        ("N", "A"): (1, 1.0, 1, 2, 1.0),
+        # K2/N: zero on days 20, 21 and 23; the missing day 22 does not split the run.
+        ("N", "B"): (0, None, None, 1, 4.0),
+        # K4/N: two one-day runs, each ended by a NULL balance.
+        ("N", "C"): (2, 1.0, 1, 0, None),
+        # The NULL-sku series at N and K7/S end at zero.
+        ("N", "sem segmentacao"): (0, None, None, 1, 1.0),
+        ("S", "sem segmentacao"): (0, None, None, 1, 1.0),
+    }

@@ -6,7 +6,7 @@ import os
 import compare
 import pytest
 
-from shelfwatch.operators import reference_sql as R
+from shelfwatch.operators import plain_sql as R
 from shelfwatch.plans import jobs
 
 # Report, job, SQL, decimals of its rounded columns (a true midpoint of the

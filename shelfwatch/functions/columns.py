@@ -73,3 +73,13 @@ def recency_rank(col_name: str, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.unix_micros(F.col(col_name))
     return F.unix_date(F.col(col_name).cast("date")).cast("long")
+
+
+def lookup(c: Column, mapping: dict, default) -> Column:
+    """``mapping[c]`` for each row as a CASE expression, ``default`` for any
+    other value or NULL."""
+    out = None
+    for key, value in sorted(mapping.items()):
+        cond = c == F.lit(key)
+        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    return F.lit(default) if out is None else out.otherwise(F.lit(default))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, pct, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, round_half_away
 from shelfwatch.functions.policy import DEFAULT_POLICY, DEFAULT_REORDER, Labels, Policy, ReorderPolicy
 from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.series import current_stock, segmented_series, series_summary
@@ -40,14 +40,6 @@ def days_of_cover(stock: DataFrame) -> DataFrame:
     return s.select(*SERIES_KEY, "current_stock", mean.alias("mean_consumption"), cover.alias("cover_days"))
 
 
-def _service_z(segment: Column, policy: ReorderPolicy) -> Column:
-    out = None
-    for label, z in sorted(policy.service_z.items()):
-        cond = segment == F.lit(label)
-        out = F.when(cond, F.lit(float(z))) if out is None else out.when(cond, F.lit(float(z)))
-    return F.lit(float(policy.default_z)) if out is None else out.otherwise(F.lit(float(policy.default_z)))
-
-
 def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy = DEFAULT_REORDER) -> DataFrame:
     """Per series: safety stock, reorder point and whether to order now.
 
@@ -65,7 +57,8 @@ def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy =
     """
     s = segmented_series(stock, segments)
     lead = float(policy.lead_time_days)
-    safety = _service_z(F.col("segment"), policy) * F.col("drop_stddev") * F.lit(lead ** 0.5)
+    z = lookup(F.col("segment"), {k: float(v) for k, v in policy.service_z.items()}, float(policy.default_z))
+    safety = z * F.col("drop_stddev") * F.lit(lead ** 0.5)
     rop = round_half_away(F.col("mean_consumption") * F.lit(lead) + safety, 2)
     return s.select(
         *SERIES_KEY, "segment", "current_stock",

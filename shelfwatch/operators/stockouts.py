@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, pct, ratio, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, ratio, round_half_away
 from shelfwatch.functions.policy import DEFAULT_STOCKOUT_WEIGHT, STOCKOUT_WEIGHTS, Labels
 from shelfwatch.operators.ranking import global_rank
 from shelfwatch.operators.segments import attach_segment, latest_segment
@@ -83,14 +83,6 @@ def monthly_stockout_by_segment(stock: DataFrame, segments: DataFrame) -> DataFr
     return _rate(attach_segment(_counts(stock, month), segments), "month", "segment")
 
 
-def _weight(segment: F.Column, weights: dict, default: int) -> F.Column:
-    out = None
-    for label, w in sorted(weights.items()):
-        cond = segment == F.lit(label)
-        out = F.when(cond, F.lit(int(w))) if out is None else out.when(cond, F.lit(int(w)))
-    return F.lit(int(default)) if out is None else out.otherwise(F.lit(int(default)))
-
-
 def stockout_cost_by_site(stock: DataFrame, segments: DataFrame, weights: dict | None = None,
                           default_weight: int = DEFAULT_STOCKOUT_WEIGHT, critical_segment: str = "A") -> DataFrame:
     """Per site and calendar month: stock-out rows weighted by the current
@@ -106,7 +98,8 @@ def stockout_cost_by_site(stock: DataFrame, segments: DataFrame, weights: dict |
     the join and the site totals meet one row per series-month; the ranking
     window then runs over at most one row per site and month.
     """
-    w = _weight(F.col("segment"), STOCKOUT_WEIGHTS if weights is None else weights, default_weight)
+    table = STOCKOUT_WEIGHTS if weights is None else weights
+    w = lookup(F.col("segment"), {k: int(v) for k, v in table.items()}, int(default_weight))
     month = F.trunc("stock_date", "month").alias("month")
     per_site = attach_segment(_counts(stock, month), segments).groupBy("site", "month").agg(
         F.sum("stockout_rows").cast("long").alias("stockout_rows"),

@@ -49,11 +49,11 @@ def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy =
     current segment, and the reorder point is ``mean * L`` plus that safety
     stock. A series with fewer than two drops has no measurable spread, so its
     safety stock, reorder point and ``order_now`` are NULL; ``order_now`` is
-    true when the current stock is at or below the reorder point. Money-like
-    columns are rounded to 2 decimals from the unrounded parts.
+    true when the current stock is at or below the reorder point. Quantities
+    are rounded to 2 decimals from the unrounded parts.
 
     The drop statistics come from the same single pass over the series as the
-    other per-series metrics; only the small segment table is joined.
+    other per-series metrics; the segment join meets one row per series.
     """
     s = segmented_series(stock, segments)
     lead = float(policy.lead_time_days)

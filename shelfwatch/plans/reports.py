@@ -167,9 +167,11 @@ def daily_inventory_reports(spark: SparkSession, stock: DataFrame, segment_histo
     The stock table is read three times in all: for the row-level unified
     base, for the latest day's critical rows, and once for the per-series
     table (written below the checkpoint folder) that segment coverage, the
-    rates per segment, the stock-out history and the plan are all built from.
+    rates per segment, the stock-out history and the plan are all built from,
+    and which is removed again at the end.
     """
-    per_series = write_table(series.segmented_series(stock, segment_history), fresh_path(spark, "daily_series"))
+    series_path = fresh_path(spark, "daily_series")
+    per_series = write_table(series.segmented_series(stock, segment_history), series_path)
     builds = {
         "unified_stock": lambda: segments.unified_stock(stock, segment_history),
         "segment_coverage": lambda: segments.segment_coverage(per_series, segment_history),
@@ -183,4 +185,7 @@ def daily_inventory_reports(spark: SparkSession, stock: DataFrame, segment_histo
         table = write_table(build(), os.path.join(output_dir, "tables", name))
         export_csv(table, os.path.join(output_dir, "csv", name))
         counts.append((name, table.count()))
+    # Every report is written by now; the per-series table was made by this run.
+    fs, p = _fs(spark, series_path)
+    fs.delete(p, True)
     return spark.createDataFrame(counts, "report string, row_count bigint")

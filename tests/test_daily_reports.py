@@ -33,3 +33,10 @@ def test_daily_reports_refuse_an_existing_output(spark, folder):
     jobs.daily_inventory_reports(spark, folder, output=out)
     with pytest.raises(Exception):
         jobs.daily_inventory_reports(spark, folder, output=out)
+
+
+def test_daily_reports_leave_no_intermediate_table(spark, folder):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = {n for n in os.listdir(root) if n.startswith("daily_series")}
+    jobs.daily_inventory_reports(spark, folder, output=fresh_path(spark, "daily_clean"))
+    assert {n for n in os.listdir(root) if n.startswith("daily_series")} == before

@@ -67,6 +67,10 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
+def _batch_of(version_path: str) -> int:
+    return int(os.path.basename(version_path)[len(VERSION_PREFIX):].split("-")[0])
+
+
 class VersionedTable:
     """A table that a stream rewrites after every batch.
 
@@ -84,6 +88,16 @@ class VersionedTable:
         self._written: list[str] = []
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``df`` as the version of ``batch_id`` and return it read back.
+
+        Raises when the folder already holds a version of a later batch: the
+        output then belongs to another checkpoint, whose batch numbers would
+        shadow this one's.
+        """
+        if not self._written:
+            newest = latest_version(df.sparkSession, self.root)
+            if newest is not None and _batch_of(newest) > batch_id:
+                raise ValueError(f"{self.root} holds results of a later batch; use one output folder per checkpoint")
         path = os.path.join(self.root, f"{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}")
         out = write_table(df, path, self.fmt)
         self._written.append(path)

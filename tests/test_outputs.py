@@ -40,3 +40,11 @@ def test_latest_version_ignores_unfinished_folders(spark):
     os.makedirs(os.path.join(root, "v=000000000009-unfinished"))
     assert reports.read_latest(spark, root).count() == 2
     assert reports.latest_version(spark, os.path.join(root, "missing")) is None
+
+
+def test_versioned_table_refuses_an_output_of_a_later_batch(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="outputs-", dir=spark.conf.get("spark.checkpoint.dir")), "t")
+    reports.VersionedTable(root).write(spark.range(2), 5)
+    with pytest.raises(ValueError):
+        reports.VersionedTable(root).write(spark.range(3), 0)
+    assert reports.VersionedTable(root).write(spark.range(4), 6).count() == 4

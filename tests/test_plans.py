@@ -18,7 +18,8 @@ def folder(data_root):
 
 
 @pytest.mark.parametrize("name", ["stockout_history", "replenishment_plan", "episode_starts", "stock_changes",
-                                  "unified_stock_as_of", "ingest_stock_deliveries", "stockout_pareto_skus"])
+                                  "unified_stock_as_of", "ingest_stock_deliveries", "stockout_pareto_skus",
+                                  "reorder_point", "stockout_cost_by_site", "stockout_recovery_time"])
 def test_no_python_nodes(spark, folder, name):
     text = plan_text(getattr(jobs, name)(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
@@ -31,12 +32,14 @@ def stock_scans(df):
 
 
 def test_series_reports_scan_stock_once(spark, folder):
-    for name in ("stockout_history", "replenishment_plan", "stockout_episodes"):
+    for name in ("stockout_history", "replenishment_plan", "stockout_episodes", "reorder_point",
+                 "stockout_recovery_time", "stockout_cost_by_site"):
         assert len(stock_scans(getattr(jobs, name)(spark, folder))) == 1, name
 
 
 def test_scans_read_only_needed_columns(spark, folder):
-    for name in ("stockout_by_segment", "stockout_history", "replenishment_plan"):
+    for name in ("stockout_by_segment", "stockout_history", "replenishment_plan", "reorder_point",
+                 "stockout_cost_by_site", "stockout_recovery_time"):
         scans = stock_scans(getattr(jobs, name)(spark, folder))
         assert scans and all("loaded_at" not in line for line in scans), name
 

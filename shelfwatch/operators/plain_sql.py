@@ -493,3 +493,19 @@ SELECT site, segment,
        count(*) FILTER (WHERE ongoing) AS open_episodes,
        """ + _r("avg(CAST(days AS DOUBLE)) FILTER (WHERE ongoing)") + """ AS mean_open_days
 FROM ep GROUP BY site, segment"""
+
+# Changes of the kept daily version's segment per key, NULL counting as a value.
+SEGMENT_CHANGES = """
+WITH kept AS (
+  SELECT sku, site, segment, ingested_on FROM (
+    SELECT sku, site, segment, ingested_on,
+           row_number() OVER (PARTITION BY sku, site, ingested_on ORDER BY segment ASC NULLS LAST) AS rn
+    FROM segment_history
+  ) WHERE rn = 1
+), l AS (
+  SELECT *, lag(segment) OVER (PARTITION BY sku, site ORDER BY ingested_on) AS prev,
+         row_number() OVER (PARTITION BY sku, site ORDER BY ingested_on) AS k
+  FROM kept
+)
+SELECT sku, site, ingested_on AS changed_on, prev AS previous_segment, segment
+FROM l WHERE k > 1 AND prev IS DISTINCT FROM segment"""

@@ -95,6 +95,24 @@ def segment_versions_scd(segments: DataFrame) -> DataFrame:
     )
 
 
+def segment_changes(segments: DataFrame) -> DataFrame:
+    """Every change of an item's segment at a site: ``sku, site, changed_on,
+    previous_segment, segment``.
+
+    Versions are the kept ones of :func:`segment_versions` (one per day); a
+    change is a version whose segment differs from the one before it, NULL
+    (declassified) counting as a value, so re-sending the same segment is no
+    change. The window holds one key's kept versions, at most one per day.
+    """
+    w = Window.partitionBy(*SERIES_KEY).orderBy("ingested_on")
+    v = segment_versions(segments).select(
+        "*", F.lag("segment").over(w).alias("previous_segment"), F.row_number().over(w).alias("_k")
+    )
+    return v.filter((F.col("_k") > 1) & ~F.col("segment").eqNullSafe(F.col("previous_segment"))).select(
+        *SERIES_KEY, F.col("ingested_on").alias("changed_on"), "previous_segment", "segment"
+    )
+
+
 def unified_stock_as_of(stock: DataFrame, segments: DataFrame) -> DataFrame:
     """Every stock row with the segment in force on its own date.
 

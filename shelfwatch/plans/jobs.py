@@ -101,6 +101,10 @@ def segment_versions_scd(spark, data_dir, output: str | None = None):
     return reports.write_table(scd, _out(spark, "segment_versions_scd", output))
 
 
+def segment_changes(spark, data_dir):
+    return segments.segment_changes(segment_table(spark, data_dir))
+
+
 def load_segment_history(spark, data_dir, output: str | None = None):
     """Write the clean segment history and its quarantine; return the clean table."""
     out = _out(spark, "segment_history", output)

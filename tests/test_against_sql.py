@@ -23,6 +23,7 @@ CASES = [
     ("segment_mix_by_site", jobs.segment_mix_by_site, R.SEGMENT_MIX_BY_SITE, 2),
     ("segment_tie_conflicts", jobs.segment_tie_conflicts, R.SEGMENT_TIE_CONFLICTS, None),
     ("segment_versions_scd", jobs.segment_versions_scd, R.SEGMENT_VERSIONS_SCD, None),
+    ("segment_changes", jobs.segment_changes, R.SEGMENT_CHANGES, None),
     ("load_segment_history", jobs.load_segment_history, R.LOAD_SEGMENT_HISTORY, None),
     ("stockout_by_segment", jobs.stockout_by_segment, R.STOCKOUT_BY_SEGMENT, 2),
     ("stockout_by_segment_last_day", jobs.stockout_by_segment_last_day, R.STOCKOUT_BY_SEGMENT_LAST_DAY, 2),

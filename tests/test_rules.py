@@ -155,3 +155,18 @@ def test_stockout_recovery_time(inputs):
         ("N", "sem segmentacao"): (0, None, None, 1, 1.0),
         ("S", "sem segmentacao"): (0, None, None, 1, 1.0),
     }
+
+
+def test_segment_changes(spark):
+    # Made-up versions: the fixture history plus a resend of the same segment
+    # (no change) and two versions on one day (the smaller label is kept).
+    extra = [("K2", "N", "B", date(2026, 2, 20)), ("K2", "S", "D", date(2026, 3, 1)),
+             ("K2", "S", "A", date(2026, 3, 1))]
+    rows = [(*v, None) for v in fixtures.VERSIONS + extra]
+    segs = spark.createDataFrame(rows, fixtures.SEGMENT_SCHEMA)
+    got = sorted(tuple(r) for r in segments.segment_changes(segs).collect())
+    assert got == [
+        ("K1", "N", date(2026, 2, 10), "B", "A"),
+        ("K2", "S", date(2026, 3, 1), "D", "A"),
+        ("K3", "S", date(2026, 2, 10), "A", None),
+    ]

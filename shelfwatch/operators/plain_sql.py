@@ -46,12 +46,23 @@ _SERIES = """series AS (
          max(stock_date) FILTER (WHERE on_hand = 0) AS last_z,
          count(*) FILTER (WHERE on_hand = 0 AND (prev IS NULL OR prev <> 0)) AS episodes,
          avg(CAST(prev - on_hand AS DECIMAL(38, 9))) FILTER (WHERE on_hand < prev) AS m,
+         count(*) FILTER (WHERE on_hand < prev) AS dc,
+         sum(CAST(prev - on_hand AS DECIMAL(38, 9))) FILTER (WHERE on_hand < prev) AS dt,
          max(on_hand) FILTER (WHERE rn_desc = 1) AS current_stock,
          max(stock_date) AS last_date
   FROM ordered GROUP BY sku, site
 )"""
 
 
+def _cover(cur: str = "current_stock", n: str = "dc", total: str = "dt") -> str:
+    """``cur * n / total`` rounded to 2 decimals, halves away from zero, in
+    whole units of 1e-9 so that exact halves such as 1.375 stay exact."""
+    num = f"(CAST(round(({cur}) * 1e9) AS HUGEINT) * ({n}))"
+    den = f"CAST(({total}) * 1000000000 AS HUGEINT)"
+    return (f"(CASE WHEN {den} = 0 THEN NULL ELSE "
+            f"CAST(sign({num}) * ((200 * abs({num}) + {den}) // (2 * {den})) AS DOUBLE) / 100 END)")
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
@@ -271,8 +282,7 @@ FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
 WHERE c.segment IS NULL"""
 
 DAYS_OF_COVER = _S + """
-SELECT sku, site, current_stock, """ + _r("coalesce(m, 0)") + " AS mean_consumption, " + _r(
-    "current_stock / m") + " AS cover_days FROM series"
+SELECT sku, site, current_stock, """ + _r("coalesce(m, 0)") + " AS mean_consumption, " + _cover() + " AS cover_days FROM series"
 
 SKU_SPREAD = CURRENT_STOCK.replace(
     "SELECT sku, site, on_hand AS current_stock, stock_date FROM ordered WHERE rn_desc = 1",
@@ -294,11 +304,12 @@ def _plan(excess: int = 45, donor: str = "units", as_of: bool = False) -> str:
         signal = "CASE WHEN p.cover_days > 20 THEN 'candidato a redistribuicao' ELSE 'sem oportunidade clara' END"
     return _with(stock_src, cur_src, _ORDERED, _SERIES) + f""", base AS (
   SELECT s.sku, s.site, coalesce(c.segment, 'sem segmentacao') AS segment, s.current_stock,
-         CASE WHEN s.sku IS NULL OR s.site IS NULL THEN NULL ELSE s.m END AS m
+         CASE WHEN s.sku IS NULL OR s.site IS NULL THEN NULL ELSE s.m END AS m,
+         CASE WHEN s.sku IS NULL OR s.site IS NULL THEN NULL ELSE s.dt END AS dt, s.dc
   FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
 ), p AS (
   SELECT sku, site, segment, current_stock, {_r("coalesce(m, 0)")} AS mean_consumption,
-         {_r("current_stock / m")} AS cover_days
+         {_cover()} AS cover_days
   FROM base
 ), sp AS (
   SELECT sku, max(current_stock) AS hi, min(current_stock) AS lo FROM p GROUP BY sku

@@ -22,10 +22,17 @@ PLAN_COLUMNS = [
 
 
 def _cover(current: Column, m: Column) -> tuple[Column, Column]:
-    """Rounded consumption (0 without drops) and rounded cover (NULL without drops)."""
+    """Rounded consumption (0 without drops) and rounded cover (NULL without drops).
+
+    Cover is ``current * drop_count / drop_total`` in decimals, which equals
+    ``current / m`` but keeps exact halves exact (0.4 of stock over drops
+    summing 3.2 in 11 steps is 1.375, which rounds to 1.38), so rounding does
+    not depend on how a floating division lands near a midpoint.
+    """
+    exact = F.try_divide(current.cast("decimal(38,9)") * F.col("drop_count"), F.col("drop_total"))
     return (
         round_half_away(F.coalesce(m, F.lit(0.0)), 2),
-        round_half_away(F.try_divide(current, m), 2),
+        F.when(m.isNotNull(), F.round(exact, 2)).cast("double"),
     )
 
 

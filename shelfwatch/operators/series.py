@@ -149,6 +149,7 @@ def series_summary(stock: DataFrame) -> DataFrame:
 
     ``row_count, stockout_days, first_stockout, last_stockout, episode_count,
     drop_count, mean_consumption`` (unrounded, NULL without drops),
+    ``drop_total`` (the exact decimal sum of the drops, for exact ratios),
     ``drop_stddev`` (sample deviation of the drop sizes, NULL below two drops),
     ``current_stock`` and ``last_date``. Grouping reuses the window's
     partitioning, so the table is shuffled once after the map-side combine.
@@ -164,11 +165,12 @@ def series_summary(stock: DataFrame) -> DataFrame:
         F.count_if(zero & ~is_zero("prev_on_hand")).alias("episode_count"),
         F.count_if(change < 0).alias("drop_count"),
         exact_mean(F.when(change < 0, -change)).alias("mean_consumption"),
+        F.sum(F.when(change < 0, -change).cast("decimal(38,9)")).alias("drop_total"),
         F.stddev_samp(F.when(change < 0, -change)).alias("drop_stddev"),
         _last_value().alias("_last"),
     ).select(
         *SERIES_KEY, "row_count", "stockout_days", "first_stockout", "last_stockout", "episode_count",
-        "drop_count", "mean_consumption", "drop_stddev",
+        "drop_count", "mean_consumption", "drop_total", "drop_stddev",
         F.col("_last.v").alias("current_stock"), F.col("_last.d").alias("last_date"),
     )
 

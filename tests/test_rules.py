@@ -83,7 +83,8 @@ def test_replenishment_plan(inputs):
         ("K6", "N"): (10.0, 1.33, 7.5, M, NO),
         ("K6", "S"): (1249.0, 250.0, 5.0, M, NO),
         ("K6", "W"): (-2.0, 0.0, None, S, NO),
-        ("K7", "N"): (41.0, 40.0, 1.02, U, DON),
+        # 41 / 40 is exactly 1.025, a half, so it rounds away from zero.
+        ("K7", "N"): (41.0, 40.0, 1.03, U, DON),
         ("K7", "S"): (0.0, 0.0, None, I, NO),
         (None, "N"): (0.0, 0.0, None, I, NO),
     }

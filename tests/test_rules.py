@@ -1,6 +1,6 @@
 """Hand-worked cases for the stock-out and replenishment rules."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import fixtures
 import pytest
@@ -171,3 +171,31 @@ def test_segment_changes(spark):
         ("K2", "S", date(2026, 3, 1), "D", "A"),
         ("K3", "S", date(2026, 2, 10), "A", None),
     ]
+
+
+def test_cover_rounds_exact_halves(spark):
+    """Cover that is exactly a half rounds away from zero.
+
+    Made-up series: 0.4 left after 11 drops totalling 3.2 (cover 1.375, which
+    a floating division puts just below the half), the same ending at -0.4,
+    and 9 left after drops of 4, 2 and 2 (cover 3.375).
+    """
+    start = date(2026, 1, 1)
+    falling = [3.6, 3.3, 3.0, 2.7, 2.4, 2.1, 1.8, 1.5, 1.2, 0.9, 0.6, 0.4]
+    series = {
+        ("H1", "N"): falling,
+        ("H2", "N"): [round(v - 0.8, 1) for v in falling],
+        ("H3", "N"): [17.0, 13.0, 11.0, 9.0],
+    }
+    rows = [
+        (sku, site, v, start + timedelta(days=i), datetime(2026, 1, 2, 3, 0) + timedelta(days=i))
+        for (sku, site), values in series.items()
+        for i, v in enumerate(values)
+    ]
+    stock = spark.createDataFrame(rows, fixtures.STOCK_SCHEMA)
+    got = {k: (r["current_stock"], r["cover_days"]) for k, r in by_key(replenishment.days_of_cover(stock)).items()}
+    assert got == {
+        ("H1", "N"): (0.4, 1.38),
+        ("H2", "N"): (-0.4, -1.38),
+        ("H3", "N"): (9.0, 3.38),
+    }

@@ -460,16 +460,23 @@ REORDER_POINT = _with(_STOCK, _CURRENT, _ORDERED) + """, drops AS (
   SELECT sku, site,
          count(*) FILTER (WHERE on_hand < prev) AS drop_count,
          avg(CAST(prev - on_hand AS DECIMAL(38, 9))) FILTER (WHERE on_hand < prev) AS m,
-         stddev_samp(prev - on_hand) FILTER (WHERE on_hand < prev) AS sd,
+         sum(CAST(prev - on_hand AS DECIMAL(38, 9))) FILTER (WHERE on_hand < prev) AS dt,
+         sum(CAST(CAST(prev - on_hand AS DECIMAL(38, 9)) * CAST(prev - on_hand AS DECIMAL(38, 9)) AS DECIMAL(38, 6)))
+           FILTER (WHERE on_hand < prev) AS dq,
          max(on_hand) FILTER (WHERE rn_desc = 1) AS current_stock
   FROM ordered GROUP BY sku, site
+), moments AS (
+  SELECT *, CASE WHEN drop_count >= 2 THEN sqrt(greatest(
+           CAST(CAST(drop_count AS DECIMAL(20, 0)) * dq - CAST(dt * dt AS DECIMAL(38, 6)) AS DOUBLE), 0.0)
+           / CAST(drop_count * (drop_count - 1) AS DOUBLE)) END AS sd
+  FROM drops
 ), parts AS (
   SELECT d.*, coalesce(c.segment, 'sem segmentacao') AS segment,
          CASE coalesce(c.segment, '') WHEN 'A' THEN 2.33 WHEN 'B' THEN 1.65 WHEN 'C' THEN 1.28
               WHEN 'D' THEN 0.84 ELSE 1.65 END::DOUBLE AS z
-  FROM drops d LEFT JOIN cur c ON d.sku = c.sku AND d.site = c.site
+  FROM moments d LEFT JOIN cur c ON d.sku = c.sku AND d.site = c.site
 ), sized AS (
-  SELECT *, z * sd * sqrt(7.0) AS safety, """ + _r("CAST(m AS DOUBLE) * 7.0 + z * sd * sqrt(7.0)") + """ AS rop FROM parts
+  SELECT *, z * sd * sqrt(7.0) AS safety, """ + _r("CAST(dt AS DOUBLE) * 7.0 / CAST(drop_count AS DOUBLE) + z * sd * sqrt(7.0)") + """ AS rop FROM parts
 )
 SELECT sku, site, segment, current_stock, drop_count,
        """ + _r("m") + " AS mean_consumption, " + _r("sd") + " AS consumption_stddev, " + _r("safety") + """ AS safety_stock,

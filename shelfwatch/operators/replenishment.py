@@ -66,7 +66,9 @@ def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy =
     lead = float(policy.lead_time_days)
     z = lookup(F.col("segment"), {k: float(v) for k, v in policy.service_z.items()}, float(policy.default_z))
     safety = z * F.col("drop_stddev") * F.lit(lead ** 0.5)
-    rop = round_half_away(F.col("mean_consumption") * F.lit(lead) + safety, 2)
+    # Mean drop times the lead time, as total x lead / count from the exact total.
+    lead_use = F.col("drop_total").cast("double") * F.lit(lead) / F.col("drop_count").cast("double")
+    rop = round_half_away(lead_use + safety, 2)
     return s.select(
         *SERIES_KEY, "segment", "current_stock",
         F.col("drop_count").cast("long").alias("drop_count"),

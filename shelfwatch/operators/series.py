@@ -157,6 +157,12 @@ def series_summary(stock: DataFrame) -> DataFrame:
     g = balance_groups(stock)
     zero = is_zero("on_hand")
     change = F.col("on_hand") - F.col("prev_on_hand")
+    drop = F.when(change < 0, -change).cast("decimal(38,9)")
+    n = F.col("drop_count")
+    # Sample variance from exact decimal moments: the result does not depend on
+    # the order rows reach each task, so reruns round the same way.
+    spread = (n * F.col("_drop_squares") - F.col("drop_total") * F.col("drop_total")).cast("double")
+    stddev = F.when(n >= 2, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1)).cast("double")))
     return g.groupBy(*SERIES_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.when(zero, F.col("copies")).otherwise(0)).alias("stockout_days"),
@@ -165,12 +171,12 @@ def series_summary(stock: DataFrame) -> DataFrame:
         F.count_if(zero & ~is_zero("prev_on_hand")).alias("episode_count"),
         F.count_if(change < 0).alias("drop_count"),
         exact_mean(F.when(change < 0, -change)).alias("mean_consumption"),
-        F.sum(F.when(change < 0, -change).cast("decimal(38,9)")).alias("drop_total"),
-        F.stddev_samp(F.when(change < 0, -change)).alias("drop_stddev"),
+        F.sum(drop).alias("drop_total"),
+        F.sum(drop * drop).alias("_drop_squares"),
         _last_value().alias("_last"),
     ).select(
         *SERIES_KEY, "row_count", "stockout_days", "first_stockout", "last_stockout", "episode_count",
-        "drop_count", "mean_consumption", "drop_total", "drop_stddev",
+        "drop_count", "mean_consumption", "drop_total", stddev.alias("drop_stddev"),
         F.col("_last.v").alias("current_stock"), F.col("_last.d").alias("last_date"),
     )
 

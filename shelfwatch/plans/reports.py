@@ -21,7 +21,11 @@ from shelfwatch.operators import replenishment, segments, series, stockouts
 from shelfwatch.session import fresh_path
 
 # Options for CSV text: a header line, double-quote quoting and escaping.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Spark trims spaces around CSV values by default; labels keep them as stored.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

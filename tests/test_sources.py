@@ -47,10 +47,10 @@ def test_segment_timestamps_are_kept(spark):
 
 
 def test_csv_round_trip_keeps_values(spark):
-    # Made-up report rows with awkward text: commas, quotes, empty and NULL.
+    # Made-up report rows with awkward text: commas, quotes, surrounding spaces, empty and NULL.
     df = spark.createDataFrame(
         [("a,b", 1, 24.8, date(2026, 2, 23)), ('say "hi"', 2, 0.0, None), ("", 3, None, date(2026, 1, 1)),
-         (None, 4, 12345678.5, date(2026, 1, 2))],
+         (None, 4, 12345678.5, date(2026, 1, 2)), (" C ", 5, 1.5, date(2026, 1, 3))],
         "segment string, row_count bigint, stockout_pct double, stock_date date",
     )
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")

@@ -32,9 +32,20 @@ BLOCK = 1 << 19  # windows handled at once; longer documents are cut into overla
 ROWS = 1 << 19  # stretches that a task settles among themselves before it sends them on
 
 FIRST, COPY, OPEN, MARK = 0, 1, 2, 3
-ROW_SCHEMA = "gram long, body long, doc_id long, start int, n int, state tinyint"
-_ARROW = pa.schema([("gram", pa.int64()), ("body", pa.int64()), ("doc_id", pa.int64()),
-                    ("start", pa.int32()), ("n", pa.int32()), ("state", pa.int8())])
+# 48 bits of the gram's hash and 48 of the stretch's: 16 of these share a number with the gram.
+NAMES = ["gram", "body", "doc_id", "place"]
+ROW_SCHEMA = "gram long, body int, doc_id long, place long"
+SHARED = 16
+
+
+def pack(start: np.ndarray, n: np.ndarray, state: int | np.ndarray) -> np.ndarray:
+    """A range of windows and its state as one number, which makes rows small to shuffle."""
+    return start.astype(np.int64) << 32 | n.astype(np.int64) << 2 | state
+
+
+def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and state."""
+    return place >> 32, (place & 0xFFFFFFFF) >> 2, place & 3
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -117,48 +128,58 @@ def stretches(codes: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.nd
         yield grams[won[start]], h.of(start, end - 1 + length), start + at, end - start
 
 
-def _batch(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c.view(np.int64) if c.dtype == U else c.astype(f.type.to_pandas_dtype()))
-         for c, f in zip(columns, _ARROW, strict=True)], schema=_ARROW)
+def _batch(gram: np.ndarray, body: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    gram, body = gram.view(U), body.view(U)
+    both = gram >> U(SHARED) << U(SHARED) | body >> U(64 - SHARED)
+    columns = both.view(np.int64), (body >> U(32 - SHARED)).astype(np.uint32).view(np.int32), doc, place
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=NAMES)
 
 
-def _runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray, state: int) -> pa.RecordBatch:
+def _unbatch(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Gram, body, document and place again, hashes without the bits that were left out."""
+    both, body, doc, place = (c.to_numpy() for c in batch.columns)
+    both = both.view(U)
+    body = both << U(64 - SHARED) | body.view(np.uint32).astype(U) << U(32 - SHARED)
+    return both >> U(SHARED) << U(SHARED), body, doc, place
+
+
+def _runs(doc: np.ndarray, place: np.ndarray, state: int) -> pa.RecordBatch:
     """Adjoining ranges of a document as one row each. Their gram only spreads the rows."""
-    order = np.lexsort((start, doc))
-    doc, start, n = doc[order], start[order], n[order]
+    order = np.lexsort((place, doc))
+    doc, (start, n, _) = doc[order], unpack(place[order])
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1])
     head = np.flatnonzero(new)
     total = np.add.reduceat(n, head) if len(head) else n
     doc = doc[head]
-    return _batch(mix(doc.view(U)), np.zeros(len(head), U), doc, start[head], total, np.full(len(head), state))
+    return _batch(mix(doc.view(U)), np.zeros(len(head), U), doc, pack(start[head], total, state))
 
 
 def settle_own(rows: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Settle what one task holds, and pass one row per gram on to the others."""
-    gram, body, doc, start, n = (np.concatenate(c) for c in zip(*rows, strict=True))
-    order = np.lexsort((start, doc, body, gram))
-    gram, body, doc, start, n = gram[order], body[order], doc[order], start[order], n[order]
+    gram, body, doc, place = (np.concatenate(c) for c in zip(*rows, strict=True))
+    order = np.lexsort((place, doc, body, gram))
+    gram, body, doc, place = gram[order], body[order], doc[order], place[order]
     new_gram = np.ones(len(gram), bool)
     new_gram[1:] = gram[1:] != gram[:-1]
     new_body = new_gram.copy()
     new_body[1:] |= body[1:] != body[:-1]
     group = np.cumsum(new_gram) - 1
     several = np.bincount(group[new_body]) > 1
-    yield _runs(doc[~new_body], start[~new_body], n[~new_body], COPY)
+    yield _runs(doc[~new_body], place[~new_body], COPY)
     opened = new_body & several[group]
     if opened.any():
-        yield _runs(doc[opened], start[opened], n[opened], OPEN)
+        yield _runs(doc[opened], place[opened], OPEN)
         mark = gram[new_gram & several[group]]
         zero = np.zeros(len(mark), np.int64)
-        yield _batch(mark, zero, zero, zero, zero, zero + MARK)
-    alone = new_body & ~several[group]
-    yield _batch(gram[alone], body[alone], doc[alone], start[alone], n[alone], np.full(alone.sum(), FIRST))
+        yield _batch(mark, zero, zero, zero + MARK)
+    alone = np.flatnonzero(new_body & ~several[group])
+    alone = alone[np.lexsort((place[alone], doc[alone]))]  # rows of a document next to each other compress better
+    yield _batch(gram[alone], body[alone], doc[alone], place[alone])
 
 
 def settle_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle rows that arrive sorted by gram, body, document and start.
+    """Settle rows that arrive sorted by gram, body, document and place.
 
     Rows settled before pass through. Of the others, a further row with the same
     body is a copy, and bodies that share a gram are open. Only one batch is held,
@@ -166,11 +187,12 @@ def settle_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last_gram = last_body = waiting = None
     for batch in batches:
-        state = batch.column(5).to_numpy(zero_copy_only=False)
+        gram, body, doc, place = _unbatch(batch)
+        state = place & 3
         known = (state == COPY) | (state == OPEN)
         if known.any():
             yield batch.filter(pa.array(known))
-        gram, body, doc, start, n, state = (c.to_numpy(zero_copy_only=False)[~known] for c in batch.columns)
+        gram, body, doc, place, state = (c[~known] for c in (gram, body, doc, place, state))
         if not len(gram):
             continue
         new_gram = np.append(gram[0] != last_gram, gram[1:] != gram[:-1])
@@ -179,38 +201,34 @@ def settle_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bodies = np.bincount(group[new_body], minlength=group[-1] + 1)
         bodies[0] += 1
         several = (bodies > 1)[group]
-        settled = np.where(new_body, OPEN, COPY)
         keep = (state == FIRST) & (~new_body | several)
-        yield _batch(gram[keep], body[keep], doc[keep], start[keep], n[keep], settled[keep])
+        yield _batch(gram[keep], body[keep], doc[keep], place[keep] | np.where(new_body, OPEN, COPY)[keep])
         if waiting is not None and bodies[0] > 1:
-            yield _batch(*waiting, np.array([OPEN]))
+            yield _batch(*waiting)
             waiting = None
         if group[-1] > 0:
             head = np.flatnonzero(new_gram)[-1]
             alone = state[head] == FIRST and not several[head]
-            waiting = tuple(c[head:head + 1] for c in (gram, body, doc, start, n)) if alone else None
+            waiting = tuple(c[head:head + 1] for c in (gram, body, doc, place | OPEN)) if alone else None
         last_gram, last_body = gram[-1], body[-1]
 
 
 def settled(rows: DataFrame) -> DataFrame:
     """Bring the rows of each gram together and settle them over the whole corpus."""
-    return (rows.repartition("gram").sortWithinPartitions("gram", "body", "doc_id", "start")
+    return (rows.repartition(F.shiftright("gram", SHARED)).sortWithinPartitions(*NAMES)
             .mapInArrow(settle_all, ROW_SCHEMA))
 
 
 def ranges(rows: DataFrame) -> DataFrame:
     """One row per document with its settled ranges."""
-    return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "state")).alias("ranges"))
+    return rows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
-def lists(column: pa.Array) -> Iterator[tuple[np.ndarray, ...] | None]:
-    """The fields of a column of struct lists as arrays, row by row; None for a null row."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    at = column.offsets.to_numpy()
-    fields = [f.to_numpy(zero_copy_only=False) for f in column.values.flatten()]
-    valid = column.is_valid().to_numpy(zero_copy_only=False)
-    for i, ok in enumerate(valid):
-        yield tuple(f[at[i]:at[i + 1]] for f in fields) if ok else None
+def lists(column: pa.Array) -> Iterator[np.ndarray]:
+    """The lists of a column as arrays, row by row; a null is an empty one."""
+    at, values = column.offsets.to_numpy(), column.values.to_numpy()
+    for i, ok in enumerate(column.is_valid().to_numpy(zero_copy_only=False)):
+        yield values[at[i]:at[i + 1]] if ok else values[:0]
 
 
 def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -236,10 +254,10 @@ def repeated_windows(docs: DataFrame, length: int, gram: int, codes: Callable, l
                      finish: Callable, schema: str) -> DataFrame:
     """Find all repeated windows and let ``finish`` make each document's result.
 
-    ``codes(data)`` gives a text's sequence. ``labels(data, start, n)`` labels the
-    open windows of a document: it returns a 64-bit label and a start for each,
-    equal labels standing for equal windows. ``finish(doc_id, data, start, n)``
-    gets the ranges of windows that start earlier elsewhere and returns a row.
+    ``codes(data)`` gives a text's sequence. ``labels(codes, at)`` labels the windows
+    that start at the given places of a sequence, equal windows alike.
+    ``finish(doc_id, data, start, n)`` gets the ranges of windows that start earlier
+    elsewhere and returns a row.
 
     Rows without a document id are left out. Where an id repeats, its smallest
     text counts. A null text is an empty one.
@@ -260,30 +278,51 @@ def repeated_windows(docs: DataFrame, length: int, gram: int, codes: Callable, l
             yield from settle_own(rows)
 
     def cut(batches):
-        yield from own((grams, bodies, np.full(len(start), doc), start, n)
+        yield from own((grams, bodies, np.full(len(start), doc), pack(start, n, FIRST))
                        for batch in batches for doc, data in texts(batch)
                        for grams, bodies, start, n in stretches(codes(data), length, gram))
 
     def compare(batches):
-        def opened(batch):
-            for (doc, data), (start, n, state) in zip(texts(batch), lists(batch.column(2)), strict=True):
-                if (state == COPY).any():
-                    known.append((np.full((state == COPY).sum(), doc), start[state == COPY], n[state == COPY]))
-                if (state == OPEN).any():
-                    label, at = labels(data, start[state == OPEN], n[state == OPEN])
-                    yield label, np.zeros(len(at), U), np.full(len(at), doc), at, np.ones(len(at), np.int64)
-
-        for batch in batches:
-            known: list[tuple[np.ndarray, ...]] = []
-            yield from own(opened(batch))
-            if known:
-                yield _runs(*(np.concatenate(c) for c in zip(*known, strict=True)), COPY)
+        known: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def parts():
+            """The open ranges of all documents."""
+            for batch in batches:
+                for (doc, data), place in zip(texts(batch), lists(batch.column(2)), strict=True):
+                    start, n, state = unpack(place)
+                    known.append((np.full((state == COPY).sum(), doc), place[state == COPY]))
+                    if (state == OPEN).any():
+                        sequence = codes(data)
+                        for a, k in zip(start[state == OPEN].tolist(), n[state == OPEN].tolist(), strict=True):
+                            yield doc, a, k, sequence[a:a + k + length - 1]
+
+        def labelled():
+            """Label many ranges in one go, as one sequence."""
+            held, size = [], 0
+            for part in parts():
+                held.append(part)
+                size += len(part[3])
+                if size > BLOCK:
+                    yield label(held)
+                    held, size = [], 0
+            if held:
+                yield label(held)
+
+        def label(held):
+            doc, start, n = (np.array(c) for c in list(zip(*held, strict=True))[:3])
+            begin = np.cumsum(n + length - 1) - (n + length - 1)
+            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            found = labels(np.concatenate([h[3] for h in held]), np.repeat(begin, n) + step)
+            return found, found << U(64 - SHARED), np.repeat(doc, n), pack(np.repeat(start, n) + step, np.ones(len(step)), FIRST)
+
+        yield from own(labelled())
+        if known:
+            yield _runs(*(np.concatenate(c) for c in zip(*known, strict=True)), COPY)
 
     def end(batches):
-        none = np.zeros(0, np.int64)
         for batch in batches:
             found = zip(texts(batch), lists(batch.column(2)), strict=True)
-            rows = [finish(doc, data, *((r[0].astype(np.int64), r[1]) if r else (none, none))) for (doc, data), r in found]
+            rows = [finish(doc, data, *unpack(place[place & 3 == COPY])[:2]) for (doc, data), place in found]
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     kinds = {"long": pa.int64(), "string": pa.string()}

@@ -42,14 +42,12 @@ def remove_repeats(docs: DataFrame, length: int = 20, seed: int = 6) -> DataFram
     def codes(data):
         return word_codes(data)[0]
 
-    def labels(data, start, n):
+    def labels(sequence, at):
         """Extend each window's seed to both ends of the window."""
-        words = Hashes(codes(data))
-        won = winners(words.every(seed), length - seed + 1) if len(start) else start
-        at = np.concatenate([np.arange(s, s + k) for s, k in zip(start.tolist(), n.tolist(), strict=True)])
-        mid = won[at]
+        words = Hashes(sequence)
+        mid = winners(words.every(seed), length - seed + 1)[at]
         left, right = words.of(at, mid), words.of(mid + seed, at + length)
-        return mix(mix(words.of(mid, mid + seed) + mix(left)) + right), at
+        return mix(mix(words.of(mid, mid + seed) + mix(left)) + right)
 
     def finish(doc, data, start, n):
         _, first, last = word_codes(data)

@@ -33,26 +33,25 @@ def name_triples(names: np.ndarray, step: int) -> np.ndarray:
     return mix(mix(mix(names[:n]) + names[step:step + n]) + names[2 * step:2 * step + n])
 
 
-def suffix_labels(data: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
-    """A label of the ``length``-byte prefix of each suffix of ``data``.
+def suffix_labels(codes: np.ndarray, at: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
+    """A label of the ``length``-byte prefix of the suffixes that start at ``at``.
 
-    ``place`` counts each position from a point that equal prefixes share; its
-    remainder by three says whether the position is sampled.
+    ``place`` counts each of them from a point that equal prefixes share; its
+    remainder by three says whether the suffix is sampled.
     """
-    codes = BYTE_CODES[data]
     names, span = name_triples(codes, 1), 3
     while span * 3 <= length - 1:  # triples of names; steps of a multiple of three lead from sample to sample
         names, span = name_triples(names, span), span * 3
-    at = np.arange(len(data) - length + 1)
     rest = place % 3 == 0  # not sampled: its first byte, then the sampled suffix behind it
-    label = mix(np.where(rest, codes[at], U(0)))
-    for own, first in ((at[rest], 1), (at[~rest], 0)):
-        left = length - first
-        steps = [*range(0, left - span, span), (left - span) // 3 * 3]
-        for step in steps:
-            label[own] = mix(label[own] + names[own + first + step])
-        for step in range(steps[-1] + span, left):
-            label[own] = mix(label[own] + codes[own + first + step])
+    label = np.where(rest, mix(codes[at]), U(0))
+    for which, first in ((np.flatnonzero(rest), 1), (np.flatnonzero(~rest), 0)):
+        own, head, left = label[which], at[which] + first, length - first
+        last = (left - span) // 3 * 3
+        for step in (*range(0, last, span), last):
+            own = mix(own + names[head + step])
+        for step in range(last + span, left):
+            own = mix(own + codes[head + step])
+        label[which] = own
     return label
 
 
@@ -68,14 +67,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 48) -> DataFr
     def codes(data):
         return BYTE_CODES[data]
 
-    def labels(data, start, n):
-        found, at = [], []
-        for s, k in zip(start.tolist(), n.tolist(), strict=True):
-            part = data[s:s + k + length - 1]
-            won = winners(Hashes(BYTE_CODES[part]).every(gram), length - gram + 1)
-            found.append(suffix_labels(part, won - np.arange(k), length))
-            at.append(np.arange(s, s + k))
-        return np.concatenate(found), np.concatenate(at)
+    def labels(sequence, at):
+        won = winners(Hashes(sequence).every(gram), length - gram + 1)
+        return suffix_labels(sequence, at, won[at] - at, length)
 
     def finish(doc, data, start, n):
         gone = covered(len(data), start, start + n + length - 1)

@@ -84,14 +84,13 @@ def test_repeated_passages_match_plain_search(docs, rows_at_once):
 @pytest.mark.parametrize("length", [30, 100, 163, 250])
 def test_labels_span_the_whole_length(length):
     import numpy as np
-    rng = np.random.default_rng(0)
-    data = rng.integers(0, 256, length + 5, dtype=np.uint8)
-    place = np.arange(6)[::-1]
-    label = suffix_dedup.suffix_labels(data, place, length)
-    for i in range(length):
-        other = data.copy()
-        other[i] ^= 1
-        assert (suffix_dedup.suffix_labels(other, place, length)[0] == label[0]) is np.False_
+    codes = np.random.default_rng(0).integers(0, 1 << 63, length + 5, dtype=np.uint64)
+    for place in (3, 4, 5):  # not sampled, and sampled
+        label = lambda x: suffix_dedup.suffix_labels(x, np.array([2]), np.array([place]), length)[0]  # noqa: B023, E731
+        for i in range(length + 5):
+            other = codes.copy()
+            other[i] ^= np.uint64(1)
+            assert (label(other) != label(codes)) == (2 <= i < length + 2)
 
 
 def test_empty_table(spark):

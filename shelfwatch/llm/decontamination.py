@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.repeats import U, mix, word_codes
+from shelfwatch.llm.repeats import U, lists, mix, word_codes
 from shelfwatch.session import checkpoint_dir
 
 PICKED = 3  # words in a key
@@ -37,6 +37,11 @@ def codes_of(text: str | None) -> np.ndarray:
     return word_codes(data[~DROPPED[data]])[0]
 
 
+def pairs_of(codes: np.ndarray) -> np.ndarray:
+    """A code for each word with the next."""
+    return mix(codes[:-1] + mix(codes[1:]))
+
+
 def window_size(words: int) -> int:
     """The size of the windows that an item of so many words is looked up by: the next lower of sizes a quarter apart."""
     size = SHORTEST
@@ -61,15 +66,29 @@ def keys(codes: np.ndarray, starts: np.ndarray, size: int, repeats: int) -> np.n
     return out.T
 
 
-def edits(item: np.ndarray, text: np.ndarray) -> int:
-    """The least edits, in words, that turn ``item`` into some part of ``text``."""
-    place = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for word in item:
+def edits(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+    """For each item and text, the least edits, in words, that turn the item into some part of the text.
+
+    All are compared at once. Shorter texts are filled up with words that match nothing,
+    which never lowers the result.
+    """
+    lengths = np.array([len(x) for x in items])
+    text = np.zeros((len(texts), max(map(len, texts), default=0)), np.int64)
+    for row, x in zip(text, texts, strict=True):
+        row[:len(x)] = x
+    item = np.zeros((len(items), lengths.max(initial=0)), np.int64)
+    for row, x in zip(item, items, strict=True):
+        row[:len(x)] = x
+    place = np.arange(text.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(texts), len(place)), np.int32)
+    out = np.zeros(len(items), np.int64)
+    for i in range(item.shape[1]):
         best = row + 1
-        best[1:] = np.minimum(best[1:], row[:-1] + (text != word))
-        row = np.minimum.accumulate(best - place) + place
-    return int(row.min())
+        np.minimum(best[:, 1:], row[:, :-1] + (text != item[:, i:i + 1]), out=best[:, 1:])
+        row = np.minimum.accumulate(best - place, axis=1) + place
+        done = lengths == i + 1
+        out[done] = row[done].min(axis=1)
+    return out
 
 
 def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
@@ -87,7 +106,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
     spark = docs.sparkSession
     checkpoint_dir(spark)
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - IN_STEP ** PICKED))
-    listed = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("words", pa.list_(pa.int64()))])
+    listed = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
+                        ("pairs", pa.list_(pa.int64()))])
 
     def look_up(batches):
         for batch in batches:
@@ -97,11 +117,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
                 if len(codes) >= SHORTEST:
                     size = window_size(len(codes))
                     found = keys(codes, np.zeros(1, np.int64), size, repeats)[0]
-                    rows.append((item, size, found.view(np.int64), codes.view(np.int64)))
+                    rows.append((item, size, found.view(np.int64), codes.view(np.int64), pairs_of(codes).view(np.int64)))
             yield _rows(listed, rows)
 
     known = (items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
-             .mapInArrow(look_up, "item_id long, size int, keys array<long>, words array<long>").checkpoint())
+             .mapInArrow(look_up, "item_id long, size int, keys array<long>, words array<long>, pairs array<long>").checkpoint())
 
     def filled(column: str, bits: int) -> np.ndarray:
         """Which values of a hash's upper bits occur; at most ``2 ** bits`` come to the driver."""
@@ -110,7 +130,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
         out[known.select(cells.alias("cell")).distinct().toPandas()["cell"].to_numpy(np.int64)] = True
         return out
 
-    words_filter, keys_filter = filled("words", KNOWN_BITS), filled("keys", KEY_BITS)
+    pairs_filter, keys_filter = filled("pairs", KNOWN_BITS), filled("keys", KEY_BITS)
     # An item has less than 5/4 of its window's words and one more; all its edits may lie in the window.
     sizes = [(r.size, r.longest) for r in known.groupBy("size").agg(F.max(F.size("words")).alias("longest")).collect()]
     spots = pa.schema([("doc_id", pa.int64()), ("block", pa.int64()), ("keys", pa.list_(pa.int64())), ("words", pa.list_(pa.int64()))])
@@ -123,10 +143,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
             texts = [codes_of(t) for t in batch.column(1).to_pylist()]
             ends = np.cumsum([len(t) + len(gap) for t in texts])
             codes = np.concatenate([gap[:0], *(x for t in texts for x in (t, gap))])
-            familiar = np.append(0, np.cumsum(words_filter[codes >> U(64 - KNOWN_BITS)] & (codes != 0)))
+            familiar = np.append(0, np.cumsum(pairs_filter[pairs_of(codes) >> U(64 - KNOWN_BITS)] & (codes[1:] != 0)))
             for size, longest in sizes:
                 slack = int((1 - similarity) * longest + 1e-9)
-                likely = np.flatnonzero((familiar[size:] - familiar[:-size] >= size - slack) & (codes[:len(familiar) - size] != 0))
+                # Each edit spoils two pairs of neighbours at most, so a copy has at least these left.
+                left = familiar[size - 1:] - familiar[:1 - size]
+                likely = np.flatnonzero((left >= size - 1 - 2 * slack) & (codes[:len(left)] != 0))
                 for starts in np.array_split(likely, 1 + len(likely) // STARTS):
                     found = keys(codes, starts, size, repeats)
                     at, repeat = np.nonzero(keys_filter[found >> U(64 - KEY_BITS)])
@@ -150,12 +172,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
 
     def compare(batches):
         for batch in batches:
-            rows = []
-            for doc, item, part, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                n = edits(np.array(words), np.array(part))
-                if n <= (1 - similarity) * len(words) + 1e-9:
-                    rows.append((doc, item, len(words), n))
-            yield _rows(leaks, rows)
+            for few in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                parts, words = (list(lists(few.column(i))) for i in (2, 3))
+                n_words, n_edits = np.array([len(w) for w in words]), edits(words, parts)
+                near = pa.array(n_edits <= (1 - similarity) * n_words + 1e-9)
+                yield pa.RecordBatch.from_arrays([few.column(0), few.column(1), pa.array(n_words, pa.int32()),
+                                                  pa.array(n_edits, pa.int32())], schema=leaks).filter(near)
 
     found = pairs.select("doc_id", "item_id", "part", "words").mapInArrow(compare, "doc_id long, item_id long, n_words int, n_edits int")
     return found.groupBy("doc_id", "item_id").agg(F.first("n_words").alias("n_words"), F.min("n_edits").alias("n_edits"))

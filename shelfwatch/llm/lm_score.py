@@ -16,8 +16,8 @@ are at most ``FREQUENT`` of them), so only rarer words are joined to the texts.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,11 @@ from shelfwatch.llm.repeats import BASE, BYTE_CODES, U, mix
 from shelfwatch.session import checkpoint_dir
 
 FREQUENT = 1 << 17
-HELD = 300_000  # distinct words that a task counts before it passes them on
+HELD = 200_000  # distinct words that a task counts before it passes them on
+ROWS = 100_000  # that a task passes on at once
 ROUNDS = 3
+CELL_BITS = 18
+WORDS = 200_000  # whose lattices a task walks at once
 LEAST = -1e6  # log10 probability of an end if no text was there to learn from
 START = b" "  # stands before each word, as in the vocabulary's pieces
 END = b""  # the token that ends a text
@@ -46,6 +49,7 @@ def tokens(text: str | None) -> list[bytes]:
 class Pieces:
     """Byte strings with log probabilities, found by hash."""
 
+    table: tuple[np.ndarray, ...]
     hashes: np.ndarray
     logs: np.ndarray
     longest: int
@@ -70,14 +74,27 @@ class Pieces:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
                 texts[model.id_to_piece(i).replace("▁", " ").encode().translate(LOWER)] = None
         hashes = cls.hashed(list(texts))
-        order = np.argsort(hashes)
         shares = 1 / (np.arange(len(texts)) + 10.0)
-        return cls(hashes[order], np.log(shares / shares.sum())[order], max(map(len, texts)))
-
-    def found(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash, or -1."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
+        # Tables from a hash's upper bits to a piece; each takes the pieces whose cell was taken in the one before.
+        tables, rest = [], np.arange(len(texts))
+        while len(rest):
+            table = np.full(1 << CELL_BITS, -1, np.int32)
+            table[hashes[rest] >> U(64 - CELL_BITS)] = rest
+            rest = rest[table[hashes[rest] >> U(64 - CELL_BITS)] != rest]
+            tables.append(table)
+        return cls(tuple(tables), hashes, np.log(shares / shares.sum()), max(map(len, texts)))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and of which piece."""
+        cell = (hashes >> U(64 - CELL_BITS)).astype(np.int64)
+        at, where, piece = np.flatnonzero(self.table[0][cell] >= 0), [], []
+        for table in self.table:  # a cell that the first table lacks is in none
+            found = table[cell[at]]
+            same = (self.hashes[found] == hashes[at]) & (found >= 0)
+            where.append(at[same])
+            piece.append(found[same])
+            at = at[~same]
+        return np.concatenate(where), np.concatenate(piece)
 
 
 def batches_of_words(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,13 +102,25 @@ def batches_of_words(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for n in np.unique(lengths):
         where = np.flatnonzero(lengths == n)
-        for part in np.array_split(where, 1 + len(where) * int(n) // 2_000_000):
+        for part in np.array_split(where, 1 + len(where) * int(n) // 500_000):
             yield part, np.frombuffer(b"".join(START + words[i] for i in part), np.uint8).reshape(len(part), n + 1)
 
 
-def lattice(data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray]]]:
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Larger batches: the lattices of many words of one length cost little more than those of a few."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= WORDS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def lattice(data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]:
     """The log probability of all ways to reach each place in words of one length, and the arcs
-    ``(from, to, piece)`` of the lattice."""
+    ``(from, to, words that have it, pieces)`` of the lattice."""
     n = data.shape[1]
     ways = np.full((n + 1, len(data)), -np.inf)
     ways[0] = 0
@@ -102,10 +131,10 @@ def lattice(data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, list[tuple[in
         sums[end - 1] = np.zeros(len(data), U)
         for begin in range(max(0, end - pieces.longest), end):
             sums[begin] = sums[begin] * U(BASE) + code  # the hash of the bytes from begin to end
-            piece = pieces.found(mix(sums[begin]))
-            if (piece >= 0).any():
-                arcs.append((begin, end, piece))
-                ways[end] = np.logaddexp(ways[end], np.where(piece >= 0, ways[begin] + pieces.logs[piece], -np.inf))
+            hit, piece = pieces.find(mix(sums[begin]))
+            if len(hit):
+                arcs.append((begin, end, hit, piece))
+                ways[end, hit] = np.logaddexp(ways[end, hit], ways[begin, hit] + pieces.logs[piece])
         sums.pop(end - pieces.longest, None)
     return ways, arcs
 
@@ -125,12 +154,10 @@ def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
         ways, arcs = lattice(data, pieces)
         rest = np.full(ways.shape, -np.inf)
         rest[-1] = 0
-        for begin, end, piece in reversed(arcs):
-            hit = piece >= 0
-            own = np.where(hit, pieces.logs[piece] + rest[end], -np.inf)
-            rest[begin] = np.logaddexp(rest[begin], own)
-            share = np.exp(ways[begin][hit] + own[hit] - ways[-1][hit])
-            out += np.bincount(piece[hit], share, len(out))
+        for begin, end, hit, piece in reversed(arcs):
+            own = pieces.logs[piece] + rest[end, hit]
+            rest[begin, hit] = np.logaddexp(rest[begin, hit], own)
+            out += np.bincount(piece, np.exp(ways[begin, hit] + own - ways[-1, hit]), len(out))
     return out
 
 
@@ -142,7 +169,7 @@ def fit(words: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Pieces:
 
         def expect(batches, pieces=pieces):
             total = np.zeros(size)
-            for batch in batches:
+            for batch in gathered(batches):
                 total += expected_counts(batch.column(0).to_pylist(), pieces)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
@@ -150,7 +177,7 @@ def fit(words: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Pieces:
         found = words.select("word").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
         counts = np.full(size, 0.01)  # a piece that was not seen stays possible
         counts[found["piece"]] += found["n"]
-        pieces = Pieces(pieces.hashes, np.log(counts / counts.sum()), pieces.longest)
+        pieces = replace(pieces, logs=np.log(counts / counts.sum()))
     return pieces
 
 
@@ -203,12 +230,12 @@ def score(docs: DataFrame, vocabulary: str, folds: int = 7, fold: int = 2) -> Da
     ln10, unseen = np.log(10), np.log10(n + types + 1)
 
     def rate(batches):
-        for batch in batches:
+        for batch in gathered(batches):
             words, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
             new = np.where([w == END for w in words], -np.inf, log_probabilities(words, pieces) + np.log(max(types, 1)))
             with np.errstate(divide="ignore"):  # words that training lacks have no arc of their own
                 logs = np.logaddexp(np.log(counts), new) - np.log(max(n + types, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts > 0), pa.array(np.log10(counts + 1) - unseen),
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts > 0), pa.array(np.log10(counts + 1) - unseen),
                                               pa.array(np.maximum(logs / ln10, LEAST))], names=["word", "known", "base", "score"])
 
     rated = "word binary, known boolean, base double, score double"
@@ -237,8 +264,14 @@ def score(docs: DataFrame, vocabulary: str, folds: int = 7, fold: int = 2) -> Da
                         base += k * found[1]
                         total += k * found[2]
                 rows.append((row, doc, held, b"\n%d" % row, size, known, base, total))  # a key that no word has
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), parts, strict=True)],
-                                             schema=parts) if rows else pa.RecordBatch.from_pylist([], schema=parts)
+                if len(rows) > ROWS:
+                    yield packed(rows)
+                    rows = []
+            if rows:
+                yield packed(rows)
+
+    def packed(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), parts, strict=True)], schema=parts)
 
     looked_up = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), out, "text").mapInArrow(
         look_up, "row long, doc_id long, held_out boolean, key binary, k long, k_known long, k_base double, k_score double")

@@ -50,22 +50,34 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def pct(part: Column, whole: Column, digits: int = 2) -> Column:
-    """``part * 100 / whole`` rounded; NULL when ``whole`` is zero.
+def whole_quotient(a: Column, b: Column) -> Column:
+    """``a / b`` without its fraction, exact for whole numbers and decimals."""
+    return ((a - a % b) / b).cast("double")
+
+
+def share(part: Column, whole: Column, digits: int, unit: int = 1) -> Column:
+    """``part * unit / whole`` for counts, rounded half away from zero; NULL when ``whole`` is zero.
 
-    Multiplying first keeps the quotient the nearest double to the exact
-    ratio for whole-number counts.
+    Works in whole numbers, so that a true half, such as 57 of 800 at four
+    decimals, rounds up whatever double is nearest to it.
     """
-    return round_half_away(F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double")), digits)
+    scale = 10**digits
+    part, whole = part.cast("long"), whole.cast("long")
+    return F.when(whole != 0, whole_quotient(part * (2 * unit * scale) + whole, whole * 2) / scale)
+
+
+def pct(part: Column, whole: Column, digits: int = 2) -> Column:
+    """``part`` of ``whole`` in percent, for counts; rounded as by ``share``."""
+    return share(part, whole, digits, unit=100)
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of a double column summed exactly, as decimals with 9 places.
+    """Mean of a double column summed exactly, as decimals with 18 places.
 
     A floating sum depends on the order rows arrive in; the decimal sum does
     not, so the mean (and any rounding of it) is the same on every run.
     """
-    return F.avg(c.cast("decimal(38,9)")).cast("double")
+    return F.avg(c.cast("decimal(38,18)")).cast("double")
 
 
 def recency_rank(col_name: str, dtype: str) -> Column:

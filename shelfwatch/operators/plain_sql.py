@@ -67,6 +67,12 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
+def _share(part: str, whole: str, scale: int = 100, unit: int = 100) -> str:
+    """``part * unit / whole`` of counts, rounded half away from zero in whole numbers."""
+    return (f"(CASE WHEN {whole} <> 0 THEN CAST((CAST({part} AS HUGEINT) * {2 * unit * scale} + {whole}) // (2 * {whole}) AS DOUBLE)"
+            f" / {scale} END)")
+
+
 def _r(x: str, digits: int = 2) -> str:
     scale = 10**digits
     return f"(round(({x}) * {scale}) / {scale} + 0.0)"
@@ -101,7 +107,7 @@ UNSEGMENTED_SHARE = "WITH " + _PAIR_STATUS + """, cov AS (
   SELECT status AS segment_status, count(DISTINCT sku) AS sku_count
   FROM matched WHERE sku IS NOT NULL GROUP BY status
 )
-SELECT segment_status, sku_count, """ + _r("CAST(sku_count AS DOUBLE) * 100 / CAST(sum(sku_count) OVER () AS DOUBLE)") + " AS share_pct FROM cov"
+SELECT segment_status, sku_count, """ + _share("sku_count", "sum(sku_count) OVER ()") + " AS share_pct FROM cov"
 
 SKU_MATCH_COUNTS = """
 SELECT (SELECT count(DISTINCT sku) FROM stock_snapshots) AS stock_skus,
@@ -115,7 +121,7 @@ SEGMENT_MIX_BY_SITE = _with(_CURRENT) + """, series AS (
   SELECT site, segment, count(*) AS series_count FROM series GROUP BY site, segment
 )
 SELECT site, segment, series_count,
-       """ + _r("CAST(series_count AS DOUBLE) * 100 / CAST(sum(series_count) OVER (PARTITION BY site) AS DOUBLE)") + """ AS share_pct
+       """ + _share("series_count", "sum(series_count) OVER (PARTITION BY site)") + """ AS share_pct
 FROM counts"""
 
 SEGMENT_TIE_CONFLICTS = """
@@ -152,7 +158,7 @@ WHERE segment IS NULL OR segment IN ('A', 'B', 'C', 'D')"""
 def _rate_by(keys: str, source: str = "unified", where: str = "") -> str:
     return f"""
 SELECT {keys}, count(*) AS row_count, count(*) FILTER (WHERE on_hand = 0) AS stockout_rows,
-       {_r("CAST(count(*) FILTER (WHERE on_hand = 0) AS DOUBLE) * 100 / CAST(count(*) AS DOUBLE)")} AS stockout_pct
+       {_share("count(*) FILTER (WHERE on_hand = 0)", "count(*)")} AS stockout_pct
 FROM {source} {where} GROUP BY {keys}"""
 
 
@@ -177,14 +183,14 @@ _S = _with(_STOCK, _CURRENT, _ORDERED, _SERIES)
 
 STOCKOUT_HISTORY = _S + """
 SELECT s.sku, s.site, coalesce(c.segment, 'sem segmentacao') AS segment,
-       s.z AS stockout_days, """ + _r("CAST(s.z AS DOUBLE) / CAST(s.n AS DOUBLE)", 4) + """ AS stockout_rate,
+       s.z AS stockout_days, """ + _share("s.z", "s.n", 10000, 1) + """ AS stockout_rate,
        s.first_z AS first_stockout, s.last_z AS last_stockout, s.episodes AS episode_count,
        CASE WHEN s.sku IS NULL OR s.site IS NULL THEN 'disponivel'
             WHEN s.current_stock = 0 THEN 'em ruptura' ELSE 'disponivel' END AS current_status
 FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site"""
 
 STOCKOUT_SUMMARY = _S + """
-SELECT sku, site, z AS stockout_days, """ + _r("CAST(z AS DOUBLE) / CAST(n AS DOUBLE)", 4) + """ AS stockout_rate,
+SELECT sku, site, z AS stockout_days, """ + _share("z", "n", 10000, 1) + """ AS stockout_rate,
        first_z AS first_stockout, last_z AS last_stockout, episodes AS episode_count
 FROM series"""
 
@@ -351,7 +357,7 @@ INVENTORY_KPIS = "WITH plan AS (" + REPLENISHMENT_PLAN + """)
 SELECT site, count(*) AS series_count, sum(current_stock) AS total_stock,
        """ + _r("avg(CAST(cover_days AS DECIMAL(38, 9)))") + """ AS mean_cover_days,
        count(*) FILTER (WHERE segment = 'A' AND current_stock = 0) AS critical_stockouts,
-       """ + _r("CAST(count(*) FILTER (WHERE current_stock = 0) AS DOUBLE) * 100 / CAST(count(*) AS DOUBLE)") + """ AS stockout_pct
+       """ + _share("count(*) FILTER (WHERE current_stock = 0)", "count(*)") + """ AS stockout_pct
 FROM plan GROUP BY site"""
 
 REPLENISHMENT_SUMMARY = "WITH plan AS (" + REPLENISHMENT_PLAN + """)
@@ -493,7 +499,7 @@ STOCKOUT_COST_BY_SITE = _U + """, sm AS (
   FROM unified GROUP BY site, month
 )
 SELECT site, month, stockout_rows, critical_stockout_rows, weighted_stockout_days,
-       """ + _r("CAST(weighted_stockout_days AS DOUBLE) * 100 / NULLIF(CAST(sum(weighted_stockout_days) OVER (PARTITION BY month) AS DOUBLE), 0)") + """ AS cost_share_pct,
+       """ + _share("weighted_stockout_days", "sum(weighted_stockout_days) OVER (PARTITION BY month)") + """ AS cost_share_pct,
        rank() OVER (PARTITION BY month ORDER BY weighted_stockout_days DESC) AS cost_rank
 FROM sm"""
 

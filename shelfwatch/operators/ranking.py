@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.session import checkpoint_dir
+
 
 def global_rank(df: DataFrame, order: list[Column], value: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``rank`` (1, 2, ... in ``order``) and ``running_total`` (sum of
     ``value`` over this and all earlier rows). ``order`` must be a total order."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    # Checkpointed, because both uses below must see the same partitions.
+    parts = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid").orderBy(*order)
     ranked = parts.select(
         "*",

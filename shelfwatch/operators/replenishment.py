@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, round_half_away, whole_quotient
 from shelfwatch.functions.policy import DEFAULT_POLICY, DEFAULT_REORDER, Labels, Policy, ReorderPolicy
 from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.series import current_stock, segmented_series, series_summary
@@ -24,16 +24,17 @@ PLAN_COLUMNS = [
 def _cover(current: Column, m: Column) -> tuple[Column, Column]:
     """Rounded consumption (0 without drops) and rounded cover (NULL without drops).
 
-    Cover is ``current * drop_count / drop_total`` in decimals, which equals
-    ``current / m`` but keeps exact halves exact (0.4 of stock over drops
-    summing 3.2 in 11 steps is 1.375, which rounds to 1.38), so rounding does
-    not depend on how a floating division lands near a midpoint.
+    Cover is ``current * drop_count / drop_total``, which equals ``current / m``,
+    in decimals and rounded once, from the full quotient: an exact half (0.4 of
+    stock over drops summing 3.2 in 11 steps is 1.375) rounds up, and 1.3749996
+    rounds down. Drops too small for the decimals divide as doubles.
     """
-    exact = F.try_divide(current.cast("decimal(38,9)") * F.col("drop_count"), F.col("drop_total"))
-    return (
-        round_half_away(F.coalesce(m, F.lit(0.0)), 2),
-        F.when(m.isNotNull(), F.round(exact, 2)).cast("double"),
-    )
+    times = lambda n: F.lit(n).cast("decimal(3,0)")
+    total = F.col("drop_total").cast("decimal(33,9)")
+    held = F.abs(current).cast("decimal(20,9)") * F.col("drop_count").cast("decimal(12,0)")
+    exact = F.signum(current) * whole_quotient(held * times(200) + total, total * times(2)) / 100
+    cover = F.when(total > 0, exact).otherwise(round_half_away(F.try_divide(current, m), 2))
+    return round_half_away(F.coalesce(m, F.lit(0.0)), 2), F.when(m.isNotNull(), cover)
 
 
 def days_of_cover(stock: DataFrame) -> DataFrame:

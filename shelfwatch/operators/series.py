@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, ratio, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, share
 from shelfwatch.operators.segments import attach_segment
 
 # Copies of one row expanded by one task at most; larger groups are split.
@@ -198,7 +198,7 @@ def stockout_summary(stock: DataFrame) -> DataFrame:
     return s.select(
         *SERIES_KEY,
         F.col("stockout_days").cast("long").alias("stockout_days"),
-        round_half_away(ratio(F.col("stockout_days"), F.col("row_count")), 4).alias("stockout_rate"),
+        share(F.col("stockout_days"), F.col("row_count"), 4).alias("stockout_rate"),
         "first_stockout", "last_stockout",
         F.col("episode_count").cast("long").alias("episode_count"),
     )

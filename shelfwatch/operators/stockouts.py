@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, ratio, round_half_away
+from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, round_half_away, share
 from shelfwatch.functions.policy import DEFAULT_STOCKOUT_WEIGHT, STOCKOUT_WEIGHTS, Labels
 from shelfwatch.operators.ranking import global_rank
 from shelfwatch.operators.segments import attach_segment, latest_segment
@@ -150,7 +150,7 @@ def stockout_history_of(series: DataFrame) -> DataFrame:
         *SERIES_KEY,
         "segment",
         F.col("stockout_days").cast("long").alias("stockout_days"),
-        round_half_away(ratio(F.col("stockout_days"), F.col("row_count")), 4).alias("stockout_rate"),
+        share(F.col("stockout_days"), F.col("row_count"), 4).alias("stockout_rate"),
         "first_stockout",
         "last_stockout",
         F.col("episode_count").cast("long").alias("episode_count"),

@@ -30,12 +30,12 @@ def transfer_allocation(plan: DataFrame, target_days: float = 15.0, keep_days: f
     short_need, donor_surplus``.
 
     ``plan`` is a replenishment plan (one row per series with segment,
-    current stock, consumption and cover). Series with a NULL sku take part in
-    no transfer. Quantities are whole units; a need is filled only as far as
+    current stock, consumption and cover). Series with a NULL sku or an
+    unknown balance take part in no transfer. Quantities are whole units; a need is filled only as far as
     the item's surplus reaches.
     """
-    keyed = plan.filter(F.col("sku").isNotNull())
-    stock = F.coalesce(F.col("current_stock"), F.lit(0.0))
+    keyed = plan.filter(F.col("sku").isNotNull() & F.col("current_stock").isNotNull())
+    stock = F.col("current_stock")
     m = F.coalesce(F.col("mean_consumption"), F.lit(0.0))
     short = (stock <= 0) | F.coalesce(F.col("cover_days") < policy.urgent_days, F.lit(False))
     need = F.greatest(F.ceil(m * target_days - F.greatest(stock, F.lit(0.0))), F.lit(1)).cast("long")
@@ -63,13 +63,15 @@ def transfer_allocation(plan: DataFrame, target_days: float = 15.0, keep_days: f
         "sku", F.col("_s_end").alias("_pos"), F.struct("donor_site", "donor_surplus").alias("_d"),
         F.lit(None).cast("struct<short_site:string,short_segment:string,short_need:bigint>").alias("_n"),
     ))
-    w_line = by_sku.orderBy("_pos")
-    ahead = w_line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    is_need = F.col("_d").isNull()
+    w_line = by_sku.orderBy("_pos", is_need)
+    # Read backwards, what lies ahead is what came before: a running value, not a new scan for each row.
+    ahead = by_sku.orderBy(F.desc("_pos"), is_need.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = ends.select(
         "sku",
         (F.col("_pos") - F.coalesce(F.lag("_pos").over(w_line), F.lit(0).cast("long"))).alias("_len"),
-        F.first("_d", ignorenulls=True).over(ahead).alias("_d"),
-        F.first("_n", ignorenulls=True).over(ahead).alias("_n"),
+        F.last("_d", ignorenulls=True).over(ahead).alias("_d"),
+        F.last("_n", ignorenulls=True).over(ahead).alias("_n"),
     ).filter((F.col("_len") > 0) & F.col("_d").isNotNull() & F.col("_n").isNotNull())
     return stretches.groupBy(
         "sku", F.col("_d.donor_site").alias("donor_site"), F.col("_n.short_site").alias("short_site"),

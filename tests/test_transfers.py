@@ -14,7 +14,9 @@ def greedy(rows, target=15.0, keep=15.0, urgent=5.0):
         series = [r for r in rows if r[0] == sku]
         shorts, donors = [], []
         for _, site, seg, cur, m, cover in series:
-            c, mm = cur or 0.0, m or 0.0
+            if cur is None:  # an unknown balance takes part in no transfer
+                continue
+            c, mm = cur, m or 0.0
             if c <= 0 or (cover is not None and cover < urgent):
                 shorts.append([0 if seg == "A" else 1, seg, max(math.ceil(mm * target - max(c, 0.0)), 1), site])
             elif math.floor(c) - math.ceil(mm * keep) > 0:

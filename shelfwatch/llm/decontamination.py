@@ -5,7 +5,7 @@ Chakraborty, Goldenberg and Koucky) turns it into Hamming distance: it writes ou
 the word it stands on at every step, and whether it then moves on depends on the
 step and the word alone, so two walks that an edit has parted soon run in step
 again. A few written words, picked at random, make a key; copies share at least
-one of several keys with the wanted chance. What shares a key is then compared
+one of the keys of several walks with the wanted chance. What shares a key is then compared
 exactly, by edit distance.
 """
 
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.repeats import U, lists, mix, word_codes
 from shelfwatch.session import checkpoint_dir
 
-PICKED = 3  # words in a key
-IN_STEP = 0.5  # the share of steps at which walks over a copy at the edit limit write the same word, at least
+PICKED = 2  # words in a key
+KEYS = 30  # of each walk
+MISSED = 0.22  # the chance that a copy with a fifth of its words edited shares no key of one walk; measured, for any item size
 KNOWN_BITS, KEY_BITS = 20, 22  # sizes of the filters that tasks hold: fixed, however many items there are
-STARTS = 100_000  # windows that a task walks over at once
+STARTS = 50_000  # windows that a task walks over at once
 BLOCK = 8  # starts of windows that are compared together
 SHORTEST = 8  # words; shorter items are too common to tell a leak
 
@@ -50,19 +51,20 @@ def window_size(words: int) -> int:
     return size
 
 
-def keys(codes: np.ndarray, starts: np.ndarray, size: int, repeats: int) -> np.ndarray:
-    """``repeats`` keys for the window at each start, from one random walk over it."""
+def keys(codes: np.ndarray, starts: np.ndarray, size: int, walks: int) -> np.ndarray:
+    """``KEYS`` keys from each of several random walks over the window at each start."""
     codes = np.concatenate([codes, np.zeros(2 * size, U)])
     steps = 2 * size - size // 4  # a walk moves on at every second step
-    picks = np.random.default_rng(size).integers(0, steps, (repeats, PICKED))
-    turn = mix(np.arange(1, steps + 1, dtype=U) * U(size)) | U(1)
-    out = np.repeat(mix(np.arange(repeats, dtype=U) + U(size << 20))[:, None], len(starts), 1)
-    at = starts.copy()
-    for step in range(steps):
-        word = codes[at]
-        for r in np.flatnonzero((picks == step).any(1)):
-            out[r] = mix(out[r] + mix(word + U(step)))
-        at += (mix(word * turn[step]) >> U(63)).astype(np.int64)
+    picks = np.random.default_rng(size).integers(0, steps, (walks, KEYS, PICKED))
+    turn = mix(np.arange(1, steps * walks + 1, dtype=U) * U(size)).reshape(walks, steps) | U(1)
+    out = np.repeat(mix(np.arange(walks * KEYS, dtype=U) + U(size << 20))[:, None], len(starts), 1)
+    for walk in range(walks):
+        at = starts.copy()
+        for step in range(steps):
+            word = codes[at]
+            for key in np.flatnonzero((picks[walk] == step).any(1)) + walk * KEYS:
+                out[key] = mix(out[key] + mix(word + U(step)))
+            at += (mix(word * turn[walk, step]) >> U(63)).astype(np.int64)
     return out.T
 
 
@@ -105,7 +107,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    repeats = math.ceil(math.log(1 - recall) / math.log(1 - IN_STEP ** PICKED))
+    walks = math.ceil(math.log(1 - recall) / math.log(MISSED))
     listed = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
                         ("pairs", pa.list_(pa.int64()))])
 
@@ -116,7 +118,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
                 codes = codes_of(text)
                 if len(codes) >= SHORTEST:
                     size = window_size(len(codes))
-                    found = keys(codes, np.zeros(1, np.int64), size, repeats)[0]
+                    found = keys(codes, np.zeros(1, np.int64), size, walks)[0]
                     rows.append((item, size, found.view(np.int64), codes.view(np.int64), pairs_of(codes).view(np.int64)))
             yield _rows(listed, rows)
 
@@ -150,7 +152,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
                 left = familiar[size - 1:] - familiar[:1 - size]
                 likely = np.flatnonzero((left >= size - 1 - 2 * slack) & (codes[:len(left)] != 0))
                 for starts in np.array_split(likely, 1 + len(likely) // STARTS):
-                    found = keys(codes, starts, size, repeats)
+                    found = keys(codes, starts, size, walks)
                     at, repeat = np.nonzero(keys_filter[found >> U(64 - KEY_BITS)])
                     block = starts[at] // BLOCK
                     for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(block)) + 1) if len(at) else ():

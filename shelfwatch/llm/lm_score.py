@@ -15,7 +15,7 @@ are at most ``FREQUENT`` of them), so only rarer words are joined to the texts.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -185,26 +185,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word, n, everywhere``: how often each token is in training documents, and in all."""
 
     def count(batches):
-        held: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
+        held_out, training = Counter(), Counter()
 
         def rows():
-            n = np.array(list(held.values()), np.int64).reshape(-1, 2)
-            out = pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(n[:, 0]), pa.array(n[:, 1])],
-                                             names=["word", "n", "everywhere"])
-            held.clear()
-            return out
+            for counts, share in ((held_out, 0), (training, 1)):
+                n = np.fromiter(counts.values(), np.int64, len(counts))
+                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(n * share), pa.array(n)],
+                                                 names=["word", "n", "everywhere"])
+                counts.clear()
 
         for batch in batches:
             for text, train in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for word, n in Counter(tokens(text)).items():
-                    own = held[word]
-                    own[0] += n * train
-                    own[1] += n
-                held[END][0] += train
-                held[END][1] += 1
-                if len(held) > HELD:
-                    yield rows()
-        yield rows()
+                counts = training if train else held_out
+                counts.update(tokens(text))
+                counts[END] += 1
+                if len(held_out) + len(training) > HELD:
+                    yield from rows()
+        yield from rows()
 
     return docs.mapInArrow(count, "word binary, n long, everywhere long").groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere"))
@@ -241,44 +238,49 @@ def score(docs: DataFrame, vocabulary: str, folds: int = 7, fold: int = 2) -> Da
     rated = "word binary, known boolean, base double, score double"
     often = F.col("everywhere") * FREQUENT > everywhere
     known_words = counted.where(often).select("word", "n").mapInArrow(rate, rated).toPandas()
-    common = spark.sparkContext.broadcast({bytes(w): tuple(v) for w, *v in known_words.itertuples(index=False)})
-    parts = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("key", pa.binary()),
-                       ("k", pa.int64()), ("k_known", pa.int64()), ("k_base", pa.float64()), ("k_score", pa.float64())])
+    common = spark.sparkContext.broadcast((dict(zip(map(bytes, known_words["word"]), range(len(known_words)), strict=True)),
+                                           known_words[["known", "base", "score"]].to_numpy(np.float64)))
+    parts = pa.schema([("row", pa.int64()), ("key", pa.binary()), ("k", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                       ("k_known", pa.int64()), ("k_base", pa.float64()), ("k_score", pa.float64())])
 
     def look_up(batches):
         """Of each document one row for all its common words, and one for each other word."""
+        place, values = common.value
+        documents: list[tuple] = []
+        words: list[bytes] = []
+        times: list[int] = []
+        sizes: list[int] = []
+
+        def packed():
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*documents, strict=True), parts, strict=True)], schema=parts)
+            rows = np.repeat(np.array([d[0] for d in documents], np.int64), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(words, pa.binary()), pa.array(times, pa.int64()),
+                                              *(pa.nulls(len(words), f.type) for f in list(parts)[3:])], schema=parts)
+            for held in (documents, words, times, sizes):
+                held.clear()
+
         for batch in batches:
-            rows: list[tuple] = []
-            for row, doc, held, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = Counter(tokens(text))
-                words[END] += 1
-                size = known = 0
-                base = total = 0.0
-                for word, k in words.items():
-                    found = common.value.get(word)
-                    if found is None:
-                        rows.append((row, doc, held, word, k, 0, 0.0, 0.0))
-                    else:
-                        size += k
-                        known += k * found[0]
-                        base += k * found[1]
-                        total += k * found[2]
-                rows.append((row, doc, held, b"\n%d" % row, size, known, base, total))  # a key that no word has
-                if len(rows) > ROWS:
-                    yield packed(rows)
-                    rows = []
-            if rows:
-                yield packed(rows)
-
-    def packed(rows):
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), parts, strict=True)], schema=parts)
+            for row, doc, held_out, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts = Counter(tokens(text))
+                counts[END] += 1
+                others = set(counts).difference(place)
+                words.extend(others)
+                times.extend(map(counts.pop, others))
+                sizes.append(len(others))
+                k = np.fromiter(counts.values(), np.int64, len(counts))
+                known, base, total = k @ values[np.fromiter(map(place.get, counts), np.int64, len(counts))]
+                documents.append((row, b"\n%d" % row, int(k.sum()), doc, held_out, int(known), base, total))  # a key that no word has
+                if len(words) + len(documents) > ROWS:
+                    yield from packed()
+        if documents:
+            yield from packed()
 
     looked_up = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), out, "text").mapInArrow(
-        look_up, "row long, doc_id long, held_out boolean, key binary, k long, k_known long, k_base double, k_score double")
+        look_up, "row long, key binary, k long, doc_id long, held_out boolean, k_known long, k_base double, k_score double")
     rest = counted.where(~often).select("word", "n").mapInArrow(rate, rated)
     joined = looked_up.join(rest, F.col("key") == F.col("word"), "left")
     of_word = lambda value: F.sum(F.coalesce(F.col("k") * F.col(value), F.col(f"k_{value}")))
     return joined.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"), F.sum("k").alias("n_tokens"),
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("k").alias("n_tokens"),
         F.sum(F.when(F.col("known"), F.col("k")).otherwise(F.col("k_known"))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"), of_word("base").alias("base_score"), of_word("score").alias("score")).drop("row")

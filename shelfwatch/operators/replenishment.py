@@ -157,13 +157,21 @@ def replenishment_plan(stock: DataFrame, segments: DataFrame, policy: Policy = D
 
 def replenishment_plan_of(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """:func:`replenishment_plan` from a :func:`segmented_series` table."""
+    return _plan_rows_of(series, policy).orderBy("replenishment_action", "redistribution_signal", "segment", "sku", "site")
+
+
+def plan_rows(stock: DataFrame, segments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`replenishment_plan` in no order, for reports that go on to group or join it."""
+    return _plan_rows_of(segmented_series(stock, segments), policy)
+
+
+def _plan_rows_of(series: DataFrame, policy: Policy) -> DataFrame:
     base = _plan_base_of(series)
-    plan = base.select(
+    return base.select(
         *SERIES_KEY, "segment", "current_stock", "mean_consumption", "cover_days",
         action_rule(F.col("current_stock"), F.col("cover_days"), F.col("segment"), policy).alias("replenishment_action"),
         donor_rule(F.col("current_stock"), F.col("cover_days"), policy).alias("redistribution_signal"),
     )
-    return plan.orderBy("replenishment_action", "redistribution_signal", "segment", "sku", "site")
 
 
 def replenishment_plan_excess30(stock: DataFrame, segments: DataFrame) -> DataFrame:

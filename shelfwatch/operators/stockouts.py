@@ -73,8 +73,14 @@ def stockout_by_site_segment(stock: DataFrame, segments: DataFrame) -> DataFrame
 
 
 def daily_stockout_trend(stock: DataFrame, segments: DataFrame) -> DataFrame:
-    """Stock-out rate per day and current segment."""
-    return _rate(attach_segment(_counts(stock, "stock_date"), segments), "stock_date", "segment")
+    """Stock-out rate per day and current segment.
+
+    A series has about one row a day, so rows meet their segment one by one:
+    counting them per series and day first would only add a shuffle.
+    """
+    n = copies_of(stock)
+    rows = stock.select(*SERIES_KEY, "stock_date", n.alias("row_count"), F.when(is_zero("on_hand"), n).otherwise(0).alias("stockout_rows"))
+    return _rate(attach_segment(rows, segments), "stock_date", "segment")
 
 
 def monthly_stockout_by_segment(stock: DataFrame, segments: DataFrame) -> DataFrame:
@@ -144,9 +150,16 @@ def stockout_history(stock: DataFrame, segments: DataFrame) -> DataFrame:
 
 def stockout_history_of(series: DataFrame) -> DataFrame:
     """:func:`stockout_history` from a :func:`segmented_series` table."""
+    return _history_rows(series).orderBy(
+        F.desc("stockout_rate"), F.desc("stockout_days"), F.desc("episode_count"),
+        F.asc_nulls_last("sku"), F.asc_nulls_last("site"),
+    )
+
+
+def _history_rows(series: DataFrame) -> DataFrame:
     null_key = F.col("sku").isNull() | F.col("site").isNull()
     status = F.when(null_key, F.lit(Labels.AVAILABLE)).otherwise(status_of(F.col("current_stock")))
-    out = series.select(
+    return series.select(
         *SERIES_KEY,
         "segment",
         F.col("stockout_days").cast("long").alias("stockout_days"),
@@ -156,10 +169,6 @@ def stockout_history_of(series: DataFrame) -> DataFrame:
         F.col("episode_count").cast("long").alias("episode_count"),
         status.alias("current_status"),
     )
-    return out.orderBy(
-        F.desc("stockout_rate"), F.desc("stockout_days"), F.desc("episode_count"),
-        F.asc_nulls_last("sku"), F.asc_nulls_last("site"),
-    )
 
 
 def _episode_runs(groups: DataFrame) -> DataFrame:
@@ -291,7 +300,7 @@ def approx_top_stockout_skus(stock: DataFrame, k: int = 100) -> DataFrame:
 
 def top_stockout_series_per_site(stock: DataFrame, segments: DataFrame, k: int = 20) -> DataFrame:
     """Per site, the ``k`` series with the highest stock-out rate."""
-    h = stockout_history(stock, segments)
+    h = _history_rows(segmented_series(stock, segments))
     w = Window.partitionBy("site").orderBy(
         F.desc("stockout_rate"), F.desc("stockout_days"), F.desc("episode_count"), F.asc_nulls_last("sku")
     )

@@ -2,8 +2,11 @@
 one report as a lazy DataFrame.
 
 The folder holds one Parquet table per input, named ``stock_snapshots``,
-``segment_history`` and ``stock_landing``. Every job reads the whole tables;
+``segment_history``, ``stock_landing`` and ``stock_movements``. Every job reads the whole tables;
 nothing is sampled or capped.
+
+Jobs that write take an ``output`` folder. Each run writes a new version below it, and
+:func:`shelfwatch.plans.reports.latest_version` finds the newest complete one.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import deliveries, quality, replenishment, segments, series, stockouts, suggestions, transfers
+from shelfwatch.operators import deliveries, demand, quality, replenishment, segments, series, stockouts, suggestions, transfers
 from shelfwatch.plans import reports
 from shelfwatch.session import fresh_path
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
@@ -20,6 +23,7 @@ from shelfwatch.sources.tables import read_landing, read_segments, read_stock
 STOCK_TABLE = "stock_snapshots"
 SEGMENT_TABLE = "segment_history"
 LANDING_TABLE = "stock_landing"
+MOVEMENT_TABLE = "stock_movements"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,8 +46,9 @@ def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return stock(spark, data_dir), segment_table(spark, data_dir)
 
 
-def _out(spark: SparkSession, name: str, output: str | None) -> str:
-    return output or fresh_path(spark, name)
+def _out(spark: SparkSession, name: str, output: str | None, last: str = "") -> str:
+    """Where a run writes; ``last`` names the last of several tables."""
+    return reports.next_version(spark, output, last) if output else fresh_path(spark, name)
 
 
 # Readers.
@@ -56,6 +61,14 @@ def read_segment_table(spark, data_dir):
     return segment_table(spark, data_dir)
 
 
+def load_csv_tables(spark, stock_csv: str, segment_csv: str, output: str | None = None):
+    """Load both tables from comma-separated files into Parquet tables, from which every
+    job here can run; return the stock table. Wrong headers or values stop the load."""
+    out = _out(spark, "csv_tables", output, last=f"{STOCK_TABLE}.parquet")
+    reports.write_table(read_segments(spark, segment_csv, fmt="csv"), table_path(out, SEGMENT_TABLE))
+    return reports.write_table(read_stock(spark, stock_csv, fmt="csv"), table_path(out, STOCK_TABLE))
+
+
 # Reports over stock and segments.
 
 def unified_stock(spark, data_dir, output: str | None = None):
@@ -107,7 +120,7 @@ def segment_changes(spark, data_dir):
 
 def load_segment_history(spark, data_dir, output: str | None = None):
     """Write the clean segment history and its quarantine; return the clean table."""
-    out = _out(spark, "segment_history", output)
+    out = _out(spark, "segment_history", output, last="clean")
     raw = segment_table(spark, data_dir)
     reports.write_table(segments.quarantined_segments(raw), os.path.join(out, "quarantine"))
     return reports.write_table(segments.clean_segment_history(raw), os.path.join(out, "clean"))
@@ -258,11 +271,11 @@ def replenishment_plan_as_of(spark, data_dir, as_of=None):
 
 
 def transfer_candidates(spark, data_dir):
-    return replenishment.transfer_candidates(replenishment.replenishment_plan(*_both(spark, data_dir)))
+    return replenishment.transfer_candidates(replenishment.plan_rows(*_both(spark, data_dir)))
 
 
 def transfer_allocation(spark, data_dir):
-    return transfers.transfer_allocation(replenishment.replenishment_plan(*_both(spark, data_dir)))
+    return transfers.transfer_allocation(replenishment.plan_rows(*_both(spark, data_dir)))
 
 
 def segment_suggestion(spark, data_dir):
@@ -270,15 +283,21 @@ def segment_suggestion(spark, data_dir):
 
 
 def inventory_kpis(spark, data_dir):
-    return replenishment.inventory_kpis(replenishment.replenishment_plan(*_both(spark, data_dir)))
+    return replenishment.inventory_kpis(replenishment.plan_rows(*_both(spark, data_dir)))
 
 
 def replenishment_summary(spark, data_dir):
-    return replenishment.replenishment_summary(replenishment.replenishment_plan(*_both(spark, data_dir)))
+    return replenishment.replenishment_summary(replenishment.plan_rows(*_both(spark, data_dir)))
 
 
 def approx_cover_quantiles(spark, data_dir):
-    return replenishment.approx_cover_quantiles(replenishment.replenishment_plan(*_both(spark, data_dir)))
+    return replenishment.approx_cover_quantiles(replenishment.plan_rows(*_both(spark, data_dir)))
+
+
+# Demand.
+
+def demand_fill_rate(spark, data_dir):
+    return demand.demand_fill_rate(spark.read.parquet(table_path(data_dir, MOVEMENT_TABLE)), segment_table(spark, data_dir))
 
 
 # Data quality.
@@ -317,11 +336,17 @@ def restatement_diffs(spark, data_dir):
 
 def ingest_stock_deliveries(spark, data_dir, output: str | None = None):
     """Quarantine rejected lines and write the snapshot table with the valid
-    delivered balances upserted; return the merged table."""
-    out = _out(spark, "stock_ingest", output)
+    delivered balances upserted; return the merged table.
+
+    If ``output`` holds a merged table from an earlier run, the deliveries are merged into
+    that one, otherwise into the stock table. Loading the same deliveries again changes nothing.
+    """
+    held = reports.latest_version(spark, output, "stock_snapshots") if output else None
+    before = read_stock(spark, os.path.join(held, "stock_snapshots"), clean=False) if held else stock(spark, data_dir, clean=False)
+    out = _out(spark, "stock_ingest", output, last="stock_snapshots")
     raw_landing = landing(spark, data_dir)
     reports.write_table(deliveries.landing_rejects(raw_landing), os.path.join(out, "quarantine"))
-    merged = deliveries.ingest_stock_deliveries(stock(spark, data_dir, clean=False), raw_landing)
+    merged = deliveries.ingest_stock_deliveries(before, raw_landing)
     return reports.write_table(merged, os.path.join(out, "stock_snapshots"))
 
 
@@ -329,7 +354,7 @@ def ingest_stock_deliveries(spark, data_dir, output: str | None = None):
 
 def daily_inventory_reports(spark, data_dir, output: str | None = None):
     """Write the unified base and the five reports as tables and CSV."""
-    return reports.daily_inventory_reports(spark, *_both(spark, data_dir), _out(spark, "daily_reports", output))
+    return reports.daily_inventory_reports(spark, *_both(spark, data_dir), output or fresh_path(spark, "daily_reports"))
 
 
 def export_report_csv(spark, data_dir, report: str = "stockout_by_segment", output: str | None = None):

@@ -1,11 +1,9 @@
 """Writing results: report tables, CSV exports and the daily batch run.
 
-Outputs never replace or delete existing files. A table is written once to a
-folder that must not exist yet (jobs called without an output folder take a
-new one each run), and Spark's commit protocol makes a table appear whole or
-not at all, so a run that stops midway is simply run again into a new folder.
-Tables that streams rebuild batch after batch are versioned instead: every
-batch writes a new folder and readers take the newest complete one.
+Outputs never replace or delete existing files. Spark's commit protocol makes a
+table appear whole or not at all. Jobs and streams that run again into the same
+output folder write a new version below it, and readers take the newest
+complete one; so a run that was stopped midway is simply started again.
 """
 
 from __future__ import annotations
@@ -19,14 +17,7 @@ from pyspark.sql import types as T
 
 from shelfwatch.operators import replenishment, segments, series, stockouts
 from shelfwatch.session import fresh_path
-
-# Options for CSV text: a header line, double-quote quoting and escaping.
-# Spark trims spaces around CSV values by default; labels keep them as stored.
-CSV_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-}
-
+from shelfwatch.sources.csv_text import read_text, write_text
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new table at ``path`` and return the table read back.
@@ -46,11 +37,12 @@ def _fs(spark: SparkSession, path: str):
 VERSION_PREFIX = "v="
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
+def latest_version(spark: SparkSession, root: str, last: str = "") -> str | None:
     """The newest completely written version folder below ``root``, or None.
 
     Versions are named ``v=<batch, zero-padded>-<token>``, so the newest batch
-    sorts last; a folder counts only once Spark's commit marker is in it.
+    sorts last; a folder counts only once Spark's commit marker is in it. In a
+    version of several tables, ``last`` names the one that is written last.
     """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -59,7 +51,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     names = sorted(
         st.getPath().getName() for st in fs.listStatus(p)
         if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), os.path.join(last, "_SUCCESS")))
     )
     return os.path.join(root, names[-1]) if names else None
 
@@ -71,6 +63,16 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
+def _version_path(root: str, number: int) -> str:
+    return os.path.join(root, f"{VERSION_PREFIX}{number:012d}-{uuid.uuid4().hex[:12]}")
+
+
+def next_version(spark: SparkSession, root: str, last: str = "") -> str:
+    """The folder for the version after the newest one below ``root``."""
+    newest = latest_version(spark, root, last)
+    return _version_path(root, 0 if newest is None else _batch_of(newest) + 1)
+
+
 def _batch_of(version_path: str) -> int:
     return int(os.path.basename(version_path)[len(VERSION_PREFIX):].split("-")[0])
 
@@ -102,7 +104,7 @@ class VersionedTable:
             newest = latest_version(df.sparkSession, self.root)
             if newest is not None and _batch_of(newest) > batch_id:
                 raise ValueError(f"{self.root} holds results of a later batch; use one output folder per checkpoint")
-        path = os.path.join(self.root, f"{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        path = _version_path(self.root, batch_id)
         out = write_table(df, path, self.fmt)
         self._written.append(path)
         while len(self._written) > self.KEEP:
@@ -113,12 +115,12 @@ class VersionedTable:
 
 
 def _double_text(c: F.Column) -> F.Column:
-    """A double as its shortest plain decimal text: ``24.8``, ``0.0``, never
-    scientific notation or padding."""
-    digits = F.regexp_replace(c.cast(T.DecimalType(38, 10)).cast("string"), r"0+$", "")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-    )
+    """A double as the shortest text that reads back as the same number: ``24.8``,
+    ``0.0``, without exponent between 1e-20 and 1e20."""
+    text, size = c.cast("string"), F.abs(c)
+    plain = F.when(size >= 1, text.try_cast("decimal(38,17)").cast("string")).otherwise(text.try_cast("decimal(38,37)").cast("string"))
+    plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E") & size.between(1e-20, 1e20), plain).otherwise(text)
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -144,16 +146,13 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     per file, and return the rows read back with the original column names and
     types.
 
-    Dates are ``yyyy-mm-dd``, doubles in shortest plain form, NULL an empty
-    field; fields holding commas or quotes are quoted. The export keeps the
-    report's partitioning, so a large report is written by many tasks.
+    Dates are ``yyyy-mm-dd``, doubles in shortest form, NULL an empty field;
+    fields holding commas, quotes or line breaks are quoted. The export keeps
+    the report's partitioning, so a large report is written by many tasks.
     """
     schema = df.schema
-    _as_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    # An unquoted empty field is NULL and a quoted one an empty string; a NUL
-    # marker as the null text keeps the reader from folding the two together.
-    back = df.sparkSession.read.schema(text_schema).options(**CSV_OPTIONS, nullValue="\u0000").csv(path)
+    write_text(_as_text(df), path)
+    back = read_text(df.sparkSession, path)
     return back.select(*[_from_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -177,33 +176,49 @@ def report_builders() -> dict:
     }
 
 
+SUMMARY = "summary"  # the daily batch's last table: with it, the batch is complete
+
+
 def daily_inventory_reports(spark: SparkSession, stock: DataFrame, segment_history: DataFrame,
                             output_dir: str) -> DataFrame:
     """Build the unified base and the five reports, write each as a Parquet
-    table and export each as CSV. Returns ``report, row_count`` (rows written).
+    table and export each as CSV, into a new version below ``output_dir``.
+    Returns ``report, row_count`` (rows written).
 
-    The stock table is read three times in all: for the row-level unified
-    base, for the latest day's critical rows, and once for the per-series
+    Readers (:func:`read_daily_report`) keep the version before until the new one
+    is complete. The stock table is read three times in all: for the row-level
+    unified base, for the latest day's critical rows, and once for the per-series
     table (written below the checkpoint folder) that segment coverage, the
     rates per segment, the stock-out history and the plan are all built from,
     and which is removed again at the end.
     """
+    version = next_version(spark, output_dir, SUMMARY)
     series_path = fresh_path(spark, "daily_series")
-    per_series = write_table(series.segmented_series(stock, segment_history), series_path)
-    builds = {
-        "unified_stock": lambda: segments.unified_stock(stock, segment_history),
-        "segment_coverage": lambda: segments.segment_coverage(per_series, segment_history),
-        "stockout_by_segment": lambda: stockouts.stockout_by_segment_of(per_series),
-        "critical_stockouts": lambda: stockouts.critical_stockouts(stock, segment_history, segment="A"),
-        "stockout_history": lambda: stockouts.stockout_history_of(per_series),
-        "replenishment_plan": lambda: replenishment.replenishment_plan_of(per_series),
-    }
-    counts = []
-    for name, build in builds.items():
-        table = write_table(build(), os.path.join(output_dir, "tables", name))
-        export_csv(table, os.path.join(output_dir, "csv", name))
-        counts.append((name, table.count()))
-    # Every report is written by now; the per-series table was made by this run.
-    fs, p = _fs(spark, series_path)
-    fs.delete(p, True)
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    try:
+        per_series = write_table(series.segmented_series(stock, segment_history), series_path)
+        builds = {
+            "unified_stock": segments.unified_stock(stock, segment_history),
+            "segment_coverage": segments.segment_coverage(per_series, segment_history),
+            "stockout_by_segment": stockouts.stockout_by_segment_of(per_series),
+            "critical_stockouts": stockouts.critical_stockouts(stock, segment_history, segment="A"),
+            "stockout_history": stockouts.stockout_history_of(per_series),
+            "replenishment_plan": replenishment.replenishment_plan_of(per_series),
+        }
+        counts = []
+        for name, report in builds.items():
+            table = write_table(report, os.path.join(version, "tables", name))
+            export_csv(table, os.path.join(version, "csv", name))
+            counts.append((name, table.count()))
+    finally:
+        fs, p = _fs(spark, series_path)
+        fs.delete(p, True)
+    summary = spark.createDataFrame(counts, "report string, row_count bigint")
+    return write_table(summary.coalesce(1), os.path.join(version, SUMMARY))
+
+
+def read_daily_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A report of the newest complete daily batch."""
+    version = latest_version(spark, output_dir, SUMMARY)
+    if version is None:
+        raise FileNotFoundError(f"no complete daily batch below {output_dir}")
+    return spark.read.parquet(os.path.join(version, "tables", name))

@@ -1,6 +1,6 @@
 """Readers for the three input tables, with schema checks before any row is read.
 
-A source may be a path (Parquet by default), a catalog table name prefixed with
+A source may be a path (Parquet by default; ``csv`` reads text files by their header), a catalog table name prefixed with
 ``table:``, or an existing DataFrame. Source tables that still use the names of
 the delivery sheets (``codigo``, ``projeto``, ...) are renamed to ours.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.functions.columns import finite_or_null
+from shelfwatch.sources.csv_text import parsed, read_text
 
 # Source column names of the delivery sheets and the names used here.
 STOCK_SOURCE_NAMES = {"codigo": "sku", "projeto": "site", "saldo_em_estoque": "on_hand", "date": "stock_date"}
@@ -33,7 +34,7 @@ def load(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
         return source
     if isinstance(source, str) and source.startswith("table:"):
         return spark.table(source[len("table:"):])
-    return spark.read.format(fmt).load(source)
+    return read_text(spark, source) if fmt == "csv" else spark.read.format(fmt).load(source)
 
 
 def _rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -63,6 +64,8 @@ def read_stock(spark: SparkSession, source, columns: Mapping[str, str] | None =
     ``clean=False`` to keep balances exactly as stored. No row is dropped.
     """
     df = _rename(load(spark, source, fmt), {**STOCK_SOURCE_NAMES, **(columns or {})})
+    if fmt == "csv":
+        df = parsed(df, {"on_hand": "double", "stock_date": "date"})
     _require(df, "stock", "sku", (T.StringType,), "string")
     _require(df, "stock", "site", (T.StringType,), "string")
     on_hand_type = _require(df, "stock", "on_hand", _NUMERIC, "a number")
@@ -92,6 +95,8 @@ def read_segments(spark: SparkSession, source, columns: Mapping[str, str] | None
     versions of one day keep their order.
     """
     df = _rename(load(spark, source, fmt), {**SEGMENT_SOURCE_NAMES, **(columns or {})})
+    if fmt == "csv":
+        df = parsed(df, {"ingested_on": "date"})
     _require(df, "segments", "sku", (T.StringType,), "string")
     _require(df, "segments", "site", (T.StringType,), "string")
     _require(df, "segments", "segment", (T.StringType,), "string")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
 from shelfwatch.operators import series, stockouts
 from shelfwatch.operators.segments import latest_segment
-from shelfwatch.plans.reports import VersionedTable, read_latest, write_table
+from shelfwatch.plans.reports import VersionedTable, _fs, read_latest, write_table
 
 STOCK_SCHEMA = T.StructType([
     T.StructField("sku", T.StringType()),
@@ -78,10 +78,10 @@ class StockStateSink:
     """``foreachBatch`` sink: writes the complete group table, then rebuilds
     the requested result tables below ``output_dir``, each as a new version.
 
-    With ``critical_alerts`` it also logs the alerts that are new in this batch
-    to ``alert_log/batch_id=<n>/attempt=<token>``; a replayed batch logs a
-    second attempt, and :func:`alert_log` keeps one attempt per batch, so each
-    alert is reported once.
+    With ``critical_alerts`` it also logs the alerts that no earlier batch has
+    logged to ``alert_log/batch_id=<n>/attempt=<token>``; a replayed batch logs
+    a second attempt, and :func:`alert_log` keeps one attempt per batch. So
+    each alert is reported once, even if late rows withdraw and restore it.
     """
 
     def __init__(self, output_dir: str, tables: list[str], segments: Callable[[], DataFrame] | None = None):
@@ -105,11 +105,11 @@ class StockStateSink:
 
     def _log_new_alerts(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
         log = os.path.join(self.path("alert_log"), f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:12]}")
-        try:
-            held = read_latest(spark, self.path("critical_alerts"))
-        except FileNotFoundError:
-            held = None
-        new = alerts if held is None else alerts.join(held, [*SERIES_KEY, "stock_date"], "left_anti")
+        new = alerts
+        fs, root = _fs(spark, self.path("alert_log"))
+        if fs.exists(root):
+            logged = alert_log(spark, self.output_dir).where(F.col("batch_id") < batch_id)
+            new = alerts.join(logged, [*SERIES_KEY, "stock_date"], "left_anti")
         write_table(new, log)
 
 

@@ -21,18 +21,24 @@ def test_daily_reports_equal_single_reports(spark, folder):
     assert list(counts) == list(reports.report_builders())
     for name, build in reports.report_builders().items():
         expected = compare.rows_of_spark(build(stock, segs))
-        written = spark.read.parquet(os.path.join(out, "tables", name))
+        written = reports.read_daily_report(spark, out, name)
         assert counts[name] == len(expected), name
         assert not compare.diff(compare.rows_of_spark(written), expected), name
-        text = spark.read.option("header", "true").csv(os.path.join(out, "csv", name))
+        text = spark.read.option("header", "true").csv(os.path.join(reports.latest_version(spark, out, reports.SUMMARY), "csv", name))
         assert text.count() == len(expected) and text.columns == written.columns, name
 
 
-def test_daily_reports_refuse_an_existing_output(spark, folder):
+def test_daily_reports_run_again_after_a_stop(spark, folder, monkeypatch):
     out = fresh_path(spark, "daily_twice")
-    jobs.daily_inventory_reports(spark, folder, output=out)
-    with pytest.raises(Exception):
-        jobs.daily_inventory_reports(spark, folder, output=out)
+    first = jobs.daily_inventory_reports(spark, folder, output=out).collect()
+    rows = compare.rows_of_spark(reports.read_daily_report(spark, out, "replenishment_plan"))
+    with monkeypatch.context() as m:
+        m.setattr(reports, "export_csv", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.daily_inventory_reports(spark, folder, output=out)
+    assert not compare.diff(compare.rows_of_spark(reports.read_daily_report(spark, out, "replenishment_plan")), rows)
+    assert jobs.daily_inventory_reports(spark, folder, output=out).collect() == first
+    assert not compare.diff(compare.rows_of_spark(reports.read_daily_report(spark, out, "replenishment_plan")), rows)
 
 
 def test_daily_reports_leave_no_intermediate_table(spark, folder):

@@ -2,6 +2,7 @@
 and shuffles only where the work needs them."""
 
 import os
+import re
 
 import pytest
 
@@ -48,3 +49,12 @@ def test_rank_filter_limits_before_shuffle(spark, folder):
     df = jobs.longest_stockout_episodes(spark, folder)
     df.collect()
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_reports_that_group_the_plan_do_not_sort_it_first(spark, folder):
+    for name in ("inventory_kpis", "replenishment_summary", "approx_cover_quantiles", "top_stockout_series_per_site"):
+        assert "rangepartitioning" not in plan_text(getattr(jobs, name)(spark, folder)), name
+
+
+def test_daily_trend_does_not_group_rows_per_series_and_day(spark, folder):
+    assert not re.search(r"Aggregate\(keys?=\[sku#\d+, site#\d+, stock_date", plan_text(jobs.daily_stockout_trend(spark, folder)))

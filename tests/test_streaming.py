@@ -81,3 +81,15 @@ def test_late_row_moves_an_alert(streamed):
     assert ("A1", "S", date(2026, 1, 7)) in final
     logged = stock_state.alert_log(spark, out).select("sku", "site", "stock_date").collect()
     assert len(logged) == len({tuple(r) for r in logged})
+
+
+def test_an_alert_withdrawn_and_restored_is_logged_once(spark):
+    segs = spark.createDataFrame(SEGMENTS, "sku string, site string, segment string, ingested_on date")
+    out = os.path.join(tempfile.mkdtemp(prefix="alerts-"), "out")
+    # The late zero of day 2 takes over the start from day 3; the later balance of day 2 gives it back.
+    rows = [("A1", "S", date(2026, 1, 3), 0.0, 1), ("A1", "S", date(2026, 1, 2), 0.0, 1), ("A1", "S", date(2026, 1, 2), 4.0, 1)]
+    for batch in range(3):
+        sink = stock_state.StockStateSink(out, ["critical_alerts"], lambda: segs)
+        sink(spark.createDataFrame(rows[:batch + 1], "sku string, site string, stock_date date, on_hand double, copies long"), batch)
+    logged = [(r.stock_date.day, r.batch_id) for r in stock_state.alert_log(spark, out).collect()]
+    assert sorted(logged) == [(2, 1), (3, 0)]

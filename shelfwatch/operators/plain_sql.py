@@ -533,3 +533,42 @@ WITH kept AS (
 )
 SELECT sku, site, ingested_on AS changed_on, prev AS previous_segment, segment
 FROM l WHERE k > 1 AND prev IS DISTINCT FROM segment"""
+
+DEMAND_FILL_RATE = f"""WITH {_CURRENT}
+SELECT m.site, coalesce(c.segment, 'sem segmentacao') AS segment, count(*) AS requests,
+       sum(requested) AS requested_units, sum(least(quantity, requested)) AS served_units,
+       sum(least(quantity, requested)) / nullif(sum(requested), 0) AS fill_rate,
+       count(*) FILTER (WHERE quantity < requested AND bike_stopped) AS stopped_bikes
+FROM stock_movements m LEFT JOIN cur c ON m.sku = c.sku AND m.site = c.site
+WHERE kind = 'saida' AND isfinite(requested) AND isfinite(quantity)
+GROUP BY 1, 2"""
+
+STOCK_RECONCILIATION = f"""WITH balances AS (
+  SELECT sku, site, stock_date, on_hand, lag(stock_date) OVER w AS from_date, lag(on_hand) OVER w AS opening
+  FROM ({DEDUPE_STOCK_SNAPSHOTS}) WHERE sku IS NOT NULL AND site IS NOT NULL AND isfinite(on_hand)
+  WINDOW w AS (PARTITION BY sku, site ORDER BY stock_date)
+), pairs AS (
+  SELECT b.sku, b.site, from_date, stock_date AS to_date, opening AS opening_balance,
+         coalesce(sum(quantity) FILTER (WHERE kind = 'entrada' AND isfinite(quantity)), 0) AS receipts,
+         coalesce(sum(quantity) FILTER (WHERE kind = 'saida' AND isfinite(quantity)), 0) AS issues,
+         on_hand AS closing_balance
+  FROM balances b LEFT JOIN stock_movements m
+    ON m.sku = b.sku AND m.site = b.site AND m.moved_on > b.from_date AND m.moved_on <= b.stock_date
+  WHERE from_date IS NOT NULL GROUP BY b.sku, b.site, from_date, stock_date, opening, on_hand
+)
+SELECT *, closing_balance - (opening_balance + receipts - issues) AS difference
+FROM pairs WHERE abs(closing_balance - (opening_balance + receipts - issues)) > 0.001"""
+
+REPAIR_SEGMENT_KEYS = r"""WITH stocked AS (
+  SELECT DISTINCT sku, site, lower(regexp_replace(sku, '^\s+|\s+$', '', 'g')) AS a, lower(regexp_replace(site, '^\s+|\s+$', '', 'g')) AS b
+  FROM stock_snapshots WHERE sku IS NOT NULL AND site IS NOT NULL
+), typed AS (
+  SELECT sku, site, count(*) AS version_count FROM segment_history h
+  WHERE NOT EXISTS (SELECT 1 FROM stocked s WHERE s.sku = h.sku AND s.site = h.site) GROUP BY sku, site
+)
+SELECT t.sku, t.site, CASE count(s.sku) WHEN 0 THEN 'not_stocked' WHEN 1 THEN 'repaired' ELSE 'ambiguous' END AS status,
+       CASE WHEN count(s.sku) = 1 THEN min(s.sku) END AS stock_sku, CASE WHEN count(s.sku) = 1 THEN min(s.site) END AS stock_site,
+       version_count
+FROM typed t LEFT JOIN stocked s
+  ON s.a = lower(regexp_replace(t.sku, '^\s+|\s+$', '', 'g')) AND s.b = lower(regexp_replace(t.site, '^\s+|\s+$', '', 'g'))
+GROUP BY t.sku, t.site, version_count"""

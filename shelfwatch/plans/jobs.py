@@ -15,7 +15,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import deliveries, demand, quality, replenishment, segments, series, stockouts, suggestions, transfers
+from shelfwatch.operators import (deliveries, demand, key_repair, quality, reconciliation, replenishment, segments, series, stockouts,
+                                  suggestions, transfers)
 from shelfwatch.plans import reports
 from shelfwatch.session import fresh_path
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
@@ -126,6 +127,15 @@ def load_segment_history(spark, data_dir, output: str | None = None):
     return reports.write_table(segments.clean_segment_history(raw), os.path.join(out, "clean"))
 
 
+def repair_segment_keys(spark, data_dir, output: str | None = None):
+    """Write the segment history with its mistyped keys repaired; return the keys that were lost."""
+    out = _out(spark, "repaired_segments", output, last=SEGMENT_TABLE)
+    raw = segment_table(spark, data_dir)
+    lost = reports.write_table(key_repair.lost_keys(raw, stock(spark, data_dir)), os.path.join(out, "lost_keys"))
+    reports.write_table(key_repair.repaired_history(raw, lost), os.path.join(out, SEGMENT_TABLE))
+    return lost
+
+
 def stockout_by_segment(spark, data_dir):
     return stockouts.stockout_by_segment(*_both(spark, data_dir))
 
@@ -294,10 +304,18 @@ def approx_cover_quantiles(spark, data_dir):
     return replenishment.approx_cover_quantiles(replenishment.plan_rows(*_both(spark, data_dir)))
 
 
-# Demand.
+# Movements.
+
+def movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, MOVEMENT_TABLE))
+
 
 def demand_fill_rate(spark, data_dir):
-    return demand.demand_fill_rate(spark.read.parquet(table_path(data_dir, MOVEMENT_TABLE)), segment_table(spark, data_dir))
+    return demand.demand_fill_rate(movements(spark, data_dir), segment_table(spark, data_dir))
+
+
+def stock_reconciliation(spark, data_dir):
+    return reconciliation.stock_reconciliation(stock(spark, data_dir, clean=False), movements(spark, data_dir))
 
 
 # Data quality.

@@ -66,6 +66,9 @@ CASES = [
     ("duplicate_snapshot_keys", jobs.duplicate_snapshot_keys, R.DUPLICATE_SNAPSHOT_KEYS, None),
     ("dedupe_stock_snapshots", jobs.dedupe_stock_snapshots, R.DEDUPE_STOCK_SNAPSHOTS, None),
     ("site_freshness", jobs.site_freshness, R.SITE_FRESHNESS, None),
+    ("demand_fill_rate", jobs.demand_fill_rate, R.DEMAND_FILL_RATE, None),
+    ("stock_reconciliation", jobs.stock_reconciliation, R.STOCK_RECONCILIATION, None),
+    ("repair_segment_keys", jobs.repair_segment_keys, R.REPAIR_SEGMENT_KEYS, None),
     ("landing_rejects", jobs.landing_rejects, R.LANDING_REJECTS, None),
     ("delivery_file_summary", jobs.delivery_file_summary, R.DELIVERY_FILE_SUMMARY, None),
     ("restatement_diffs", jobs.restatement_diffs, R.RESTATEMENT_DIFFS, None),

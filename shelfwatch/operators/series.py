@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, share
 from shelfwatch.operators.segments import attach_segment
 
-# Copies of one row expanded by one task at most; larger groups are split.
+# Copies of one row that a task generates at a time.
 EXPAND_CHUNK = 1 << 16
 
 
@@ -63,20 +63,12 @@ def expand_copies(groups: DataFrame, columns: list[str], flag: str, first: Colum
 
     The first copy of each group carries ``first`` and the other copies carry
     ``rest`` in column ``flag``; ``rest`` may use only the group's own columns.
-    Groups of up to ``EXPAND_CHUNK`` copies expand in place. For larger groups
-    the place expands only the first copy, and the other copies are generated
-    in chunks of at most ``EXPAND_CHUNK`` rows whose small descriptors are
-    spread over tasks by a shuffle, so no task expands a hot group alone.
+    The first copy stays in place. All others are generated in chunks of at most
+    ``EXPAND_CHUNK`` rows whose small descriptors are spread over tasks by a
+    shuffle, so no task expands a hot group alone.
     """
-    in_place = F.when(F.col("copies") <= EXPAND_CHUNK, F.col("copies")).otherwise(F.lit(1)).cast("long")
-    head = (
-        groups.select(*columns, first.alias("_first"), rest.alias("_rest"),
-                      F.explode(F.sequence(F.lit(1).cast("long"), in_place)).alias("_i"))
-        .select(*columns, F.when(F.col("_i") == 1, F.col("_first")).otherwise(F.col("_rest")).alias(flag))
-    )
-    extra = groups.filter(F.col("copies") > EXPAND_CHUNK).select(
-        *columns, rest.alias(flag), (F.col("copies") - 1).alias("_n")
-    )
+    head = groups.select(*columns, first.alias(flag))
+    extra = groups.filter(F.col("copies") > 1).select(*columns, rest.alias(flag), (F.col("copies") - 1).alias("_n"))
     n_chunks = F.floor((F.col("_n") - 1) / EXPAND_CHUNK).cast("long")
     size = F.least(F.lit(EXPAND_CHUNK).cast("long"), F.col("_n") - F.col("_chunk") * EXPAND_CHUNK)
     tail = (

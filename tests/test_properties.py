@@ -37,12 +37,12 @@ tables = st.tuples(
 )
 
 CASES = [
-    ("stockout_history", stockouts.stockout_history, R.STOCKOUT_HISTORY, 4),
-    ("replenishment_plan", replenishment.replenishment_plan, R.REPLENISHMENT_PLAN, 2),
-    ("reorder_point", replenishment.reorder_point, R.REORDER_POINT, 2),
-    ("stockout_recovery_time", stockouts.stockout_recovery_time, R.STOCKOUT_RECOVERY_TIME, 2),
-    ("stockout_cost_by_site", stockouts.stockout_cost_by_site, R.STOCKOUT_COST_BY_SITE, 2),
-    ("episode_starts", lambda s, g: series.episode_starts(s), R.EPISODE_STARTS, None),
+    ("stockout_history", stockouts.stockout_history, R.STOCKOUT_HISTORY),
+    ("replenishment_plan", replenishment.replenishment_plan, R.REPLENISHMENT_PLAN),
+    ("reorder_point", replenishment.reorder_point, R.REORDER_POINT),
+    ("stockout_recovery_time", stockouts.stockout_recovery_time, R.STOCKOUT_RECOVERY_TIME),
+    ("stockout_cost_by_site", stockouts.stockout_cost_by_site, R.STOCKOUT_COST_BY_SITE),
+    ("episode_starts", lambda s, g: series.episode_starts(s), R.EPISODE_STARTS),
 ]
 
 
@@ -71,8 +71,8 @@ def duck(stock, versions):
     return con
 
 
-@pytest.mark.parametrize("name,op,sql,digits", CASES, ids=[c[0] for c in CASES])
-def test_operator_matches_sql_on_random_tables(spark, name, op, sql, digits):
+@pytest.mark.parametrize("name,op,sql", CASES, ids=[c[0] for c in CASES])
+def test_operator_matches_sql_on_random_tables(spark, name, op, sql):
     @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True)
     @given(tables)
     def check(t):
@@ -82,7 +82,7 @@ def test_operator_matches_sql_on_random_tables(spark, name, op, sql, digits):
         df = op(s, g)
         cols, expected = compare.rows_of_duck(duck(stock, versions), sql)
         assert list(df.columns) == list(cols)
-        problems = compare.diff(compare.rows_of_spark(df), expected, digits=digits)
+        problems = compare.diff(compare.rows_of_spark(df), expected)
         assert not problems, "\n".join(problems)
 
     check()

@@ -3,6 +3,7 @@
 Known forms (assignments, access keys, long hex strings) are matched by pattern.
 Other candidates are strings of key characters whose Shannon entropy, over a
 window that slides along them, passes the limit of their class of characters.
+The class is that of each window, so a key behind a name is found like one alone.
 Strings on the allow list, such as UUIDs, are not reported for their entropy.
 """
 
@@ -22,6 +23,7 @@ KINDS = ("assign", "access", "hex", "entropy")  # in the order in which spans of
 
 WINDOW = 20
 KEY = "A-Za-z0-9+/_=-"
+BOTH = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"  # a letter and a digit
 # A candidate has a letter and a digit. It is tried only where a string of key characters begins.
 CANDIDATE = rf"(?<![{KEY}])(?=[{KEY}]*[0-9])(?=[{KEY}]*[A-Za-z])[{KEY}]{{{WINDOW},}}"
 # The least entropy, in bits a character, that counts as random: hex digits, one letter case, both.
@@ -48,17 +50,23 @@ def located(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(start["out"])
 
 
+def limit_of(value: Column) -> Column:
+    """The limit of the class of a string's characters."""
+    limit = F.lit(None).cast("double")
+    for pattern, bits in reversed(LIMITS):
+        limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
+    return limit
+
+
 def random_part(value: Column) -> Column:
     """The first and last place in a candidate at which a window of high entropy begins; null if none does.
 
     Counts follow the window: one character enters and one leaves at each step, and
-    the sum of ``count * log2(count)`` changes by their terms alone.
+    the sum of ``count * log2(count)`` changes by their terms alone. A window with a letter
+    and a digit has the limit of its own class, any other that of the whole candidate.
     """
     code = lambda i: F.ascii(F.substring(value, i + 1, F.lit(1)))
     term = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
-    limit = F.lit(None).cast("double")
-    for pattern, bits in reversed(LIMITS):
-        limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("n"), F.lit(0.0).alias("sum"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
@@ -74,7 +82,9 @@ def random_part(value: Column) -> Column:
 
     def mark(s: Column, i: Column) -> Column:
         entropy = F.log2(F.lit(float(WINDOW))) - s["sum"] / WINDOW
-        high = (i >= WINDOW - 1) & (entropy >= limit)
+        window = F.substring(value, i - (WINDOW - 2), F.lit(WINDOW))
+        own = (entropy >= min(bits for _, bits in LIMITS)) & window.rlike(BOTH) & (entropy >= limit_of(window))
+        high = (i >= WINDOW - 1) & (own | (entropy >= limit_of(value)))
         here = F.when(high, i - (WINDOW - 1))
         return F.struct(s["n"].alias("n"), s["sum"].alias("sum"), F.coalesce(s["first"], here).alias("first"),
                         F.coalesce(here, s["last"]).alias("last"))
@@ -83,6 +93,12 @@ def random_part(value: Column) -> Column:
     return F.aggregate(places, start, step, lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
 
+def before_allowed(value: Column, allowed: Sequence[str]) -> Column:
+    """A candidate without an allowed string that ends it behind a name or a path."""
+    last = F.regexp_extract(value, "[^=/]*$", 0)
+    return F.when(last.rlike("|".join(allowed)), F.substring(value, F.lit(1), F.char_length(value) - F.char_length(last))).otherwise(value)
+
+
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     """All spans of a text: ``start, end`` in code points, end exclusive, and ``kind``'s place in ``KINDS``."""
     of_kind = lambda spans, kind: F.transform(spans, lambda x: F.struct(
@@ -91,6 +107,7 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     candidates = located(text, CANDIDATE)
     if allowed:
         candidates = F.filter(candidates, lambda x: ~x["value"].rlike("|".join(allowed)))
+        candidates = F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), before_allowed(x["value"], allowed).alias("value")))
     scored = F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), random_part(x["value"]).alias("part")))
     entropy = F.transform(F.filter(scored, lambda x: x["part"].isNotNull()), lambda x: F.struct(
         (x["start"] + x["part"]["first"]).alias("start"), (x["start"] + x["part"]["last"] + WINDOW).alias("end")))

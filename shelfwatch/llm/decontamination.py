@@ -5,13 +5,15 @@ Chakraborty, Goldenberg and Koucky) turns it into Hamming distance: it writes ou
 the word it stands on at every step, and whether it then moves on depends on the
 step and the word alone, so two walks that an edit has parted soon run in step
 again. A few written words, picked at random, make a key; copies share at least
-one of the keys of several walks with the wanted chance. What shares a key is then compared
-exactly, by edit distance.
+one of the keys of several walks with the wanted chance. Items of a few words are too short
+for walks: their keys are the words that the allowed edits leave, in every choice, so that
+each copy shares one. What shares a key is then compared exactly, by edit distance.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ MISSED = 0.22  # the chance that a copy with a fifth of its words edited shares
 KNOWN_BITS, KEY_BITS = 20, 22  # sizes of the filters that tasks hold: fixed, however many items there are
 STARTS = 50_000  # windows that a task walks over at once
 BLOCK = 8  # starts of windows that are compared together
-SHORTEST = 8  # words; shorter items are too common to tell a leak
+SHORTEST = 8  # words of an item that walks look up; shorter ones have keys of all their words
 
 DROPPED = np.array([b < 128 and not chr(b).isalnum() and chr(b) not in " \t\n\v\f\r" for b in range(256)])
 
@@ -44,7 +46,10 @@ def pairs_of(codes: np.ndarray) -> np.ndarray:
 
 
 def window_size(words: int) -> int:
-    """The size of the windows that an item of so many words is looked up by: the next lower of sizes a quarter apart."""
+    """The size of the windows that an item of so many words is looked up by: its own if it is short, else the next
+    lower of sizes a quarter apart."""
+    if words < SHORTEST:
+        return words
     size = SHORTEST
     while size * 5 // 4 <= words:
         size = size * 5 // 4
@@ -68,6 +73,21 @@ def keys(codes: np.ndarray, starts: np.ndarray, size: int, walks: int) -> np.nda
     return out.T
 
 
+def short_keys(codes: np.ndarray, starts: np.ndarray, size: int, slack: int) -> np.ndarray:
+    """A key for each choice of all but ``slack`` words, in order, of the window at each start.
+
+    A copy with at most ``slack`` edits has that many words of the item left within ``size`` words.
+    """
+    codes = np.concatenate([codes, np.zeros(size, U)])
+    out = []
+    for chosen in combinations(range(size), size - slack):
+        key = np.full(len(starts), mix(np.array([size], U))[0])
+        for i in chosen:
+            key = mix(key + mix(codes[starts + i]))
+        out.append(key)
+    return np.stack(out, 1)
+
+
 def edits(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """For each item and text, the least edits, in words, that turn the item into some part of the text.
 
@@ -102,8 +122,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
 
     A document holds an item if some part of it differs from the item in at most
     ``1 - similarity`` of the item's words. ``recall`` is the chance to find a copy at that
-    limit; unedited copies are always found. Items of fewer than ``SHORTEST`` words, null
-    texts and rows without an id are left out. Repeated rows add nothing.
+    limit; unedited copies, and all copies of items of fewer than ``SHORTEST`` words, are always
+    found. An item of one word is in every document with that word. Texts without words and rows
+    without an id are left out. Repeated rows add nothing.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -111,14 +132,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
     listed = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
                         ("pairs", pa.list_(pa.int64()))])
 
+    def allowed(words: int) -> int:
+        return int((1 - similarity) * words + 1e-9)
+
+    def keys_of(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        return short_keys(codes, starts, size, allowed(size)) if size < SHORTEST else keys(codes, starts, size, walks)
+
     def look_up(batches):
         for batch in batches:
             rows = []
             for item, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 codes = codes_of(text)
-                if len(codes) >= SHORTEST:
+                if len(codes):
                     size = window_size(len(codes))
-                    found = keys(codes, np.zeros(1, np.int64), size, walks)[0]
+                    found = keys_of(codes, np.zeros(1, np.int64), size)[0]
                     rows.append((item, size, found.view(np.int64), codes.view(np.int64), pairs_of(codes).view(np.int64)))
             yield _rows(listed, rows)
 
@@ -147,13 +174,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
             codes = np.concatenate([gap[:0], *(x for t in texts for x in (t, gap))])
             familiar = np.append(0, np.cumsum(pairs_filter[pairs_of(codes) >> U(64 - KNOWN_BITS)] & (codes[1:] != 0)))
             for size, longest in sizes:
-                slack = int((1 - similarity) * longest + 1e-9)
+                slack = allowed(longest)
                 # Each edit spoils two pairs of neighbours at most, so a copy has at least these left.
-                left = familiar[size - 1:] - familiar[:1 - size]
+                left = familiar[size - 1:] - familiar[:len(familiar) - size + 1]
                 likely = np.flatnonzero((left >= size - 1 - 2 * slack) & (codes[:len(left)] != 0))
                 for starts in np.array_split(likely, 1 + len(likely) // STARTS):
-                    found = keys(codes, starts, size, walks)
+                    found = keys_of(codes, starts, size)
                     at, repeat = np.nonzero(keys_filter[found >> U(64 - KEY_BITS)])
+                    if size < SHORTEST and not slack:  # all copies are alike: one of each key in a text will do
+                        doc = np.searchsorted(ends, starts[at], "right").astype(U)
+                        one = np.sort(np.unique(mix(found[at, repeat] + mix(doc)), return_index=True)[1])
+                        at, repeat = at[one], repeat[one]
                     block = starts[at] // BLOCK
                     for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(block)) + 1) if len(at) else ():
                         first = block[own[0]] * BLOCK

@@ -139,8 +139,31 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
 
 
 def keep_one(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller ``doc_id`` in
-    their group. Rows without an id stay."""
-    groups = near_duplicates(docs, words, distance)
-    extra = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that of the smallest ``doc_id``.
+
+    Rows without an id come after all others, by fingerprint, so one of them stays only
+    where its group has no id. Of rows alike in id and fingerprint, a hash of the whole row
+    picks one. Rows that share an id count by their own texts.
+    """
+    if not 0 <= distance <= 30:
+        raise ValueError("distance must be from 0 to 30")
+    checkpoint_dir(docs.sparkSession)
+    prints = docs.select(F.col("doc_id").cast("long"), fingerprints("text", words).alias("fingerprint")).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    joined = components(links(classes.withColumn("id", F.col("fingerprint")), distance))
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("best")
+    kept = (classes.join(joined, F.col("fingerprint") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(best).select("best.doc_id", "best.fingerprint").checkpoint())
+
+    # An id that occurs once tells its row; other rows are told by their fingerprints.
+    ids = prints.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = ids.where("n > 1").select("doc_id")
+    gone = ids.join(kept, "doc_id", "left_anti").select("doc_id").union(repeated)
+    single = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(docs.columns)
+    others = docs.where("doc_id is null").union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    rows = others.select(F.col("doc_id").cast("long"), fingerprints("text", words).alias("fingerprint"), F.struct(*docs.columns).alias("row"))
+    same = rows.doc_id.eqNullSafe(kept.doc_id) & (rows.fingerprint == kept.fingerprint)
+    # Not a semi join: Spark would move it, and the fingerprints with it, before the choice of rows.
+    one = rows.join(kept, same).groupBy(rows.doc_id, rows.fingerprint).agg(
+        F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return single.union(one.select("row.*"))

@@ -66,9 +66,21 @@ def test_groups_match_plain_comparison(spark):
     assert {(r.doc_id, int(r.fingerprint, 16), r.component_id) for r in got} == {(d, f, groups[d]) for d, f in prints.items()}
     kept = simhash.keep_one(docs)
     assert {r.doc_id for r in kept.collect()} == {None, *groups.values()}
+    assert kept.count() == 1 + len(set(groups.values()))
     assert kept.columns == docs.columns
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcd")
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, a, "x"),  # repeats of a row, copies with and without an id
+            (3, b, "x"), (3, c, "x"), (4, c, "x"),  # two texts of one id
+            (2, b, "x"), (None, d, "x"), (None, d, "x"), (None, d.upper(), "x"), (5, None, "x"), (None, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, fingerprint string")
+    got = [tuple(r) for r in simhash.keep_one(docs).collect()]
+    assert sorted((r[0] or 0, (r[1] or "").lower()) for r in got) == [(0, d), (1, a), (2, b), (3, c), (5, "")]
+    assert sorted(map(str, got)) == sorted(str(tuple(r)) for r in simhash.keep_one(docs.repartition(5)).collect())
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(6)
     ids = rng.sample(range(10_000), 400)

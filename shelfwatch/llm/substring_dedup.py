@@ -1,10 +1,9 @@
-"""Remove passages that repeat, found by extending shared seeds to both sides.
+"""Remove passages that repeat, found by shared seeds and compared by fingerprints.
 
 Seeds are winnowed: of the word grams in any window, the one of smallest hash.
-Occurrences of a seed meet in one place. Where their surroundings differ, each
-is extended word by word to the left and to the right; extensions that agree on
-both sides over the threshold are repeats, and overlapping ones join into maximal
-repeats.
+Occurrences of a seed meet in one place. Where their surroundings differ, every
+window of the threshold's length around the seed gets a fingerprint; windows with
+equal ones are repeats, and overlapping ones join into maximal repeats.
 """
 
 from __future__ import annotations
@@ -43,7 +42,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, seed: int = 6) -> DataFram
         return word_codes(data)[0]
 
     def labels(sequence, at):
-        """Extend each window's seed to both ends of the window."""
+        """A fingerprint of each window: its seed and the words on both sides."""
         words = Hashes(sequence)
         mid = winners(words.every(seed), length - seed + 1)[at]
         left, right = words.of(at, mid), words.of(mid + seed, at + length)

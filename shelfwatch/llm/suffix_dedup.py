@@ -1,12 +1,12 @@
-"""Remove long repeated byte strings by sorting suffixes with a difference cover.
+"""Remove long repeated byte strings by naming suffixes with a difference cover.
 
 Suffixes that may repeat are named in the manner of difference-cover suffix
 sorting. Two of every three positions are sampled. Sampled triples of bytes get
 names, triples of these names get names again, and so on until a name spans most
-of the length in question. The remaining third of the suffixes gets its order
-from one byte and the name of the sampled suffix behind it. One distributed sort
-then brings equal prefixes side by side, where each is compared with its
-neighbour; all but the first of equal ones are repeats.
+of the length in question. The remaining third of the suffixes gets its label
+from one byte and the name of the sampled suffix behind it. Equal labels are then
+brought together; all but the first of equal ones are repeats. The suffixes are
+never put in the order of their text, which finding repeats does not need.
 
 Two things make this fit for large corpora. Names are 64-bit fingerprints in
 place of dense ranks, so naming needs no sort of its own, and positions are

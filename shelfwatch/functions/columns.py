@@ -71,13 +71,32 @@ def pct(part: Column, whole: Column, digits: int = 2) -> Column:
     return share(part, whole, digits, unit=100)
 
 
+# Larger values, such as a barcode typed as a balance, do not fit exact decimal sums.
+EXACT_LIMIT = 1e9
+
+
 def exact_mean(c: Column) -> Column:
     """Mean of a double column summed exactly, as decimals with 18 places.
 
     A floating sum depends on the order rows arrive in; the decimal sum does
-    not, so the mean (and any rounding of it) is the same on every run.
+    not, so the mean (and any rounding of it) is the same on every run. A group with
+    a value above ``EXACT_LIMIT`` is summed as doubles.
+    """
+    fits = F.abs(c) <= EXACT_LIMIT
+    exact = F.avg(F.when(fits, c).cast("decimal(38,18)")).cast("double")
+    return F.when(F.max(F.abs(c)) > EXACT_LIMIT, F.avg(c.cast("double"))).otherwise(exact)
+
+
+def rounded_mean(c: Column, digits: int = 2) -> Column:
+    """Mean of a column whose values have ``digits`` decimals or fewer, rounded half away from zero.
+
+    Sum and count stay exact up to the rounding, so covers of 1.00 and 1.01 average 1.01.
     """
-    return F.avg(c.cast("decimal(38,18)")).cast("double")
+    c = c.cast("double")
+    whole = F.sum(F.when(F.abs(c) <= EXACT_LIMIT, F.round(c * 10.0**digits)).cast("decimal(20,0)"))
+    n = F.count(c).cast("decimal(15,0)")
+    half_up = F.signum(whole) * whole_quotient(F.abs(whole).cast("decimal(30,0)") * 2 + n, n * 2) / 10.0**digits
+    return F.when(F.max(F.abs(c)) > EXACT_LIMIT, round_half_away(F.avg(c), digits)).when(n > 0, half_up)
 
 
 def recency_rank(col_name: str, dtype: str) -> Column:

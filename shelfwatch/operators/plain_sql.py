@@ -287,8 +287,11 @@ SELECT s.sku, s.site,
 FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
 WHERE c.segment IS NULL"""
 
-DAYS_OF_COVER = _S + """
-SELECT sku, site, current_stock, """ + _r("coalesce(m, 0)") + " AS mean_consumption, " + _cover() + " AS cover_days FROM series"
+DAYS_OF_COVER = _S + """, keyed AS (
+  SELECT sku, site, current_stock, dc, CASE WHEN sku IS NOT NULL AND site IS NOT NULL THEN m END AS m,
+         CASE WHEN sku IS NOT NULL AND site IS NOT NULL THEN dt END AS dt FROM series
+)
+SELECT sku, site, current_stock, """ + _r("coalesce(m, 0)") + " AS mean_consumption, " + _cover() + " AS cover_days FROM keyed"
 
 SKU_SPREAD = CURRENT_STOCK.replace(
     "SELECT sku, site, on_hand AS current_stock, stock_date FROM ordered WHERE rn_desc = 1",
@@ -379,13 +382,16 @@ UNION ALL SELECT 'segment_without_stock', count(*) FROM (
   SELECT DISTINCT sku, site FROM segment_history h
   WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots s WHERE s.sku = h.sku AND s.site = h.site))"""
 
-DUPLICATE_SNAPSHOT_KEYS = _with(_STOCK) + """
+# Here only NaN is an unknown balance.
+_BALANCES = _STOCK.replace(" OR isinf(on_hand)", "")
+
+DUPLICATE_SNAPSHOT_KEYS = _with(_BALANCES) + """
 SELECT sku, site, stock_date, count(*) AS row_count, count(DISTINCT on_hand) AS distinct_balances,
        min(on_hand) AS min_on_hand, max(on_hand) AS max_on_hand,
        min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
 FROM stock GROUP BY sku, site, stock_date HAVING count(*) >= 2"""
 
-DEDUPE_STOCK_SNAPSHOTS = _with(_STOCK) + """
+DEDUPE_STOCK_SNAPSHOTS = _with(_BALANCES) + """
 SELECT sku, site, on_hand, stock_date, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY sku, site, stock_date ORDER BY loaded_at DESC, on_hand DESC NULLS LAST) AS rn
   FROM stock
@@ -572,3 +578,45 @@ SELECT t.sku, t.site, CASE count(s.sku) WHEN 0 THEN 'not_stocked' WHEN 1 THEN 'r
 FROM typed t LEFT JOIN stocked s
   ON s.a = lower(regexp_replace(t.sku, '^\s+|\s+$', '', 'g')) AND s.b = lower(regexp_replace(t.site, '^\s+|\s+$', '', 'g'))
 GROUP BY t.sku, t.site, version_count"""
+
+# 15 days of consumption are each site's target; series without a key or a known balance are left out.
+SUPPLY_PLAN = _S + """, sites AS (
+  SELECT s.sku, coalesce(c.segment, 'sem segmentacao') AS segment, s.current_stock - 15 * coalesce(s.m, 0) AS over
+  FROM series s LEFT JOIN cur c ON s.sku = c.sku AND s.site = c.site
+  WHERE s.sku IS NOT NULL AND s.site IS NOT NULL AND s.current_stock IS NOT NULL
+), items AS (
+  SELECT sku, count(*) FILTER (WHERE over <= -1e-6) AS short_sites,
+         count(*) FILTER (WHERE over <= -1e-6 AND segment = 'A') AS critical_short_sites,
+         coalesce(sum(-over) FILTER (WHERE over <= -1e-6), 0) AS total_need, coalesce(sum(over) FILTER (WHERE over >= 1e-6), 0) AS surplus
+  FROM sites GROUP BY sku
+)
+SELECT sku, short_sites, critical_short_sites, total_need, least(total_need, surplus) AS transfer_quantity,
+       CASE WHEN total_need - surplus >= 1e-6 THEN total_need - surplus ELSE 0 END AS purchase_quantity
+FROM items WHERE short_sites > 0"""
+
+STOCKOUT_DURATION_CURVE = "WITH episodes AS (" + STOCKOUT_EPISODES + "), " + _CURRENT + """, lengths AS (
+  SELECT coalesce(c.segment, 'sem segmentacao') AS segment, CAST(end_date - start_date + 1 AS INTEGER) AS days, ongoing
+  FROM episodes e LEFT JOIN cur c ON e.sku = c.sku AND e.site = c.site
+), steps AS (
+  SELECT segment, days, count(*) FILTER (WHERE NOT ongoing) AS ended,
+         (SELECT count(*) FROM lengths o WHERE o.segment = l.segment AND o.days >= l.days) AS at_risk
+  FROM lengths l GROUP BY segment, days HAVING ended > 0
+)
+SELECT segment, days, at_risk, ended,
+       (SELECT product(1 - b.ended / b.at_risk) FROM steps b WHERE b.segment = a.segment AND b.days <= a.days) AS still_out_share
+FROM steps a"""
+
+# Day by day: every balance is written out for each day that it holds.
+NETWORK_STOCKOUTS = "WITH balances AS (" + DEDUPE_STOCK_SNAPSHOTS + """), spans AS (
+  SELECT sku, site, on_hand, stock_date AS a,
+         coalesce(lead(stock_date) OVER (PARTITION BY sku, site ORDER BY stock_date) - 1, stock_date) AS b
+  FROM balances WHERE sku IS NOT NULL AND site IS NOT NULL AND isfinite(on_hand)
+), held AS (
+  SELECT sku, site, on_hand, CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM spans
+), empty AS (
+  SELECT sku, day, day - CAST(row_number() OVER (PARTITION BY sku ORDER BY day) AS INTEGER) AS run
+  FROM held GROUP BY sku, day HAVING count(*) >= 2 AND bool_and(on_hand = 0)
+)
+SELECT e.sku, min(e.day) AS start_date, max(e.day) AS end_date, CAST(max(e.day) - min(e.day) + 1 AS INTEGER) AS days,
+       count(DISTINCT h.site) AS site_count, max(e.day) = (SELECT max(stock_date) FROM stock_snapshots) AS ongoing
+FROM empty e JOIN held h ON h.sku = e.sku AND h.day = e.day GROUP BY e.sku, e.run"""

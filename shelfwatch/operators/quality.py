@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
+from shelfwatch.functions.columns import SERIES_KEY
 from shelfwatch.operators.segments import VALID_SEGMENTS, segment_tie_conflicts
 
 DAY_KEY = ["sku", "site", "stock_date"]
 
 
+def known_balance() -> Column:
+    """The balance, NaN as NULL; an infinite one is kept, as a value that somebody must look into."""
+    return F.when(~F.isnan("on_hand"), F.col("on_hand"))
+
+
 def input_quality(stock: DataFrame, segments: DataFrame) -> DataFrame:
     """One row per named check with its violation count; every check is present.
 
@@ -50,7 +55,7 @@ def input_quality(stock: DataFrame, segments: DataFrame) -> DataFrame:
 
 def duplicate_snapshot_keys(stock: DataFrame) -> DataFrame:
     """Item-site-days with two or more stock rows and whether their balances agree."""
-    v = finite_or_null(F.col("on_hand"))
+    v = known_balance()
     return (
         stock.groupBy(*DAY_KEY)
         .agg(
@@ -81,7 +86,7 @@ def dedupe_stock_snapshots(stock: DataFrame) -> DataFrame:
     A single aggregate over a sort key, combined map-side, so repeated rows of
     one day never travel together.
     """
-    v = finite_or_null(F.col("on_hand"))
+    v = known_balance()
     return (
         stock.groupBy(*DAY_KEY)
         .agg(F.max(latest_load_order(v)).alias("k"))

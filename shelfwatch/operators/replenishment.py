@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, round_half_away, whole_quotient
+from shelfwatch.functions.columns import SERIES_KEY, is_zero, lookup, pct, round_half_away, rounded_mean, whole_quotient
 from shelfwatch.functions.policy import DEFAULT_POLICY, DEFAULT_REORDER, Labels, Policy, ReorderPolicy
 from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.series import current_stock, segmented_series, series_summary
@@ -27,13 +27,13 @@ def _cover(current: Column, m: Column) -> tuple[Column, Column]:
     Cover is ``current * drop_count / drop_total``, which equals ``current / m``,
     in decimals and rounded once, from the full quotient: an exact half (0.4 of
     stock over drops summing 3.2 in 11 steps is 1.375) rounds up, and 1.3749996
-    rounds down. Drops too small for the decimals divide as doubles.
+    rounds down. Stock or drops too large or too small for the decimals divide as doubles.
     """
     times = lambda n: F.lit(n).cast("decimal(3,0)")
     total = F.col("drop_total").cast("decimal(33,9)")
-    held = F.abs(current).cast("decimal(20,9)") * F.col("drop_count").cast("decimal(12,0)")
+    held = F.abs(current).try_cast("decimal(20,9)") * F.col("drop_count").cast("decimal(12,0)")
     exact = F.signum(current) * whole_quotient(held * times(200) + total, total * times(2)) / 100
-    cover = F.when(total > 0, exact).otherwise(round_half_away(F.try_divide(current, m), 2))
+    cover = F.when((total > 0) & held.isNotNull(), exact).otherwise(round_half_away(F.try_divide(current, m), 2))
     return round_half_away(F.coalesce(m, F.lit(0.0)), 2), F.when(m.isNotNull(), cover)
 
 
@@ -41,10 +41,11 @@ def days_of_cover(stock: DataFrame) -> DataFrame:
     """Per series: ``current_stock``, rounded ``mean_consumption`` and ``cover_days``.
 
     Cover divides by the unrounded consumption; negative stock gives negative
-    cover, and no drop or a NULL current stock gives NULL cover.
+    cover, and no drop or a NULL current stock gives NULL cover. A series with a
+    NULL sku or site has no consumption.
     """
     s = series_summary(stock)
-    mean, cover = _cover(F.col("current_stock"), F.col("mean_consumption"))
+    mean, cover = _cover(F.col("current_stock"), keyed_consumption())
     return s.select(*SERIES_KEY, "current_stock", mean.alias("mean_consumption"), cover.alias("cover_days"))
 
 
@@ -68,7 +69,8 @@ def reorder_point(stock: DataFrame, segments: DataFrame, policy: ReorderPolicy =
     z = lookup(F.col("segment"), {k: float(v) for k, v in policy.service_z.items()}, float(policy.default_z))
     safety = z * F.col("drop_stddev") * F.lit(lead ** 0.5)
     # Mean drop times the lead time, as total x lead / count from the exact total.
-    lead_use = F.col("drop_total").cast("double") * F.lit(lead) / F.col("drop_count").cast("double")
+    lead_use = F.coalesce(F.try_divide(F.col("drop_total").cast("double") * F.lit(lead), F.col("drop_count").cast("double")),
+                          F.col("mean_consumption") * lead)
     rop = round_half_away(lead_use + safety, 2)
     return s.select(
         *SERIES_KEY, "segment", "current_stock",
@@ -140,10 +142,13 @@ def _plan_base(stock: DataFrame, segments: DataFrame) -> DataFrame:
     return _plan_base_of(segmented_series(stock, segments))
 
 
+def keyed_consumption() -> Column:
+    """A series' mean consumption; NULL where its sku or site is, as it then belongs to no one series."""
+    return F.when(F.col("sku").isNotNull() & F.col("site").isNotNull(), F.col("mean_consumption"))
+
+
 def _plan_base_of(s: DataFrame) -> DataFrame:
-    keyed = F.col("sku").isNotNull() & F.col("site").isNotNull()
-    m = F.when(keyed, F.col("mean_consumption"))
-    mean, cover = _cover(F.col("current_stock"), m)
+    mean, cover = _cover(F.col("current_stock"), keyed_consumption())
     return s.select(*SERIES_KEY, "segment", "current_stock", mean.alias("mean_consumption"), cover.alias("cover_days"))
 
 
@@ -238,7 +243,7 @@ def inventory_kpis(plan: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     out = plan.groupBy("site").agg(
         F.count("*").alias("series_count"),
         F.sum("current_stock").alias("total_stock"),
-        round_half_away(exact_mean(F.col("cover_days")), 2).alias("mean_cover_days"),
+        rounded_mean(F.col("cover_days")).alias("mean_cover_days"),
         F.count_if(empty & (F.col("segment") == F.lit(policy.critical_segment))).alias("critical_stockouts"),
         F.count_if(empty).alias("_empty"),
     )

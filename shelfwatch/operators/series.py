@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, share
+from shelfwatch.functions.columns import EXACT_LIMIT, SERIES_KEY, exact_mean, is_zero, share
 from shelfwatch.operators.segments import attach_segment
 
 # Copies of one row that a task generates at a time.
@@ -141,7 +141,8 @@ def series_summary(stock: DataFrame) -> DataFrame:
 
     ``row_count, stockout_days, first_stockout, last_stockout, episode_count,
     drop_count, mean_consumption`` (unrounded, NULL without drops),
-    ``drop_total`` (the exact decimal sum of the drops, for exact ratios),
+    ``drop_total`` (the exact decimal sum of the drops, for exact ratios; NULL when
+    a drop exceeds ``EXACT_LIMIT``),
     ``drop_stddev`` (sample deviation of the drop sizes, NULL below two drops),
     ``current_stock`` and ``last_date``. Grouping reuses the window's
     partitioning, so the table is shuffled once after the map-side combine.
@@ -149,12 +150,14 @@ def series_summary(stock: DataFrame) -> DataFrame:
     g = balance_groups(stock)
     zero = is_zero("on_hand")
     change = F.col("on_hand") - F.col("prev_on_hand")
-    drop = F.when(change < 0, -change).cast("decimal(38,9)")
+    size = F.when(change < 0, -change)
+    drop = F.when(size <= EXACT_LIMIT, size).cast("decimal(38,9)")
+    exact = F.max(size) <= EXACT_LIMIT
     n = F.col("drop_count")
     # Sample variance from exact decimal moments: the result does not depend on
     # the order rows reach each task, so reruns round the same way.
     spread = (n * F.col("_drop_squares") - F.col("drop_total") * F.col("drop_total")).cast("double")
-    stddev = F.when(n >= 2, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1)).cast("double")))
+    stddev = F.when(n >= 2, F.coalesce(F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1)).cast("double")), F.col("_rough_stddev")))
     return g.groupBy(*SERIES_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.when(zero, F.col("copies")).otherwise(0)).alias("stockout_days"),
@@ -162,9 +165,10 @@ def series_summary(stock: DataFrame) -> DataFrame:
         F.max(F.when(zero, F.col("stock_date"))).alias("last_stockout"),
         F.count_if(zero & ~is_zero("prev_on_hand")).alias("episode_count"),
         F.count_if(change < 0).alias("drop_count"),
-        exact_mean(F.when(change < 0, -change)).alias("mean_consumption"),
-        F.sum(drop).alias("drop_total"),
-        F.sum(drop * drop).alias("_drop_squares"),
+        exact_mean(size).alias("mean_consumption"),
+        F.when(exact, F.sum(drop)).alias("drop_total"),
+        F.when(exact, F.sum(drop * drop)).alias("_drop_squares"),
+        F.when(~exact, F.stddev_samp(size)).alias("_rough_stddev"),
         _last_value().alias("_last"),
     ).select(
         *SERIES_KEY, "row_count", "stockout_days", "first_stockout", "last_stockout", "episode_count",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, exact_mean, is_zero, lookup, pct, round_half_away, share
+from shelfwatch.functions.columns import SERIES_KEY, is_zero, lookup, pct, rounded_mean, share
 from shelfwatch.functions.policy import DEFAULT_STOCKOUT_WEIGHT, STOCKOUT_WEIGHTS, Labels
 from shelfwatch.operators.ranking import global_rank
 from shelfwatch.operators.segments import attach_segment, latest_segment
@@ -217,10 +217,10 @@ def stockout_recovery_time(stock: DataFrame, segments: DataFrame) -> DataFrame:
     closed = ~F.col("ongoing")
     return ep.groupBy("site", "segment").agg(
         F.count_if(closed).alias("closed_episodes"),
-        round_half_away(exact_mean(F.when(closed, days)), 2).alias("mean_days_to_recover"),
+        rounded_mean(F.when(closed, days)).alias("mean_days_to_recover"),
         F.max(F.when(closed, days)).alias("max_days_to_recover"),
         F.count_if(F.col("ongoing")).alias("open_episodes"),
-        round_half_away(exact_mean(F.when(F.col("ongoing"), days)), 2).alias("mean_open_days"),
+        rounded_mean(F.when(F.col("ongoing"), days)).alias("mean_open_days"),
     )
 
 

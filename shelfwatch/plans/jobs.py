@@ -2,8 +2,8 @@
 one report as a lazy DataFrame.
 
 The folder holds one Parquet table per input, named ``stock_snapshots``,
-``segment_history``, ``stock_landing`` and ``stock_movements``. Every job reads the whole tables;
-nothing is sampled or capped.
+``segment_history``, ``stock_landing``, ``stock_movements``, ``purchase_orders`` and
+``freight_rates``. Every job reads the whole tables; nothing is sampled or capped.
 
 Jobs that write take an ``output`` folder. Each run writes a new version below it, and
 :func:`shelfwatch.plans.reports.latest_version` finds the newest complete one.
@@ -15,16 +15,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import (deliveries, demand, key_repair, quality, reconciliation, replenishment, segments, series, stockouts,
-                                  suggestions, transfers)
+from shelfwatch.operators import (deliveries, demand, freight, key_repair, orders, outliers, quality, reconciliation, replay, replenishment,
+                                  segments, series, shortages, stockouts, suggestions, transfers)
 from shelfwatch.plans import reports
-from shelfwatch.session import fresh_path
+from shelfwatch.session import checkpoint_dir, fresh_path
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
 
 STOCK_TABLE = "stock_snapshots"
 SEGMENT_TABLE = "segment_history"
 LANDING_TABLE = "stock_landing"
 MOVEMENT_TABLE = "stock_movements"
+ORDER_TABLE = "purchase_orders"
+RATE_TABLE = "freight_rates"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -176,6 +178,14 @@ def stockout_recovery_time(spark, data_dir):
     return stockouts.stockout_recovery_time(*_both(spark, data_dir))
 
 
+def stockout_duration_curve(spark, data_dir):
+    return shortages.stockout_duration_curve(*_both(spark, data_dir))
+
+
+def network_stockouts(spark, data_dir):
+    return shortages.network_stockouts(stock(spark, data_dir, clean=False))
+
+
 def longest_stockout_episodes(spark, data_dir, k: int = 10):
     return stockouts.longest_stockout_episodes(*_both(spark, data_dir), k=k)
 
@@ -285,7 +295,30 @@ def transfer_candidates(spark, data_dir):
 
 
 def transfer_allocation(spark, data_dir):
-    return transfers.transfer_allocation(replenishment.plan_rows(*_both(spark, data_dir)))
+    return transfers.transfer_allocation(series.segmented_series(*_both(spark, data_dir)))
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """A table of one row per series that several results are made from, worked out once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def supply_plan(spark, data_dir, output: str | None = None):
+    """Write the transfer orders and the purchase list; return the plan of both per item."""
+    out = _out(spark, "supply_plan", output, last="purchases")
+    sites = _kept(series.segmented_series(*_both(spark, data_dir)))
+    reports.write_table(transfers.transfer_allocation(sites), os.path.join(out, "transfers"))
+    plan = transfers.supply_plan(sites)
+    reports.write_table(plan.where("purchase_quantity > 0").select("sku", "purchase_quantity"), os.path.join(out, "purchases"))
+    return plan
+
+
+def cheapest_transfers(spark, data_dir, output: str | None = None):
+    """Write the transfers that cost the least freight; return what they move and cost per item."""
+    sites = _kept(series.series_summary(stock(spark, data_dir)))
+    found = freight.cheapest_transfers(sites, spark.read.parquet(table_path(data_dir, RATE_TABLE)))
+    return freight.transfer_costs(reports.write_table(found, _out(spark, "cheapest_transfers", output)), sites)
 
 
 def segment_suggestion(spark, data_dir):
@@ -314,6 +347,29 @@ def demand_fill_rate(spark, data_dir):
     return demand.demand_fill_rate(movements(spark, data_dir), segment_table(spark, data_dir))
 
 
+def demand_forecast(spark, data_dir, horizon: int = 28):
+    return demand.demand_forecast(movements(spark, data_dir), horizon)
+
+
+def replenishment_replay(spark, data_dir):
+    return replay.replenishment_replay(stock(spark, data_dir, clean=False), movements(spark, data_dir))
+
+
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, ORDER_TABLE))
+
+
+def order_fulfilment(spark, data_dir, output: str | None = None):
+    """Write what arrived without an order; return what each order received."""
+    both = purchase_orders(spark, data_dir), movements(spark, data_dir)
+    reports.write_table(orders.unordered_receipts(*both), _out(spark, "unordered_receipts", output))
+    return orders.order_fulfilment(*both)
+
+
+def order_arrival_forecast(spark, data_dir):
+    return orders.order_arrival_forecast(purchase_orders(spark, data_dir), movements(spark, data_dir))
+
+
 def stock_reconciliation(spark, data_dir):
     return reconciliation.stock_reconciliation(stock(spark, data_dir, clean=False), movements(spark, data_dir))
 
@@ -321,7 +377,16 @@ def stock_reconciliation(spark, data_dir):
 # Data quality.
 
 def input_quality(spark, data_dir):
-    return quality.input_quality(*_both(spark, data_dir))
+    return quality.input_quality(stock(spark, data_dir, clean=False), segment_table(spark, data_dir))
+
+
+def implausible_balances(spark, data_dir, output: str | None = None):
+    """Write the stock table without balances that cannot be true; return those held back."""
+    out = _out(spark, "plausible_stock", output, last=STOCK_TABLE)
+    judged = outliers.judged_balances(stock(spark, data_dir, clean=False))
+    held = reports.write_table(judged.where("implausible").drop("implausible"), os.path.join(out, "held_back"))
+    reports.write_table(judged.where("not implausible").drop("implausible", "usual_level", "level_of"), os.path.join(out, STOCK_TABLE))
+    return held
 
 
 def duplicate_snapshot_keys(spark, data_dir):

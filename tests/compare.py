@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("stock_snapshots", "segment_history", "stock_landing", "stock_movements")
+TABLES = ("stock_snapshots", "segment_history", "stock_landing", "stock_movements", "purchase_orders", "freight_rates")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

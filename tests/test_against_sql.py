@@ -61,6 +61,9 @@ CASES = [
     ("transfer_candidates", jobs.transfer_candidates, R.TRANSFER_CANDIDATES),
     ("inventory_kpis", jobs.inventory_kpis, R.INVENTORY_KPIS),
     ("replenishment_summary", jobs.replenishment_summary, R.REPLENISHMENT_SUMMARY),
+    ("supply_plan", jobs.supply_plan, R.SUPPLY_PLAN),
+    ("network_stockouts", jobs.network_stockouts, R.NETWORK_STOCKOUTS),
+    ("stockout_duration_curve", jobs.stockout_duration_curve, R.STOCKOUT_DURATION_CURVE),
     ("input_quality", jobs.input_quality, R.INPUT_QUALITY),
     ("duplicate_snapshot_keys", jobs.duplicate_snapshot_keys, R.DUPLICATE_SNAPSHOT_KEYS),
     ("dedupe_stock_snapshots", jobs.dedupe_stock_snapshots, R.DEDUPE_STOCK_SNAPSHOTS),

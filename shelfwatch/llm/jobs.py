@@ -1,7 +1,7 @@
 """Runnable jobs over web text: each reads whole tables from a data folder.
 
 The folder holds one Parquet table per input: ``documents``, ``labels``,
-``benchmark`` and ``pages``.
+``benchmark``, ``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.llm import (decontamination, host_rules, lm_score, mixing, quality, secret_scan, simhash, substring_dedup,
-                            suffix_dedup, url_filter)
+from shelfwatch.llm import (decontamination, hard_negatives, host_rules, lm_score, mixing, quality, ranked_search, secret_scan, simhash,
+                            substring_dedup, suffix_dedup, url_filter, warc)
+from shelfwatch.session import fresh_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,22 @@ def text_likelihoods(spark: SparkSession, data_dir: str, vocabulary: str | None
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), words=4, distance=4)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. A seventh of the labels is shifted by one first, as noise to mine through."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = hard_negatives.integer_rows(table(spark, data_dir, "embeddings").withColumn("label", label))
+    return hard_negatives.mine(rows, rows.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC files to a new folder and return what the files hold."""
+    path = output or fresh_path(spark, "warc")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -216,7 +216,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
     return found.groupBy("doc_id", "item_id").agg(F.first("n_words").alias("n_words"), F.min("n_edits").alias("n_edits"))
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.98) -> DataFrame:
-    """The documents that hold no benchmark item. Rows without an id or a text stay."""
-    leaky = find_leaks(docs, items, similarity, recall).select("doc_id").distinct()
+def remove_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.98, evidence: int = 5) -> DataFrame:
+    """The documents that hold no benchmark item. Rows without an id or a text stay.
+
+    An item must agree with a document in ``evidence`` words to remove it: an item such as "Yes" is in many
+    documents that never saw the benchmark.
+    """
+    found = find_leaks(docs, items, similarity, recall)
+    leaky = found.where(F.col("n_words") - F.col("n_edits") >= evidence).select("doc_id").distinct()
     return docs.join(leaky, "doc_id", "left_anti").select(docs.columns)

@@ -20,7 +20,7 @@ def repeated_words(text: Column) -> Column:
     """How many words lie in a window of five words that occurs twice or more in the text."""
     words = F.filter(F.split(text, f"{SPACE}+"), lambda w: w != "")
     # Expressions are bound once by passing them on as one-element arrays.
-    bind = lambda value, then: F.element_at(F.transform(F.array(value), then), 1)
+    bind = lambda value, then: F.element_at(F.transform(F.array(value), then), 1)
 
     def of_words(w: Column) -> Column:
         hashes = F.transform(F.sequence(F.lit(0), F.size(w) - WINDOW), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW))))
@@ -31,7 +31,7 @@ def repeated_words(text: Column) -> Column:
             bind(F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))), of_sorted))
 
     def of_sorted(s: Column) -> Column:
-        same = lambda k, x: F.coalesce(F.get(s, k)["h"] == x["h"], F.lit(False))
+        same = lambda k, x: F.coalesce(F.get(s, k)["h"] == x["h"], F.lit(False))
         twice = F.filter(s, lambda x, k: same(k - 1, x) | same(k + 1, x))
         return bind(F.array_sort(F.transform(twice, lambda x: x["i"])), of_starts)
 

@@ -15,6 +15,8 @@ are at most ``FREQUENT`` of them), so only rarer words are joined to the texts.
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -34,6 +36,8 @@ ROWS = 100_000  # that a task passes on at once
 ROUNDS = 3
 CELL_BITS = 18
 WORDS = 200_000  # whose lattices a task walks at once
+LONG = 64  # bytes of a word from which on it is walked on its own
+STEP = 1 << 18  # bytes of a long word whose arcs are found at once
 LEAST = -1e6  # log10 probability of an end if no text was there to learn from
 START = b" "  # stands before each word, as in the vocabulary's pieces
 END = b""  # the token that ends a text
@@ -98,9 +102,9 @@ class Pieces:
 
 
 def batches_of_words(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of words of one length, and their bytes as a matrix with the start in front."""
+    """Places of words of one length, and their bytes as a matrix with the start in front; words from ``LONG`` bytes on are left out."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    for n in np.unique(lengths):
+    for n in np.unique(lengths[lengths < LONG]):
         where = np.flatnonzero(lengths == n)
         for part in np.array_split(where, 1 + len(where) * int(n) // 500_000):
             yield part, np.frombuffer(b"".join(START + words[i] for i in part), np.uint8).reshape(len(part), n + 1)
@@ -139,11 +143,53 @@ def lattice(data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, list[tuple[in
     return ways, arcs
 
 
+def arcs_of(word: bytes, low: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(from, to, pieces)`` of the arcs of one word's lattice that lead to the ``STEP`` places after ``low``, by ``to``."""
+    first = max(0, low - pieces.longest + 1)
+    codes = BYTE_CODES[np.frombuffer(START + word, np.uint8)[first:low + STEP]]
+    sums, found = np.zeros(len(codes) + 1, U), []
+    for length in range(1, min(pieces.longest, len(codes)) + 1):
+        sums = sums[:-1] * U(BASE) + codes[length - 1:]  # of every string of this length
+        hit, piece = pieces.find(mix(sums))
+        found.append((hit + first, hit + first + length, piece))
+    begin, end, piece = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((begin, end))
+    order = order[end[order] > low]
+    return begin[order], end[order], piece[order]
+
+
+def add_ways(ways: array, begins: np.ndarray, ends: np.ndarray, logs: np.ndarray) -> None:
+    """Follow arcs one after another, each from a place whose own arcs are done."""
+    for begin, end, log in zip(begins.tolist(), ends.tolist(), logs.tolist(), strict=True):
+        new, old = ways[begin] + log, ways[end]
+        ways[end] = max(new, old) + math.log1p(math.exp(-abs(new - old)))
+
+
+def long_word(word: bytes, pieces: Pieces, counts: np.ndarray | None = None) -> float:
+    """The log probability of one long word; adds its expected pieces to ``counts``. The work grows with its length."""
+    steps = range(0, len(word) + 1, STEP)
+    ways = array("d", [0.0]) + array("d", [-math.inf]) * (len(word) + 1)
+    for low in steps:
+        begin, end, piece = arcs_of(word, low, pieces)
+        add_ways(ways, begin, end, pieces.logs[piece])
+    if counts is not None:
+        rest = array("d", [-math.inf]) * (len(word) + 1) + array("d", [0.0])
+        for low in reversed(steps):
+            begin, end, piece = (x[::-1] for x in arcs_of(word, low, pieces))
+            add_ways(rest, end, begin, pieces.logs[piece])
+            share = np.array(ways)[begin] + pieces.logs[piece] + np.array(rest)[end] - ways[-1]
+            counts += np.bincount(piece, np.exp(share), len(counts))
+    return ways[-1]
+
+
 def log_probabilities(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """The natural log of each word's probability, over all its segmentations."""
     out = np.zeros(len(words))
     for where, data in batches_of_words(words):
         out[where] = lattice(data, pieces)[0][-1]
+    for i, word in enumerate(words):
+        if len(word) >= LONG:
+            out[i] = long_word(word, pieces)
     return out
 
 
@@ -158,6 +204,9 @@ def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
             own = pieces.logs[piece] + rest[end, hit]
             rest[begin, hit] = np.logaddexp(rest[begin, hit], own)
             out += np.bincount(piece, np.exp(ways[begin, hit] + own - ways[-1, hit]), len(out))
+    for word in words:
+        if len(word) >= LONG:
+            long_word(word, pieces, out)
     return out
 
 
@@ -279,7 +328,7 @@ def score(docs: DataFrame, vocabulary: str, folds: int = 7, fold: int = 2) -> Da
         look_up, "row long, key binary, k long, doc_id long, held_out boolean, k_known long, k_base double, k_score double")
     rest = counted.where(~often).select("word", "n").mapInArrow(rate, rated)
     joined = looked_up.join(rest, F.col("key") == F.col("word"), "left")
-    of_word = lambda value: F.sum(F.coalesce(F.col("k") * F.col(value), F.col(f"k_{value}")))
+    of_word = lambda value: F.sum(F.coalesce(F.col("k") * F.col(value), F.col(f"k_{value}")))
     return joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("k").alias("n_tokens"),
         F.sum(F.when(F.col("known"), F.col("k")).otherwise(F.col("k_known"))).alias("n_known"),

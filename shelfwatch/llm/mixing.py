@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.text import whole, word_count
+from shelfwatch.session import checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
 EPOCHS = 3
@@ -80,7 +81,9 @@ def repetitions(docs: DataFrame, payload: Column, weights: Sequence[float] = WEI
                         word_count(whole()).alias("size"), key.alias("key"))
     sized = sized.withColumns({"class": F.floor(F.log2(F.col("size") + 1.0) * CLASSES).cast("int"),
                                "stratum": F.pmod("key", F.lit(STRATA)).cast("int")})
-    strata = sized.groupBy("source", "class", "stratum").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    checkpoint_dir(docs.sparkSession)
+    # Kept, so that what follows from the strata does not measure every text again.
+    strata = sized.groupBy("source", "class", "stratum").agg(F.count("*").alias("n"), F.sum("size").alias("words")).checkpoint()
     classes = strata.groupBy("source", "class").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
     goal = targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, epochs)
     whole_class = Window.partitionBy("source", "class")

@@ -22,6 +22,7 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")  # in the order in which spans of one start are listed
 
 WINDOW = 20
+PART = 256  # places of a long candidate, or matches in a text, that are handled together
 KEY = "A-Za-z0-9+/_=-"
 BOTH = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"  # a letter and a digit
 # A candidate has a letter and a digit. It is tried only where a string of key characters begins.
@@ -31,14 +32,21 @@ LIMITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^([^a-z]+|[^A-Z]+)$", 3.5), (r"", 3.7))
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",)
 
 
+def bind(x: Column, then) -> Column:
+    """``then(x)``, with ``x`` worked out once."""
+    return F.element_at(F.transform(F.array(x), then), 1)
+
+
 def located(text: Column, pattern: str) -> Column:
     """``start, end, value`` of every match, in code points.
 
     The pieces between matches and the matches take turns, so their lengths add up
-    to the places.
+    to the places. Spans are gathered by ``PART`` before they are joined, so that a text with very
+    many of them is not copied for each.
     """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)").alias("out"))
+    empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
+    many = F.expr("cast(array() as array<array<struct<start:int,end:int,value:string>>>)")
 
     def step(s: Column, x: Column) -> Column:
         begin = s["at"] + F.char_length(x["gap"])
@@ -46,8 +54,15 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(s["out"], F.array(span)).alias("out"))
 
-    spans = F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()), start, step, lambda s: s["out"])
-    return F.when(text.rlike(pattern), spans).otherwise(start["out"])
+    def part(s: Column, matches: Column, k: Column) -> Column:
+        some = F.aggregate(F.slice(matches, k, PART), F.struct(s["at"].alias("at"), empty.alias("out")), step)
+        return bind(some, lambda x: F.struct(x["at"].alias("at"), F.concat(s["out"], F.array(x["out"])).alias("out")))
+
+    def spans(matches: Column) -> Column:
+        parts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(PART))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), many.alias("out")), lambda s, k: part(s, matches, k), lambda s: F.flatten(s["out"]))
+
+    return F.when(text.rlike(pattern), bind(F.filter(found, lambda x: x["value"].isNotNull()), spans)).otherwise(empty)
 
 
 def limit_of(value: Column) -> Column:
@@ -63,45 +78,53 @@ def random_part(value: Column) -> Column:
 
     Counts follow the window: one character enters and one leaves at each step, and
     the sum of ``count * log2(count)`` changes by their terms alone. A window with a letter
-    and a digit has the limit of its own class, any other that of the whole candidate.
+    and a digit has the limit of its own class, any other that of the whole candidate. A long
+    candidate is read in parts that overlap by a window, so the work grows with its length alone.
     """
-    code = lambda i: F.ascii(F.substring(value, i + 1, F.lit(1)))
-    term = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("n"), F.lit(0.0).alias("sum"),
-                     F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-
-    def move(s: Column, at: Column, by: int) -> Column:
-        n = F.get(s["n"], at)
-        counts = F.transform(s["n"], lambda x, i: F.when(i == at, x + by).otherwise(x))
-        return F.struct(counts.alias("n"), (s["sum"] + term(n + by) - term(n)).alias("sum"), s["first"], s["last"])
-
-    def step(s: Column, i: Column) -> Column:
-        bind = lambda x, then: F.element_at(F.transform(F.array(x), then), 1)
-        left = F.when(i >= WINDOW, move(s, code(i - WINDOW), -1)).otherwise(s)
-        return bind(left, lambda a: bind(move(a, code(i), 1), lambda b: mark(b, i)))
-
-    def mark(s: Column, i: Column) -> Column:
-        entropy = F.log2(F.lit(float(WINDOW))) - s["sum"] / WINDOW
-        window = F.substring(value, i - (WINDOW - 2), F.lit(WINDOW))
-        own = (entropy >= min(bits for _, bits in LIMITS)) & window.rlike(BOTH) & (entropy >= limit_of(window))
-        high = (i >= WINDOW - 1) & (own | (entropy >= limit_of(value)))
-        here = F.when(high, i - (WINDOW - 1))
-        return F.struct(s["n"].alias("n"), s["sum"].alias("sum"), F.coalesce(s["first"], here).alias("first"),
-                        F.coalesce(here, s["last"]).alias("last"))
-
-    places = F.sequence(F.lit(0), F.char_length(value) - 1)
-    return F.aggregate(places, start, step, lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
+    term = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+
+    def in_part(part: Column, limit: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            before = F.substring(part, F.greatest(i - (WINDOW - 1), F.lit(1)), F.least(i, F.lit(WINDOW)))  # the window that ends before i
+            return bind(before, lambda w: bind(F.when(i >= WINDOW, left(s["sum"], w)).otherwise(s["sum"]),
+                                               lambda total: bind(entered(total, w, i), lambda total: mark(s, total, i))))
+
+        def times(w: Column, c: Column) -> Column:
+            return F.char_length(w) - F.char_length(F.replace(w, c, F.lit("")))
+
+        def left(total: Column, w: Column) -> Column:
+            return bind(times(w, F.left(w, F.lit(1))), lambda n: total + term(n - 1) - term(n))
+
+        def entered(total: Column, w: Column, i: Column) -> Column:
+            rest = F.when(i >= WINDOW, F.substring(w, 2, WINDOW)).otherwise(w)
+            return bind(times(rest, F.substring(part, i + 1, F.lit(1))), lambda n: total + term(n + 1) - term(n))
+
+        def mark(s: Column, total: Column, i: Column) -> Column:
+            entropy = F.log2(F.lit(float(WINDOW))) - total / WINDOW
+            window = F.substring(part, i - (WINDOW - 2), F.lit(WINDOW))
+            own = (entropy >= min(bits for _, bits in LIMITS)) & window.rlike(BOTH) & (entropy >= limit_of(window))
+            here = F.when((i >= WINDOW - 1) & (own | (entropy >= limit)), i - (WINDOW - 1))
+            return F.struct(total.alias("sum"), F.coalesce(s["first"], here).alias("first"), F.coalesce(here, s["last"]).alias("last"))
+
+        return F.aggregate(F.sequence(F.lit(0), F.char_length(part) - 1), start, step)
+
+    parts = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{PART + WINDOW - 1}}})).{{1,{PART}}}"), F.lit(1))
+    found = bind(limit_of(value), lambda limit: F.transform(parts, lambda part, k: bind(in_part(part, limit), lambda s: F.struct(
+        (s["first"] + k * PART).alias("first"), (s["last"] + k * PART).alias("last")))))
+    return bind(F.filter(found, lambda s: s["first"].isNotNull()), lambda hits: F.when(
+        F.size(hits) > 0, F.struct(hits[0]["first"].alias("first"), F.element_at(hits, -1)["last"].alias("last"))))
 
 
 def before_allowed(value: Column, allowed: Sequence[str]) -> Column:
     """A candidate without an allowed string that ends it behind a name or a path."""
-    last = F.regexp_extract(value, "[^=/]*$", 0)
+    last = F.element_at(F.split(value, "[=/]"), -1)
     return F.when(last.rlike("|".join(allowed)), F.substring(value, F.lit(1), F.char_length(value) - F.char_length(last))).otherwise(value)
 
 
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     """All spans of a text: ``start, end`` in code points, end exclusive, and ``kind``'s place in ``KINDS``."""
-    of_kind = lambda spans, kind: F.transform(spans, lambda x: F.struct(
+    of_kind = lambda spans, kind: F.transform(spans, lambda x: F.struct(
         x["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end")))
     assigned = F.filter(located(text, ASSIGN), lambda x: F.char_length(F.regexp_extract(x["value"], ASSIGN, 2)) >= 6)
     candidates = located(text, CANDIDATE)
@@ -128,7 +151,7 @@ def scan(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
 
 def report(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """Counts of each known form, a digest of these spans, and all spans, per document."""
-    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == KINDS.index(kind))).cast("long")
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == KINDS.index(kind))).cast("long")
     known = F.filter("found", lambda x: x["kind"] < KINDS.index("entropy"))
     return scan(docs, allowed).select(
         "doc_id", *(count(k).alias(f"n_{k}") for k in KINDS), F.sha2(listed(known), 256).alias("base_sha256"),
@@ -142,17 +165,30 @@ def mask(docs: DataFrame, allowed: Sequence[str] = ALLOWED, instead: str = "[sec
     follows the text where it is given.
     """
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(s: Column, x: Column) -> Column:
-        more = F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(instead))
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(x["start"] >= s["at"], more).otherwise(s["out"]).alias("out"))
+    def part(s: Column, few: Column) -> Column:
+        """Masks some spans in the stretch of text that they cover, so that each cut is near its beginning."""
+        upto = F.greatest(F.array_max(F.transform(few, lambda x: x["end"])), s["at"])
+
+        def masked_stretch(stretch: Column) -> Column:
+            def step(own: Column, x: Column) -> Column:
+                begin = x["start"] - s["at"]
+                more = F.concat(own["out"], F.substring(stretch, own["at"] + 1, begin - own["at"]), F.lit(instead))
+                return F.struct(F.greatest(own["at"], x["end"] - s["at"]).alias("at"),
+                                F.when(begin >= own["at"], more).otherwise(own["out"]).alias("out"))
+
+            return F.aggregate(few, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda own: own["out"])
+
+        new = bind(F.substring(text, s["at"] + 1, upto - s["at"]), masked_stretch)
+        return F.struct(upto.alias("at"), F.concat(s["out"], F.array(new)).alias("out"))
 
     def masked(spans: Column) -> Column:
-        return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
+        rest = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.char_length(text)))
+        return F.aggregate(F.sequence(F.lit(1), F.size(spans), F.lit(PART)), start,
+                           lambda s, k: bind(F.slice(spans, k, PART), lambda few: part(s, few)), rest)
 
-    new = F.element_at(F.transform(F.array(secret_spans(whole(), allowed)),
-                                   lambda spans: F.when(F.size(spans) > 0, masked(spans)).otherwise(text)), 1)
+    new = bind(secret_spans(whole(), allowed), lambda spans: F.when(F.size(spans) > 0, masked(spans)).otherwise(text))
     out = docs.withColumn("text", new)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast(docs.schema["n_chars"].dataType))

@@ -7,13 +7,19 @@ fingerprint lives at its nearest anchor and visits all anchors within the
 covering radius plus the one bit that may differ. Any two linked fingerprints so
 meet at an anchor, where their full distance is checked.
 
+Anchors of a large corpus have many fingerprints each. There, fingerprints that meet must also agree in some
+slices of their bits: as many slices as agree at least, however the differing bits fall, are tried in every choice. This costs
+copies of each fingerprint and saves comparisons, so the number of slices follows from the
+number of fingerprints. Every linked pair meets at any number.
+
 Equal fingerprints are one class from the start, so copies are never paired.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -23,9 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import components
+from shelfwatch.llm.repeats import U, mix
 from shelfwatch.session import checkpoint_dir
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # A-Z only
+SPREAD = 2000  # fingerprints that a task copies to their anchors at once
+ANCHOR_BITS = 17  # of a part of a fingerprint tell its anchor, for the usual distance of 4
+OWN_BITS = 2 / 3  # the share of a slice's bits that the anchor does not tell already
+MOST_SLICES = 3
+COMPARED = 20  # comparisons take as long as one copy; measured
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
@@ -87,7 +99,7 @@ def meeting_points(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.nd
         part = (prints >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
         rest = part >> coded
         home, near = (table[part & (1 << coded) - 1] for table in anchors_near(coded))
-        name = lambda code, rest: ((rest << coded | code) * parts + k)  # noqa: B023
+        name = lambda code, rest: ((rest << coded | code) * parts + k)
         out.append((rows, name(home, rest), np.ones(len(rows), bool)))
         row, column = np.nonzero(near >= 0)
         out.append((row, name(near[row, column], rest[row]), np.zeros(len(row), bool)))
@@ -97,16 +109,47 @@ def meeting_points(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.nd
     return row, anchor, lives
 
 
-def links(classes: DataFrame, distance: int) -> DataFrame:
+def slices_for(count: int, distance: int) -> int:
+    """In how many slices fingerprints must agree to be compared, so that copies and comparisons together take least."""
+    visits = len(meeting_points(np.zeros(1, U), distance)[0])
+
+    def work(equal: int) -> float:
+        choices, bits = comb(distance + equal, equal), 64 * equal / (distance + equal)
+        return visits * choices * (1 + count / 2**ANCHOR_BITS / 2**(bits * OWN_BITS) / COMPARED)
+
+    return min(range(MOST_SLICES + 1), key=work)
+
+
+def agreeing(prints: np.ndarray, distance: int, equal: int) -> np.ndarray:
+    """A code for each choice of ``equal`` slices of a fingerprint's bits, out of ``distance`` more than that."""
+    n = distance + equal
+    edges = [64 * i // n for i in range(n + 1)]
+    cut = [prints >> U(low) & U((1 << high - low) - 1) for low, high in zip(edges, edges[1:], strict=False)]
+    codes = []
+    for number, chosen in enumerate(combinations(range(n), equal)):
+        code = np.full(len(prints), number, U)
+        for i in chosen:
+            code = mix(code + mix(cut[i] + U(i << 56)))
+        codes.append(code)
+    return np.stack(codes, 1)
+
+
+def links(classes: DataFrame, distance: int, equal: int | None = None) -> DataFrame:
     """Pairs ``a, b`` of class ids whose fingerprints differ in at most ``distance`` bits.
 
-    ``classes`` has a distinct ``fingerprint`` and an ``id`` in each row.
+    ``classes`` has a distinct ``fingerprint`` and an ``id`` in each row. ``equal`` is the number of slices
+    in which fingerprints must agree to be compared; it changes the work, not the result.
     """
+    equal = slices_for(classes.count(), distance) if equal is None else equal
 
     def spread(batches):
-        for batch in batches:
+        for batch in (b.slice(i, SPREAD) for b in batches for i in range(0, b.num_rows, SPREAD)):
             prints, ids = (batch.column(i).to_numpy() for i in (0, 1))
-            row, anchor, lives = meeting_points(prints.view(np.uint64), distance)
+            row, anchor, lives = meeting_points(prints.view(U), distance)
+            if equal:
+                codes = agreeing(prints.view(U), distance, equal)
+                anchor = (mix(anchor.astype(U))[:, None] + codes[row]).ravel().view(np.int64)
+                row, lives = np.repeat(row, codes.shape[1]), np.repeat(lives, codes.shape[1])
             yield pa.RecordBatch.from_arrays(list(map(pa.array, (anchor, lives, prints[row], ids[row]))),
                                              names=["anchor", "lives", "fingerprint", "id"])
 
@@ -114,7 +157,8 @@ def links(classes: DataFrame, distance: int) -> DataFrame:
     at_home = met.where("lives").select("anchor", F.col("fingerprint").alias("f"), F.col("id").alias("a"))
     visits = met.where("not lives").select("anchor", F.col("fingerprint").alias("g"), F.col("id").alias("b"))
     close = F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= distance
-    return at_home.join(visits, (at_home.anchor == visits.anchor) & (F.col("f") < F.col("g")) & close).select("a", "b")
+    # Spark knows the size of the fingerprints, not that of their copies, and might broadcast these.
+    return at_home.hint("merge").join(visits, (at_home.anchor == visits.anchor) & (F.col("f") < F.col("g")) & close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
@@ -162,7 +206,8 @@ def keep_one(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     single = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(docs.columns)
     others = docs.where("doc_id is null").union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns))
     rows = others.select(F.col("doc_id").cast("long"), fingerprints("text", words).alias("fingerprint"), F.struct(*docs.columns).alias("row"))
-    same = rows.doc_id.eqNullSafe(kept.doc_id) & (rows.fingerprint == kept.fingerprint)
+    # Null-safe: for a plain comparison, Spark would look for null fingerprints first, in all texts.
+    same = rows.doc_id.eqNullSafe(kept.doc_id) & rows.fingerprint.eqNullSafe(kept.fingerprint)
     # Not a semi join: Spark would move it, and the fingerprints with it, before the choice of rows.
     one = rows.join(kept, same).groupBy(rows.doc_id, rows.fingerprint).agg(
         F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))

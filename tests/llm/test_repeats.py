@@ -86,7 +86,7 @@ def test_labels_span_the_whole_length(length):
     import numpy as np
     codes = np.random.default_rng(0).integers(0, 1 << 63, length + 5, dtype=np.uint64)
     for place in (3, 4, 5):  # not sampled, and sampled
-        label = lambda x: suffix_dedup.suffix_labels(x, np.array([2]), np.array([place]), length)[0]  # noqa: B023, E731
+        label = lambda x: suffix_dedup.suffix_labels(x, np.array([2]), np.array([place]), length)[0]
         for i in range(length + 5):
             other = codes.copy()
             other[i] ^= np.uint64(1)

@@ -95,3 +95,17 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, fingerprint int, id int")
     assert simhash.near_duplicates(none).count() == 0
     assert simhash.keep_one(none).columns == none.columns
+
+
+def test_slices_change_the_work_alone(spark):
+    rng = np.random.default_rng(8)
+    prints = rng.integers(-(1 << 63), (1 << 63) - 1, 400)
+    bits = lambda n: np.bitwise_xor.reduce([1 << int(b) for b in rng.choice(63, n, replace=False)])
+    close = [int(p) ^ int(bits(n)) for p, n in zip(prints, rng.integers(1, 7, 400), strict=True)]
+    table = sorted({*map(int, prints), *close})
+    frame = spark.createDataFrame([(p, i) for i, p in enumerate(table)], "fingerprint long, id long")
+    want = {frozenset((i, j)) for i, p in enumerate(table) for j in range(i) if ((p ^ table[j]) & (1 << 64) - 1).bit_count() <= 4}
+    assert len(want) > 100
+    for equal in (0, 1, 2):
+        assert {frozenset(r) for r in simhash.links(frame, 4, equal).collect()} == want
+    assert simhash.slices_for(10**5, 4) == 0 < simhash.slices_for(10**9, 4)

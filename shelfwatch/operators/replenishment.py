@@ -29,7 +29,7 @@ def _cover(current: Column, m: Column) -> tuple[Column, Column]:
     stock over drops summing 3.2 in 11 steps is 1.375) rounds up, and 1.3749996
     rounds down. Stock or drops too large or too small for the decimals divide as doubles.
     """
-    times = lambda n: F.lit(n).cast("decimal(3,0)")
+    times = lambda n: F.lit(n).cast("decimal(3,0)")
     total = F.col("drop_total").cast("decimal(33,9)")
     held = F.abs(current).try_cast("decimal(20,9)") * F.col("drop_count").cast("decimal(12,0)")
     exact = F.signum(current) * whole_quotient(held * times(200) + total, total * times(2)) / 100

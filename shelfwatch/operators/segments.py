@@ -50,9 +50,13 @@ def attach_segment(series: DataFrame, segments: DataFrame) -> DataFrame:
     unclassified label. The planner broadcasts the segment side only when its
     measured size is under the broadcast threshold and otherwise sort-merges.
     """
-    latest = latest_segment(segments).withColumnRenamed("segment", "_segment")
+    return join_segment(series, latest_segment(segments))
+
+
+def join_segment(series: DataFrame, latest: DataFrame) -> DataFrame:
+    """:func:`attach_segment` from a table that :func:`latest_segment` made."""
     return (
-        series.join(latest, SERIES_KEY, "left")
+        series.join(latest.withColumnRenamed("segment", "_segment"), SERIES_KEY, "left")
         .withColumn("segment", F.coalesce(F.col("_segment"), F.lit(UNSEGMENTED)))
         .drop("_segment")
     )

@@ -23,7 +23,7 @@ from shelfwatch.session import checkpoint_dir
 
 FEATURES = [
     "stockout_rate", "episode_rate", "mean_run", "drop_rate", "log_consumption",
-    "log_stock", "log_rows", "cover_capped",
+    "log_stock", "log_rows", "log_cover", "has_cover",
 ]
 
 
@@ -32,7 +32,7 @@ def series_features(stock: DataFrame, segments: DataFrame) -> DataFrame:
     s = attach_segment(series_summary(stock), segments)
     m = F.coalesce(F.col("mean_consumption"), F.lit(0.0))
     cur = F.coalesce(F.col("current_stock"), F.lit(0.0))
-    cover = F.coalesce(F.try_divide(cur, F.col("mean_consumption")), F.lit(365.0))
+    cover = F.try_divide(cur, F.col("mean_consumption"))
     return s.select(
         *SERIES_KEY, "segment",
         ratio(F.col("stockout_days"), F.col("row_count")).alias("stockout_rate"),
@@ -42,7 +42,8 @@ def series_features(stock: DataFrame, segments: DataFrame) -> DataFrame:
         F.log1p(m).alias("log_consumption"),
         F.log1p(F.greatest(cur, F.lit(0.0))).alias("log_stock"),
         F.log1p(F.col("row_count").cast("double")).alias("log_rows"),
-        F.least(F.greatest(cover, F.lit(-365.0)), F.lit(365.0)).alias("cover_capped"),
+        F.coalesce(F.signum(cover) * F.log1p(F.abs(cover)), F.lit(0.0)).alias("log_cover"),
+        cover.isNotNull().cast("double").alias("has_cover"),
     )
 
 

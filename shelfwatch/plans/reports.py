@@ -63,8 +63,8 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
-def _version_path(root: str, number: int) -> str:
-    return os.path.join(root, f"{VERSION_PREFIX}{number:012d}-{uuid.uuid4().hex[:12]}")
+def _version_path(root: str, number: int, mark: str = "") -> str:
+    return os.path.join(root, f"{VERSION_PREFIX}{number:012d}-{mark}{uuid.uuid4().hex[:12]}")
 
 
 def next_version(spark: SparkSession, root: str, last: str = "") -> str:
@@ -91,26 +91,36 @@ class VersionedTable:
     def __init__(self, root: str, fmt: str = "parquet"):
         self.root = root
         self.fmt = fmt
-        self._written: list[str] = []
+        self.written: list[str] = []
 
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write ``df`` as the version of ``batch_id`` and return it read back.
-
-        Raises when the folder already holds a version of a later batch: the
-        output then belongs to another checkpoint, whose batch numbers would
-        shadow this one's.
-        """
-        if not self._written:
-            newest = latest_version(df.sparkSession, self.root)
+    def check(self, spark: SparkSession, batch_id: int) -> None:
+        """Raise when the folder already holds a version of a later batch: the output then belongs
+        to another checkpoint, whose batch numbers would shadow this one's."""
+        if not self.written:
+            newest = latest_version(spark, self.root)
             if newest is not None and _batch_of(newest) > batch_id:
                 raise ValueError(f"{self.root} holds results of a later batch; use one output folder per checkpoint")
-        path = _version_path(self.root, batch_id)
+
+    def add(self, df: DataFrame, batch_id: int, mark: str = "") -> DataFrame:
+        """Write ``df`` as a version of ``batch_id`` and return it read back. ``mark`` begins the version's token."""
+        path = _version_path(self.root, batch_id, mark)
         out = write_table(df, path, self.fmt)
-        self._written.append(path)
-        while len(self._written) > self.KEEP:
-            old = self._written.pop(0)
-            fs, p = _fs(df.sparkSession, old)
-            fs.delete(p, True)
+        self.written.append(path)
+        return out
+
+    def remove(self, spark: SparkSession, paths: list[str]) -> None:
+        """Delete versions that this object wrote."""
+        for path in paths:
+            if path in self.written:
+                fs, p = _fs(spark, path)
+                fs.delete(p, True)
+                self.written.remove(path)
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``df`` as the table's newest version, that of ``batch_id``, and return it read back."""
+        self.check(df.sparkSession, batch_id)
+        out = self.add(df, batch_id)
+        self.remove(df.sparkSession, self.written[:-self.KEEP])
         return out
 
 

@@ -5,9 +5,9 @@ written by Spark's file sink, whose commit log makes each line land exactly
 once. Valid lines feed a streaming aggregation that keeps, per (sku, site,
 stock_date), the line received last (ties: the larger line id); since that
 choice does not depend on arrival order, a line processed after a newer line
-of the same key never overwrites it. After each batch the merged snapshot
-table is written again from the base snapshots and the current winners, as a
-new version of that table; readers take the newest complete version.
+of the same key never overwrites it. After each batch the days that it
+delivered are merged again from the base snapshots and the winners; other days
+are not written, and readers take each day from the last batch that had it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.operators.deliveries import DAY_KEY, RAW_COLUMNS, merge_deliveries, parse_landing
-from shelfwatch.plans.reports import VersionedTable, read_latest
+from shelfwatch.streaming.keyed_table import KeyedTable, batch_of, complete_versions
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -40,19 +40,28 @@ def landing_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.load(source_dir)
 
 
+def _days_table(output_dir: str) -> KeyedTable:
+    return KeyedTable(os.path.join(output_dir, "stock_snapshots"), ["stock_date"], few_keys=True)
+
+
 class SnapshotMergeSink:
-    """``foreachBatch`` sink: saves the winners and writes the merged table,
-    each as a new version."""
+    """``foreachBatch`` sink: saves the winners that changed and writes the merged table's days that they belong to.
+
+    The first batch writes the whole table, later ones only the delivered days.
+    """
 
     def __init__(self, snapshots: DataFrame, output_dir: str):
         self.snapshots = snapshots
-        self.output_dir = output_dir
-        self.winners = VersionedTable(os.path.join(output_dir, "winners"))
-        self.merged = VersionedTable(os.path.join(output_dir, "stock_snapshots"))
+        self.winners = KeyedTable(os.path.join(output_dir, "winners"), DAY_KEY)
+        self.merged = _days_table(output_dir)
 
     def __call__(self, winners: DataFrame, batch_id: int) -> None:
-        saved = self.winners.write(winners, batch_id)
-        self.merged.write(merge_deliveries(self.snapshots, saved), batch_id)
+        spark = winners.sparkSession
+        first = not [v for v in complete_versions(spark, self.merged.root) if batch_of(v) < batch_id]
+        self.winners.write(winners, batch_id)
+        days = winners.select("stock_date").distinct()
+        snapshots = self.snapshots if first else self.snapshots.join(days, "stock_date", "left_semi")
+        self.merged.write(merge_deliveries(snapshots, self.winners.read(spark, None if first else days)), batch_id)
 
 
 def run_delivery_stream(spark: SparkSession, source_dir: str, snapshots: DataFrame, output_dir: str,
@@ -76,7 +85,7 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, snapshots: DataFra
                 F.col("w.received_at").alias("loaded_at"), F.col("w.line_id").alias("line_id"))
     )
     q_merge = (
-        winners.writeStream.outputMode("complete")
+        winners.writeStream.outputMode("update")
         .foreachBatch(SnapshotMergeSink(snapshots, output_dir))
         .option("checkpointLocation", os.path.join(checkpoint, "merge"))
         .trigger(availableNow=True)
@@ -89,8 +98,8 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, snapshots: DataFra
 
 
 def merged_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest complete version of the merged snapshot table."""
-    return read_latest(spark, os.path.join(output_dir, "stock_snapshots"))
+    """The merged snapshot table as it stands after the last complete batch."""
+    return _days_table(output_dir).read(spark)
 
 
 def quarantine(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,0 +1,77 @@
+"""A table of which every batch writes only the keys that it touched."""
+
+from __future__ import annotations
+
+import os
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfwatch.plans.reports import VERSION_PREFIX, VersionedTable, _fs
+
+WHOLE = "z"  # begins the token of a version that holds the whole table; other tokens are hexadecimal and sort before
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """The versions that make up the table: the newest whole one, if any, and one for each later batch."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(VERSION_PREFIX)
+                   and fs.exists(path(s.getPath(), "_SUCCESS")))
+    whole = max((i for i, n in enumerate(names) if f"-{WHOLE}" in n), default=0)
+    of_batch = {n.split("-")[0]: n for n in names[whole:]}  # of a batch that ran twice, one attempt
+    return list(of_batch.values())
+
+
+def batch_of(version: str) -> int:
+    return int(version[len(VERSION_PREFIX):].split("-")[0])
+
+
+class KeyedTable:
+    """Rows by key, in one folder for each batch. A key's rows are those of the last batch that wrote it.
+
+    A small batch thus writes little, however large the table is, and a batch that is run again after a failure
+    changes nothing. After ``merge_after`` batches, the whole table is written once, so that
+    readers never have more folders than that to look through. Of the folders before it, those that this object
+    wrote are removed once a further whole version exists.
+    """
+
+    def __init__(self, root: str, keys: list[str], merge_after: int = 30, few_keys: bool = False):
+        """``few_keys`` says that each key has many rows, which are then not sorted to find the newest."""
+        self.root, self.keys, self.merge_after, self.few_keys = root, keys, merge_after, few_keys
+        self._versions = VersionedTable(root)
+        self._old: list[str] = []
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace all rows of the keys that ``rows`` has."""
+        spark = rows.sparkSession
+        self._versions.check(spark, batch_id)
+        self._versions.add(rows, batch_id)
+        if len(complete_versions(spark, self.root)) > self.merge_after:
+            self._versions.add(self.read(spark), batch_id, WHOLE)
+            self._versions.remove(spark, self._old)
+            self._old = self._versions.written[:-1]
+
+    def read(self, spark: SparkSession, touched: DataFrame | None = None) -> DataFrame:
+        """The table as it stands after the last complete batch; with ``touched``, only rows whose values are among its own."""
+        names = complete_versions(spark, self.root)
+        if not names:
+            raise FileNotFoundError(f"no complete batch below {self.root}")
+        rows = spark.read.option("basePath", self.root).parquet(*(os.path.join(self.root, n) for n in names))
+        version = VERSION_PREFIX.rstrip("=")
+        if touched is not None:
+            renamed = {c: f"_{c}" for c in touched.columns}
+            same = reduce(and_, (F.col(c).eqNullSafe(F.col(other)) for c, other in renamed.items()))
+            rows = rows.join(touched.withColumnsRenamed(renamed), same, "left_semi")
+        if len(names) == 1:
+            return rows.drop(version)
+        if self.few_keys:
+            last = rows.groupBy(*(F.col(c).alias(f"_{c}") for c in self.keys)).agg(F.max(version).alias("_last"))
+            same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.keys))
+            return rows.join(last, same & (F.col(version) == F.col("_last")), "left_semi").drop(version)
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc(version))
+        return rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age", version)

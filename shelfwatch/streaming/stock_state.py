@@ -6,12 +6,11 @@ per-series report is built from: the copy count of each (sku, site,
 stock_date, on_hand) group. That state lives in Spark's state store, updated
 by a streaming aggregation and saved with every checkpoint, so a stopped
 query resumes from its last committed batch with nothing lost or counted
-twice. After each batch the complete group table is written out and the
-requested result tables are rebuilt from it with the batch operators, which
-makes each batch's output a pure function of the rows seen so far: replaying
-a batch after a failure writes the same tables again. Result tables are
-versioned (a new folder per batch, readers take the newest complete one), so
-nothing a reader may be reading is ever replaced in place.
+twice. Each batch hands on the groups that it changed. The series that these
+belong to are worked out again from all their groups, with the batch operators, and only
+they are written: a small batch leaves the rest of the tables as it is, and
+replaying one after a failure writes the same rows again. Each batch writes
+new folders, so nothing a reader may be reading is ever replaced in place.
 """
 
 from __future__ import annotations
@@ -25,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
+from shelfwatch.functions.policy import DEFAULT_POLICY
 from shelfwatch.operators import series, stockouts
-from shelfwatch.operators.segments import latest_segment
+from shelfwatch.operators.segments import join_segment, latest_segment
 from shelfwatch.plans.reports import VersionedTable, _fs, read_latest, write_table
+from shelfwatch.streaming.keyed_table import KeyedTable
 
 STOCK_SCHEMA = T.StructType([
     T.StructField("sku", T.StringType()),
@@ -55,28 +56,22 @@ def stock_groups(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*series.GROUP_KEY).agg(F.count("*").alias("copies"))
 
 
-def critical_starts(groups: DataFrame, segments: DataFrame, segment: str = "A") -> DataFrame:
-    """Episode starts of series whose current segment is ``segment``:
-    ``sku, site, stock_date``, one per starting row."""
-    g = series.balance_groups(groups)
-    starts = g.filter(series.start_flag(strict=False) == 1).select(*SERIES_KEY, "stock_date")
-    crit = latest_segment(segments).filter(F.col("segment") == F.lit(segment)).select(*SERIES_KEY)
-    return starts.join(crit, SERIES_KEY, "left_semi")
-
-
-# Result tables that can be rebuilt from the group state, by name.
-def result_builders(segments: Callable[[], DataFrame]) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    return {
-        "current_stock": series.current_stock,
-        "stockout_history": lambda g: stockouts.stockout_history(g, segments()),
-        "stockout_by_segment": lambda g: stockouts.stockout_by_segment(g, segments()),
-        "critical_alerts": lambda g: critical_starts(g, segments()),
-    }
+# Result tables, by name, from one row per series with its current segment.
+SERIES_RESULTS = {
+    "current_stock": lambda s: s.select(*SERIES_KEY, "current_stock", F.col("last_date").alias("stock_date")),
+    "stockout_history": stockouts.stockout_history_of,
+    "stockout_by_segment": stockouts.stockout_by_segment_of,
+}
+ALERTS = "critical_alerts"
 
 
 class StockStateSink:
-    """``foreachBatch`` sink: writes the complete group table, then rebuilds
-    the requested result tables below ``output_dir``, each as a new version.
+    """``foreachBatch`` sink: brings the series that a batch touched up to date below ``output_dir``.
+
+    It keeps the changed balance groups, and from all groups of the touched series one summary row per series or, for
+    ``critical_alerts``, their episode starts. Series without new rows are not written again. The
+    current segments, a small table, are saved with every batch; :func:`read_result` joins them, so a
+    reclassified item shows its new segment whether or not it has new rows.
 
     With ``critical_alerts`` it also logs the alerts that no earlier batch has
     logged to ``alert_log/batch_id=<n>/attempt=<token>``; a replayed batch logs
@@ -86,22 +81,29 @@ class StockStateSink:
 
     def __init__(self, output_dir: str, tables: list[str], segments: Callable[[], DataFrame] | None = None):
         self.output_dir = output_dir
-        self.tables = tables
         self.segments = segments
-        self._versions = {name: VersionedTable(self.path(name)) for name in [GROUPS, *tables]}
+        self._segments = VersionedTable(self.path("segments"))
+        self._groups = KeyedTable(self.path(GROUPS), series.GROUP_KEY)
+        self._series = KeyedTable(self.path("series"), SERIES_KEY) if set(tables) & SERIES_RESULTS.keys() else None
+        self._starts = KeyedTable(self.path("episode_starts"), SERIES_KEY) if ALERTS in tables else None
 
     def path(self, name: str) -> str:
         return os.path.join(self.output_dir, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """``batch`` holds the balance groups that changed, each with all its copies so far."""
         spark = batch.sparkSession
-        groups = self._versions[GROUPS].write(batch, batch_id)
-        builders = result_builders(self.segments)
-        for name in self.tables:
-            fresh = builders[name](groups)
-            if name == "critical_alerts":
-                self._log_new_alerts(spark, fresh, batch_id)
-            self._versions[name].write(fresh, batch_id)
+        self._groups.write(batch, batch_id)
+        if self.segments is not None:
+            self._segments.write(latest_segment(self.segments()), batch_id)
+        groups = self._groups.read(spark, batch.select(*SERIES_KEY).distinct())
+        if self._series:
+            self._series.write(series.series_summary(groups), batch_id)
+        if self._starts:
+            starts = series.balance_groups(groups).groupBy(*SERIES_KEY).agg(
+                F.sort_array(F.collect_set(F.when(series.start_flag(strict=False) == 1, F.col("stock_date")))).alias("starts"))
+            self._starts.write(starts, batch_id)
+            self._log_new_alerts(spark, read_result(spark, self.output_dir, ALERTS), batch_id)
 
     def _log_new_alerts(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
         log = os.path.join(self.path("alert_log"), f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:12]}")
@@ -123,7 +125,7 @@ def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
     """
     groups = stock_groups(stock_stream(spark, source_dir, max_files_per_trigger))
     q = (
-        groups.writeStream.outputMode("complete")
+        groups.writeStream.outputMode("update")
         .foreachBatch(StockStateSink(output_dir, tables, segments))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -135,8 +137,16 @@ def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
 
 
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The newest complete version of a result table."""
-    return read_latest(spark, os.path.join(output_dir, name))
+    """A result table as it stands after the last complete batch."""
+    of_series = lambda table: KeyedTable(os.path.join(output_dir, table), SERIES_KEY).read(spark)
+    if name == "current_stock":
+        return SERIES_RESULTS[name](of_series("series"))
+    segments = read_latest(spark, os.path.join(output_dir, "segments"))
+    if name == ALERTS:
+        critical = segments.where(F.col("segment") == DEFAULT_POLICY.critical_segment)
+        starts = of_series("episode_starts").select(*SERIES_KEY, F.explode("starts").alias("stock_date"))
+        return starts.join(critical, SERIES_KEY, "left_semi")
+    return SERIES_RESULTS[name](join_segment(of_series("series"), segments))
 
 
 def alert_log(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import compare
 from shelfwatch.operators import series, stockouts
 from shelfwatch.streaming import stock_state
+from shelfwatch.streaming.keyed_table import KeyedTable, complete_versions
 from shelfwatch.streaming.stock_state import STOCK_SCHEMA
 
 # Made-up arrivals: (file, sku, site, on_hand, day of January 2026).
@@ -93,3 +94,36 @@ def test_an_alert_withdrawn_and_restored_is_logged_once(spark):
         sink(spark.createDataFrame(rows[:batch + 1], "sku string, site string, stock_date date, on_hand double, copies long"), batch)
     logged = [(r.stock_date.day, r.batch_id) for r in stock_state.alert_log(spark, out).collect()]
     assert sorted(logged) == [(2, 1), (3, 0)]
+
+
+def test_a_small_batch_writes_little(spark, tmp_path):
+    out = str(tmp_path / "out")
+    columns = "sku string, site string, stock_date date, on_hand double, copies long"
+    segs = spark.createDataFrame(SEGMENTS, "sku string, site string, segment string, ingested_on date")
+    sink = stock_state.StockStateSink(out, ["current_stock", "stockout_history"], lambda: segs)
+    many = [(f"K{i}", "S", date(2026, 1, 1), float(i), 1) for i in range(500)]
+    sink(spark.createDataFrame(many, columns), 0)
+    sink(spark.createDataFrame([("K7", "S", date(2026, 1, 2), 0.0, 2), (None, "S", date(2026, 1, 2), 1.0, 1)], columns), 1)
+    for table, rows_written in (("groups", 2), ("series", 2)):
+        last = max(n for n in os.listdir(os.path.join(out, table)) if n.startswith("v="))
+        assert spark.read.parquet(os.path.join(out, table, last)).count() == rows_written
+    now = {r.sku: r.current_stock for r in stock_state.read_result(spark, out, "current_stock").collect()}
+    assert now == {**{f"K{i}": float(i) for i in range(500)}, "K7": 0.0, None: 1.0}
+    assert stock_state.read_result(spark, out, "stockout_history").where("sku = 'K7'").first().stockout_days == 2
+
+
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_keyed_table_merges_and_survives_replays(spark, tmp_path, few_keys):
+    table = KeyedTable(str(tmp_path / "t"), ["k"], merge_after=3, few_keys=few_keys)
+    want = {}
+    for batch in range(12):
+        rows = [(batch % 5, batch, 1), (batch % 5, batch, 2), (None, batch, 1)]
+        want.update({batch % 5: batch, None: batch})
+        for attempt in range(1 + (batch == 6)):  # batch 6 runs twice
+            table.write(spark.createDataFrame(rows, "k int, batch int, n int"), batch)
+        got = sorted((str(r.k), r.batch, r.n) for r in table.read(spark).collect())
+        assert got == sorted((str(k), b, n) for k, b in want.items() for n in ((1, 2) if k is not None else (1,)))
+        assert len(complete_versions(spark, table.root)) <= 3
+    assert len([n for n in os.listdir(table.root) if n.startswith("v=")]) < 12
+    with pytest.raises(ValueError):
+        KeyedTable(table.root, ["k"]).write(table.read(spark), 3)

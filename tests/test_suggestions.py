@@ -1,11 +1,13 @@
 """Segment suggestion learns behaviour that separates segments."""
 
+import os
 import random
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import suggestions
+from shelfwatch.plans import jobs
 
 
 def test_held_out_accuracy(spark):
@@ -28,3 +30,11 @@ def test_held_out_accuracy(spark):
     scored = suggestions.predict_segments(model, feats.filter(is_test))
     acc = scored.agg(F.avg((F.col("suggested_segment") == F.col("segment")).cast("double"))).first()[0]
     assert acc >= 0.9
+
+
+def test_every_unclassified_series_gets_a_suggestion(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = jobs.segment_suggestion(spark, folder).collect()
+    backlog = jobs.unclassified_series_backlog(spark, folder).dropna(subset=["sku", "site"])
+    assert {(r.sku, r.site) for r in got} == {(r.sku, r.site) for r in backlog.collect()}
+    assert {r.suggested_segment for r in got} <= {"A", "B", "C", "D"} and all(0 < r.confidence <= 1 for r in got)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
+from shelfwatch.session import checkpoint_dir
 
 RECEIPT = "entrada"  # the kind of movement that brings parts in
 LEAST = 1e-6  # units; less counts as nothing
@@ -111,6 +112,8 @@ def order_arrival_forecast(orders: DataFrame, movements: DataFrame, looks: int =
     cases = cases.unionByName(ends, allowMissingColumns=True).withColumn("took", F.last("took", ignorenulls=True).over(known)).where("age is not null")
     cases = cases.select("*", F.greatest(of_size(F.col("age")), F.lit(0)).alias("open_class"),
                          F.coalesce(of_size(F.col("took")), F.lit(-9)).alias("took_class"))
+    checkpoint_dir(orders.sparkSession)
+    cases = cases.checkpoint()  # a few rows for each order, read by each median below
 
     def medians(*alike: str) -> DataFrame:
         name = f"left_{len(alike)}"

@@ -34,10 +34,10 @@ def usual_levels(stock: DataFrame) -> DataFrame:
     return levels.select(*SERIES_KEY, F.greatest(level, F.lit(1.0)).alias("usual_level"), source.alias("level_of"))
 
 
-def judged_balances(stock: DataFrame, times: float = TIMES) -> DataFrame:
-    """Every stock row with its series' usual level and whether it is ``implausible``: infinite, or more than
+def judged_balances(stock: DataFrame, levels: DataFrame, times: float = TIMES) -> DataFrame:
+    """Every stock row with its series' usual level, from :func:`usual_levels`, and whether it is ``implausible``: infinite, or more than
     ``times`` the usual level, above or below zero. NULL and NaN are unknown, not implausible."""
-    levels = usual_levels(stock).select(*(F.col(c).alias(f"_{c}") for c in SERIES_KEY), "usual_level", "level_of")
+    levels = levels.select(*(F.col(c).alias(f"_{c}") for c in SERIES_KEY), "usual_level", "level_of")
     same = F.col("sku").eqNullSafe(F.col("_sku")) & F.col("site").eqNullSafe(F.col("_site"))
     too_much = ~F.isnan("on_hand") & (F.abs("on_hand") > times * F.col("usual_level"))
     return stock.join(levels, same, "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators import (deliveries, demand, freight, key_repair, orders, outliers, quality, reconciliation, replay, replenishment,
                                   segments, series, shortages, stockouts, suggestions, transfers)
 from shelfwatch.plans import reports
+from shelfwatch.plans.keyed_table import WHOLE, complete_versions, newest_rows
 from shelfwatch.session import checkpoint_dir, fresh_path
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
 
@@ -383,7 +384,8 @@ def input_quality(spark, data_dir):
 def implausible_balances(spark, data_dir, output: str | None = None):
     """Write the stock table without balances that cannot be true; return those held back."""
     out = _out(spark, "plausible_stock", output, last=STOCK_TABLE)
-    judged = outliers.judged_balances(stock(spark, data_dir, clean=False))
+    rows = stock(spark, data_dir, clean=False)
+    judged = outliers.judged_balances(rows, _kept(outliers.usual_levels(rows)))
     held = reports.write_table(judged.where("implausible").drop("implausible"), os.path.join(out, "held_back"))
     reports.write_table(judged.where("not implausible").drop("implausible", "usual_level", "level_of"), os.path.join(out, STOCK_TABLE))
     return held
@@ -418,19 +420,30 @@ def restatement_diffs(spark, data_dir):
 
 
 def ingest_stock_deliveries(spark, data_dir, output: str | None = None):
-    """Quarantine rejected lines and write the snapshot table with the valid
-    delivered balances upserted; return the merged table.
+    """Quarantine rejected lines, upsert the valid delivered balances into the
+    snapshot table and return the merged table.
 
-    If ``output`` holds a merged table from an earlier run, the deliveries are merged into
-    that one, otherwise into the stock table. Loading the same deliveries again changes nothing.
+    The first run below ``output`` merges into the stock table and writes all of it. Later ones
+    merge into what :func:`merged_stock` returns and write only the days that they deliver; every thirtieth writes
+    the whole table again. Loading the same deliveries again changes nothing.
     """
-    held = reports.latest_version(spark, output, "stock_snapshots") if output else None
-    before = read_stock(spark, os.path.join(held, "stock_snapshots"), clean=False) if held else stock(spark, data_dir, clean=False)
-    out = _out(spark, "stock_ingest", output, last="stock_snapshots")
+    output = output or fresh_path(spark, "stock_ingest")
+    versions = complete_versions(spark, output, STOCK_TABLE)
+    whole = not versions or len(versions) >= 30
     raw_landing = landing(spark, data_dir)
+    winners = _kept(deliveries.winning_lines(raw_landing))
+    before = merged_stock(spark, output) if versions else stock(spark, data_dir, clean=False)
+    if not whole:
+        before = before.join(winners.select("stock_date").distinct(), "stock_date", "left_semi")
+    out = reports.next_version(spark, output, STOCK_TABLE, mark=WHOLE if whole else "")
     reports.write_table(deliveries.landing_rejects(raw_landing), os.path.join(out, "quarantine"))
-    merged = deliveries.ingest_stock_deliveries(before, raw_landing)
-    return reports.write_table(merged, os.path.join(out, "stock_snapshots"))
+    reports.write_table(deliveries.merge_deliveries(before, winners), os.path.join(out, STOCK_TABLE))
+    return merged_stock(spark, output)
+
+
+def merged_stock(spark: SparkSession, output: str) -> DataFrame:
+    """The snapshot table that :func:`ingest_stock_deliveries` keeps below ``output``: each day from the last run that wrote it."""
+    return newest_rows(spark, output, ["stock_date"], few_keys=True, inside=STOCK_TABLE)
 
 
 # Batch entry points.

@@ -14,14 +14,15 @@ from shelfwatch.plans.reports import VERSION_PREFIX, VersionedTable, _fs
 WHOLE = "z"  # begins the token of a version that holds the whole table; other tokens are hexadecimal and sort before
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """The versions that make up the table: the newest whole one, if any, and one for each later batch."""
+def complete_versions(spark: SparkSession, root: str, inside: str = "") -> list[str]:
+    """The versions that make up the table: the newest whole one, if any, and one for each later batch.
+    ``inside`` is the table's folder in a version that has several."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(VERSION_PREFIX)
-                   and fs.exists(path(s.getPath(), "_SUCCESS")))
+                   and fs.exists(path(s.getPath(), os.path.join(inside, "_SUCCESS"))))
     whole = max((i for i, n in enumerate(names) if f"-{WHOLE}" in n), default=0)
     of_batch = {n.split("-")[0]: n for n in names[whole:]}  # of a batch that ran twice, one attempt
     return list(of_batch.values())
@@ -31,6 +32,28 @@ def batch_of(version: str) -> int:
     return int(version[len(VERSION_PREFIX):].split("-")[0])
 
 
+def newest_rows(spark: SparkSession, root: str, keys: list[str], few_keys: bool = False, inside: str = "",
+                touched: DataFrame | None = None) -> DataFrame:
+    """Each key's rows from the last complete version that has the key."""
+    names = complete_versions(spark, root, inside)
+    if not names:
+        raise FileNotFoundError(f"no complete batch below {root}")
+    rows = spark.read.parquet(*(os.path.join(root, n, inside) for n in names))
+    columns = rows.columns
+    rows = rows.withColumn("_version", F.regexp_extract("_metadata.file_path", f"/({VERSION_PREFIX}[^/]+)/", 1))
+    if touched is not None:
+        renamed = {c: f"_{c}" for c in touched.columns}
+        rows = rows.join(touched.withColumnsRenamed(renamed), reduce(and_, (F.col(c).eqNullSafe(F.col(o)) for c, o in renamed.items())), "left_semi")
+    if len(names) == 1:
+        return rows.select(columns)
+    if few_keys:
+        last = rows.groupBy(*(F.col(c).alias(f"_{c}") for c in keys)).agg(F.max("_version").alias("_last"))
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
+        return rows.join(last, same & (F.col("_version") == F.col("_last")), "left_semi").select(columns)
+    newest = Window.partitionBy(*keys).orderBy(F.desc("_version"))
+    return rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").select(columns)
+
+
 class KeyedTable:
     """Rows by key, in one folder for each batch. A key's rows are those of the last batch that wrote it.
 
@@ -58,20 +81,4 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, touched: DataFrame | None = None) -> DataFrame:
         """The table as it stands after the last complete batch; with ``touched``, only rows whose values are among its own."""
-        names = complete_versions(spark, self.root)
-        if not names:
-            raise FileNotFoundError(f"no complete batch below {self.root}")
-        rows = spark.read.option("basePath", self.root).parquet(*(os.path.join(self.root, n) for n in names))
-        version = VERSION_PREFIX.rstrip("=")
-        if touched is not None:
-            renamed = {c: f"_{c}" for c in touched.columns}
-            same = reduce(and_, (F.col(c).eqNullSafe(F.col(other)) for c, other in renamed.items()))
-            rows = rows.join(touched.withColumnsRenamed(renamed), same, "left_semi")
-        if len(names) == 1:
-            return rows.drop(version)
-        if self.few_keys:
-            last = rows.groupBy(*(F.col(c).alias(f"_{c}") for c in self.keys)).agg(F.max(version).alias("_last"))
-            same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.keys))
-            return rows.join(last, same & (F.col(version) == F.col("_last")), "left_semi").drop(version)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc(version))
-        return rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age", version)
+        return newest_rows(spark, self.root, self.keys, self.few_keys, touched=touched)

@@ -67,10 +67,10 @@ def _version_path(root: str, number: int, mark: str = "") -> str:
     return os.path.join(root, f"{VERSION_PREFIX}{number:012d}-{mark}{uuid.uuid4().hex[:12]}")
 
 
-def next_version(spark: SparkSession, root: str, last: str = "") -> str:
-    """The folder for the version after the newest one below ``root``."""
+def next_version(spark: SparkSession, root: str, last: str = "", mark: str = "") -> str:
+    """The folder for the version after the newest one below ``root``; ``mark`` begins its token."""
     newest = latest_version(spark, root, last)
-    return _version_path(root, 0 if newest is None else _batch_of(newest) + 1)
+    return _version_path(root, 0 if newest is None else _batch_of(newest) + 1, mark)
 
 
 def _batch_of(version_path: str) -> int:

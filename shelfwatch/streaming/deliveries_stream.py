@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.operators.deliveries import DAY_KEY, RAW_COLUMNS, merge_deliveries, parse_landing
-from shelfwatch.streaming.keyed_table import KeyedTable, batch_of, complete_versions
+from shelfwatch.plans.keyed_table import KeyedTable, batch_of, complete_versions
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),

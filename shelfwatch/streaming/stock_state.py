@@ -28,7 +28,7 @@ from shelfwatch.functions.policy import DEFAULT_POLICY
 from shelfwatch.operators import series, stockouts
 from shelfwatch.operators.segments import join_segment, latest_segment
 from shelfwatch.plans.reports import VersionedTable, _fs, read_latest, write_table
-from shelfwatch.streaming.keyed_table import KeyedTable
+from shelfwatch.plans.keyed_table import KeyedTable
 
 STOCK_SCHEMA = T.StructType([
     T.StructField("sku", T.StringType()),

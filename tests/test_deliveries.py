@@ -71,4 +71,7 @@ def test_each_delivery_builds_on_the_table_before(spark, held):
         assert rows(jobs.ingest_stock_deliveries(spark, first, output=out)) == sorted(MERGED, key=repr)
     grown = [*MERGED, ("AB2", "S", 6.0, date(2026, 3, 5), datetime(2026, 3, 5, 5))]
     assert rows(jobs.ingest_stock_deliveries(spark, second, output=out)) == sorted(grown, key=repr)
-    assert reports.latest_version(spark, out, "stock_snapshots").split("v=")[1].startswith("000000000002-")
+    newest = reports.latest_version(spark, out, "stock_snapshots")
+    assert newest.split("v=")[1].startswith("000000000002-")
+    assert {r.stock_date for r in spark.read.parquet(f"{newest}/stock_snapshots").collect()} == {date(2026, 3, 5)}  # only the delivered day
+    assert rows(jobs.merged_stock(spark, out)) == sorted(grown, key=repr)

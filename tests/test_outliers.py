@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from shelfwatch.operators.outliers import judged_balances
+from shelfwatch.operators.outliers import judged_balances, usual_levels
 
 
 def test_holds_back_what_cannot_be_true(spark):
@@ -17,7 +17,7 @@ def test_holds_back_what_cannot_be_true(spark):
         ("steady", "new", 7891234567895.0, day, None),  # its only balance there: the item's level decides
         ("tenths", "S", 0.1, day, None), ("tenths", "S", 4.0, day + dt.timedelta(1), None), (None, None, 0.0, day, None)]
     stock = spark.createDataFrame(rows, "sku string, site string, on_hand double, stock_date date, loaded_at timestamp")
-    got = judged_balances(stock).collect()
+    got = judged_balances(stock, usual_levels(stock)).collect()
     assert len(got) == len(rows)
     held = {(r.site, r.on_hand, r.level_of) for r in got if r.implausible}
     assert held == {("S", 7891234567895.0, "series"), ("S", -7891234567895.0, "series"), ("S", float("inf"), "series"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import compare
 from shelfwatch.operators import series, stockouts
 from shelfwatch.streaming import stock_state
-from shelfwatch.streaming.keyed_table import KeyedTable, complete_versions
+from shelfwatch.plans.keyed_table import KeyedTable, complete_versions
 from shelfwatch.streaming.stock_state import STOCK_SCHEMA
 
 # Made-up arrivals: (file, sku, site, on_hand, day of January 2026).

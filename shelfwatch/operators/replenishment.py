@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import SERIES_KEY, is_zero, lookup, pct, round_half_away, rounded_mean, whole_quotient
 from shelfwatch.functions.policy import DEFAULT_POLICY, DEFAULT_REORDER, Labels, Policy, ReorderPolicy
-from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.series import current_stock, segmented_series, series_summary
 
 PLAN_COLUMNS = [

@@ -20,7 +20,6 @@ from shelfwatch.operators.series import (
     copies_of,
     latest_date,
     segmented_series,
-    series_summary,
     series_window,
     status_of,
 )

@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import SERIES_KEY, finite_or_null, is_zero
+from shelfwatch.functions.columns import SERIES_KEY, finite_or_null, is_zero, ratio
 from shelfwatch.operators.quality import dedupe_stock_snapshots
 from shelfwatch.operators.segments import attach_segment
 from shelfwatch.operators.stockouts import stockout_episodes
 
 
+def survival(lengths: DataFrame, key: str) -> DataFrame:
+    """``lengths`` (``key, days, cases, ended``) with the cases ``at_risk`` at each length and the
+    share ``lasting`` longer, a Kaplan-Meier estimate. Cases that have not ended count up to their present length."""
+    longest_first = Window.partitionBy(key).orderBy(F.desc("days"))
+    at_risk = lengths.withColumn("at_risk", F.sum("cases").over(longest_first))
+    lasts = 1 - F.coalesce(ratio(F.col("ended"), F.col("at_risk")), F.lit(0.0))
+    return at_risk.withColumn("lasting", F.product(lasts).over(Window.partitionBy(key).orderBy("days")))
+
+
 def stockout_duration_curve(stock: DataFrame, segments: DataFrame) -> DataFrame:
     """Per current segment and length in days: the share of stock-outs that last longer.
 
@@ -21,12 +30,8 @@ def stockout_duration_curve(stock: DataFrame, segments: DataFrame) -> DataFrame:
     """
     episodes = attach_segment(stockout_episodes(stock), segments)
     lengths = episodes.groupBy("segment", (F.datediff("end_date", "start_date") + 1).alias("days")).agg(
-        F.count("*").alias("_all"), F.count_if(~F.col("ongoing")).alias("ended"))
-    by_length = Window.partitionBy("segment").orderBy("days")
-    longest_first = Window.partitionBy("segment").orderBy(F.desc("days"))
-    curve = lengths.withColumn("at_risk", F.sum("_all").over(longest_first)).where("ended > 0")
-    lasts = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length)
-    return curve.select("segment", "days", "at_risk", "ended", lasts.alias("still_out_share"))
+        F.count("*").alias("cases"), F.count_if(~F.col("ongoing")).alias("ended"))
+    return survival(lengths, "segment").where("ended > 0").select("segment", "days", "at_risk", "ended", F.col("lasting").alias("still_out_share"))
 
 
 def network_stockouts(stock: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import (deliveries, demand, freight, key_repair, orders, outliers, quality, reconciliation, replay, replenishment,
-                                  segments, series, shortages, stockouts, suggestions, transfers)
+from shelfwatch.operators import (causes, deliveries, demand, freight, key_repair, orders, outliers, quality, reconciliation, replay, replenishment,
+                                  segments, series, shortages, stockouts, suggestions, suppliers, transfers)
 from shelfwatch.plans import reports
 from shelfwatch.plans.keyed_table import WHOLE, complete_versions, newest_rows
 from shelfwatch.session import checkpoint_dir, fresh_path
@@ -371,6 +371,15 @@ def order_arrival_forecast(spark, data_dir):
     return orders.order_arrival_forecast(purchase_orders(spark, data_dir), movements(spark, data_dir))
 
 
+def supplier_performance(spark, data_dir):
+    return suppliers.supplier_performance(purchase_orders(spark, data_dir), movements(spark, data_dir))
+
+
+def stockout_causes(spark, data_dir):
+    return causes.stockout_causes(stock(spark, data_dir, clean=False), segment_table(spark, data_dir),
+                                  purchase_orders(spark, data_dir), movements(spark, data_dir))
+
+
 def stock_reconciliation(spark, data_dir):
     return reconciliation.stock_reconciliation(stock(spark, data_dir, clean=False), movements(spark, data_dir))
 

@@ -221,6 +221,9 @@ LAST_DAY_SNAPSHOT = """
 SELECT sku, site, on_hand, stock_date, loaded_at FROM stock_snapshots
 WHERE stock_date = (SELECT max(stock_date) FROM stock_snapshots)"""
 
+STOCK_BY_SERIES = _with(_STOCK) + """
+SELECT sku, site, stock_date, on_hand, count(*) AS copies FROM stock GROUP BY ALL"""
+
 MEAN_CONSUMPTION = _S + "SELECT sku, site, m AS mean_consumption FROM series WHERE m IS NOT NULL"
 
 STALE_SERIES = _S + """

@@ -20,6 +20,7 @@ from shelfwatch.operators import (causes, deliveries, demand, freight, key_repai
 from shelfwatch.plans import reports
 from shelfwatch.plans.keyed_table import WHOLE, complete_versions, newest_rows
 from shelfwatch.session import checkpoint_dir, fresh_path
+from shelfwatch.sources.series_table import save_by_series
 from shelfwatch.sources.tables import read_landing, read_segments, read_stock
 
 STOCK_TABLE = "stock_snapshots"
@@ -233,6 +234,14 @@ def stockout_summary(spark, data_dir):
     return series.stockout_summary(stock(spark, data_dir))
 
 
+def stock_by_series(spark, data_dir, table: str | None = None, buckets: int | None = None):
+    """Save the stock table by series, for reports without a shuffle, and return it. Without a name for it, it is
+    saved below the checkpoint folder."""
+    path = None if table else fresh_path(spark, "stock_by_series")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return save_by_series(stock(spark, data_dir), table or os.path.basename(path).replace("-", "_"), buckets, path)
+
+
 def current_stock(spark, data_dir):
     return series.current_stock(stock(spark, data_dir))
 

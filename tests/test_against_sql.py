@@ -46,6 +46,7 @@ CASES = [
     ("current_stock", jobs.current_stock, R.CURRENT_STOCK),
     ("current_status", jobs.current_status, R.CURRENT_STATUS),
     ("last_day_snapshot", jobs.last_day_snapshot, R.LAST_DAY_SNAPSHOT),
+    ("stock_by_series", jobs.stock_by_series, R.STOCK_BY_SERIES),
     ("mean_consumption", jobs.mean_consumption, R.MEAN_CONSUMPTION),
     ("stale_series", jobs.stale_series, R.STALE_SERIES),
     ("days_of_cover", jobs.days_of_cover, R.DAYS_OF_COVER),

@@ -73,7 +73,7 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, filled up with zeros or cut to ``width``."""
     lengths, values = vectors.value_lengths().to_numpy(zero_copy_only=False), vectors.flatten().to_numpy(zero_copy_only=False)
     if (lengths == width).all():
-        return values.reshape(-1, width)
+        return values.reshape(len(vectors), width)
     out = np.zeros((len(vectors), width), np.int64)
     line = np.repeat(np.arange(len(lengths)), lengths)
     column = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)

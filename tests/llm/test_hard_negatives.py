@@ -55,3 +55,9 @@ def test_blocks_cover_all_queries(spark):
     blocks = list(query_blocks.in_blocks(spark.range(100), "id", 30))
     assert len(blocks) == 4
     assert sorted(i for b in blocks for i in b["id"]) == list(range(100))
+
+
+def test_vectors_without_components_all_score_zero(spark):
+    rows = H.integer_rows(spark.createDataFrame([(i, i % 2, []) for i in range(4)], "vec_id long, label int, embedding array<float>"))
+    got = H.mine(rows, rows.where("vec_id = 0")).collect()
+    assert [tuple(r) for r in got] == [(0, 2, 1, 1, 0, 0), (0, 2, 2, 3, 0, 0)]

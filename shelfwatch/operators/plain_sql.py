@@ -623,3 +623,25 @@ NETWORK_STOCKOUTS = "WITH balances AS (" + DEDUPE_STOCK_SNAPSHOTS + """), spans
 SELECT e.sku, min(e.day) AS start_date, max(e.day) AS end_date, CAST(max(e.day) - min(e.day) + 1 AS INTEGER) AS days,
        count(DISTINCT h.site) AS site_count, max(e.day) = (SELECT max(stock_date) FROM stock_snapshots) AS ongoing
 FROM empty e JOIN held h ON h.sku = e.sku AND h.day = e.day GROUP BY e.sku, e.run"""
+
+# The most probable segment of each series by how often its short requests stopped a bike.
+SEGMENT_FROM_REQUESTS = _with(_CURRENT) + """, cases AS (
+  SELECT m.sku, m.site, coalesce(any_value(c.segment), 'sem segmentacao') AS segment,
+         count(*) AS n, count(*) FILTER (WHERE bike_stopped) AS k
+  FROM stock_movements m LEFT JOIN cur c ON m.sku = c.sku AND m.site = c.site
+  WHERE kind = 'saida' AND isfinite(quantity) AND isfinite(requested) AND quantity < requested
+    AND bike_stopped IS NOT NULL AND m.sku IS NOT NULL AND m.site IS NOT NULL
+  GROUP BY m.sku, m.site
+), model AS (
+  SELECT segment AS option, count(*) AS series, (sum(k) + 0.5) / (sum(n) + 1) AS share
+  FROM cases WHERE segment IN ('A', 'B', 'C', 'D') GROUP BY segment
+), scored AS (
+  SELECT *, ln(series) + k * ln(share) + (n - k) * ln(1 - share) AS score FROM cases LEFT JOIN model ON true
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY sku, site ORDER BY score DESC, option) AS place,
+         exp(score - max(score) OVER (PARTITION BY sku, site)) AS weight
+  FROM scored
+)
+SELECT sku, site, any_value(segment) AS segment, any_value(n) AS short_requests, any_value(k) AS stopped_bikes,
+       max(option) FILTER (WHERE place = 1) AS suggested_segment, 1 / sum(weight) AS confidence
+FROM best GROUP BY sku, site"""

@@ -15,8 +15,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import (causes, deliveries, demand, freight, key_repair, orders, outliers, quality, reconciliation, replay, replenishment,
-                                  segments, series, shortages, stockouts, suggestions, suppliers, transfers)
+from shelfwatch.operators import (causes, criticality, deliveries, demand, freight, key_repair, orders, outliers, quality, reconciliation, replay,
+                                  replenishment, segments, series, shortages, stockouts, suggestions, suppliers, transfers)
 from shelfwatch.plans import reports
 from shelfwatch.plans.keyed_table import WHOLE, complete_versions, newest_rows
 from shelfwatch.session import checkpoint_dir, fresh_path
@@ -357,6 +357,10 @@ def demand_fill_rate(spark, data_dir):
     return demand.demand_fill_rate(movements(spark, data_dir), segment_table(spark, data_dir))
 
 
+def segment_from_requests(spark, data_dir):
+    return criticality.segment_from_requests(movements(spark, data_dir), segment_table(spark, data_dir))
+
+
 def demand_forecast(spark, data_dir, horizon: int = 28):
     return demand.demand_forecast(movements(spark, data_dir), horizon)
 

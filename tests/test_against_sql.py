@@ -70,6 +70,7 @@ CASES = [
     ("dedupe_stock_snapshots", jobs.dedupe_stock_snapshots, R.DEDUPE_STOCK_SNAPSHOTS),
     ("site_freshness", jobs.site_freshness, R.SITE_FRESHNESS),
     ("demand_fill_rate", jobs.demand_fill_rate, R.DEMAND_FILL_RATE),
+    ("segment_from_requests", jobs.segment_from_requests, R.SEGMENT_FROM_REQUESTS),
     ("stock_reconciliation", jobs.stock_reconciliation, R.STOCK_RECONCILIATION),
     ("repair_segment_keys", jobs.repair_segment_keys, R.REPAIR_SEGMENT_KEYS),
     ("landing_rejects", jobs.landing_rejects, R.LANDING_REJECTS),

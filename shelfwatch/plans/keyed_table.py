@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -33,8 +34,8 @@ def batch_of(version: str) -> int:
 
 
 def newest_rows(spark: SparkSession, root: str, keys: list[str], few_keys: bool = False, inside: str = "",
-                touched: DataFrame | None = None) -> DataFrame:
-    """Each key's rows from the last complete version that has the key."""
+                touched: DataFrame | None = None, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Each key's rows from the last complete version that has the key; with ``combine``, what it makes of the rows of all versions."""
     names = complete_versions(spark, root, inside)
     if not names:
         raise FileNotFoundError(f"no complete batch below {root}")
@@ -46,6 +47,8 @@ def newest_rows(spark: SparkSession, root: str, keys: list[str], few_keys: bool
         rows = rows.join(touched.withColumnsRenamed(renamed), reduce(and_, (F.col(c).eqNullSafe(F.col(o)) for c, o in renamed.items())), "left_semi")
     if len(names) == 1:
         return rows.select(columns)
+    if combine is not None:
+        return combine(rows.select(columns)).select(columns)
     if few_keys:
         last = rows.groupBy(*(F.col(c).alias(f"_{c}") for c in keys)).agg(F.max("_version").alias("_last"))
         same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys))
@@ -63,22 +66,28 @@ class KeyedTable:
     wrote are removed once a further whole version exists.
     """
 
-    def __init__(self, root: str, keys: list[str], merge_after: int = 30, few_keys: bool = False):
-        """``few_keys`` says that each key has many rows, which are then not sorted to find the newest."""
-        self.root, self.keys, self.merge_after, self.few_keys = root, keys, merge_after, few_keys
+    def __init__(self, root: str, keys: list[str], merge_after: int = 30, few_keys: bool = False,
+                 combine: Callable[[DataFrame], DataFrame] | None = None):
+        """``few_keys`` says that each key has many rows, which are then not sorted to find the newest.
+
+        With ``combine``, a batch adds to what earlier ones wrote of a key instead of replacing it. The function makes one
+        row per key of the rows of several batches.
+        """
+        self.root, self.keys, self.merge_after, self.few_keys, self.combine = root, keys, merge_after, few_keys, combine
         self._versions = VersionedTable(root)
         self._old: list[str] = []
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace all rows of the keys that ``rows`` has."""
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replace all rows of the keys that ``rows`` has, or add to them. Returns ``rows`` read back."""
         spark = rows.sparkSession
         self._versions.check(spark, batch_id)
-        self._versions.add(rows, batch_id)
+        written = self._versions.add(rows, batch_id)
         if len(complete_versions(spark, self.root)) > self.merge_after:
             self._versions.add(self.read(spark), batch_id, WHOLE)
             self._versions.remove(spark, self._old)
             self._old = self._versions.written[:-1]
+        return written
 
     def read(self, spark: SparkSession, touched: DataFrame | None = None) -> DataFrame:
         """The table as it stands after the last complete batch; with ``touched``, only rows whose values are among its own."""
-        return newest_rows(spark, self.root, self.keys, self.few_keys, touched=touched)
+        return newest_rows(spark, self.root, self.keys, self.few_keys, touched=touched, combine=self.combine)

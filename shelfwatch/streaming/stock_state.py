@@ -1,15 +1,12 @@
 """Keeping stock reports current as stock rows arrive.
 
-Rows arrive in load order, so late rows land inside a series' past. Rather
-than patching runs and rates row by row, the stream keeps the one state every
-per-series report is built from: the copy count of each (sku, site,
-stock_date, on_hand) group. That state lives in Spark's state store, updated
-by a streaming aggregation and saved with every checkpoint, so a stopped
-query resumes from its last committed batch with nothing lost or counted
-twice. Each batch hands on the groups that it changed. The series that these
-belong to are worked out again from all their groups, with the batch operators, and only
-they are written: a small batch leaves the rest of the tables as it is, and
-replaying one after a failure writes the same rows again. Each batch writes
+Rows arrive in load order, so late rows land inside a series' past. The stream keeps every
+series' history in a form that rows can be added to in any order
+(:mod:`shelfwatch.operators.zero_runs`, and the latest balance). Each batch writes what its own rows add, so
+neither the rows nor the histories of earlier batches are written again. The series that a batch
+touched are then worked out from their histories, and only they are written. Batches are told apart by
+their number: one that is run again after a failure counts once, and a stopped query resumes after its last
+committed batch with nothing lost or counted twice. Each batch writes
 new folders, so nothing a reader may be reading is ever replaced in place.
 """
 
@@ -25,7 +22,7 @@ from pyspark.sql import types as T
 
 from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
 from shelfwatch.functions.policy import DEFAULT_POLICY
-from shelfwatch.operators import series, stockouts
+from shelfwatch.operators import series, stockouts, zero_runs
 from shelfwatch.operators.segments import join_segment, latest_segment
 from shelfwatch.plans.reports import VersionedTable, _fs, read_latest, write_table
 from shelfwatch.plans.keyed_table import KeyedTable
@@ -51,25 +48,29 @@ def stock_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
     return raw.select("sku", "site", finite_or_null(F.col("on_hand")).alias("on_hand"), "stock_date")
 
 
-def stock_groups(rows: DataFrame) -> DataFrame:
-    """The streaming state: copies per (sku, site, stock_date, on_hand)."""
-    return rows.groupBy(*series.GROUP_KEY).agg(F.count("*").alias("copies"))
+def latest_balances(parts: DataFrame) -> DataFrame:
+    """The latest of several latest balances of each series."""
+    return series.current_stock(parts.withColumnRenamed("current_stock", "on_hand"))
 
 
+CURRENT = "current_stock"
 # Result tables, by name, from one row per series with its current segment.
 SERIES_RESULTS = {
-    "current_stock": lambda s: s.select(*SERIES_KEY, "current_stock", F.col("last_date").alias("stock_date")),
     "stockout_history": stockouts.stockout_history_of,
     "stockout_by_segment": stockouts.stockout_by_segment_of,
 }
 ALERTS = "critical_alerts"
 
 
+def _current_table(output_dir: str) -> KeyedTable:
+    return KeyedTable(os.path.join(output_dir, CURRENT), SERIES_KEY, combine=latest_balances)
+
+
 class StockStateSink:
     """``foreachBatch`` sink: brings the series that a batch touched up to date below ``output_dir``.
 
-    It keeps the changed balance groups, and from all groups of the touched series one summary row per series or, for
-    ``critical_alerts``, their episode starts. Series without new rows are not written again. The
+    It keeps what each batch adds to the histories, and from the histories of the touched series one summary row per
+    series or, for ``critical_alerts``, their episode starts. Series without new rows are not written again. The
     current segments, a small table, are saved with every batch; :func:`read_result` joins them, so a
     reclassified item shows its new segment whether or not it has new rows.
 
@@ -83,7 +84,8 @@ class StockStateSink:
         self.output_dir = output_dir
         self.segments = segments
         self._segments = VersionedTable(self.path("segments"))
-        self._groups = KeyedTable(self.path(GROUPS), series.GROUP_KEY)
+        self._current = _current_table(output_dir) if CURRENT in tables else None
+        self._groups = KeyedTable(self.path(GROUPS), [*SERIES_KEY, "period"], combine=zero_runs.combined)
         self._series = KeyedTable(self.path("series"), SERIES_KEY) if set(tables) & SERIES_RESULTS.keys() else None
         self._starts = KeyedTable(self.path("episode_starts"), SERIES_KEY) if ALERTS in tables else None
 
@@ -91,18 +93,20 @@ class StockStateSink:
         return os.path.join(self.output_dir, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """``batch`` holds the balance groups that changed, each with all its copies so far."""
+        """``batch`` holds the stock rows that arrived; with ``copies``, each stands for so many."""
         spark = batch.sparkSession
-        self._groups.write(batch, batch_id)
+        if self._current:
+            self._current.write(series.current_stock(batch), batch_id)
+        if not self._series and not self._starts:
+            return
         if self.segments is not None:
             self._segments.write(latest_segment(self.segments()), batch_id)
-        groups = self._groups.read(spark, batch.select(*SERIES_KEY).distinct())
+        added = self._groups.write(zero_runs.period_levels(batch), batch_id)
+        levels = self._groups.read(spark, added.select(*SERIES_KEY).distinct())
         if self._series:
-            self._series.write(series.series_summary(groups), batch_id)
+            self._series.write(zero_runs.zero_history(levels), batch_id)
         if self._starts:
-            starts = series.balance_groups(groups).groupBy(*SERIES_KEY).agg(
-                F.sort_array(F.collect_set(F.when(series.start_flag(strict=False) == 1, F.col("stock_date")))).alias("starts"))
-            self._starts.write(starts, batch_id)
+            self._starts.write(zero_runs.start_dates(levels), batch_id)
             self._log_new_alerts(spark, read_result(spark, self.output_dir, ALERTS), batch_id)
 
     def _log_new_alerts(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
@@ -123,9 +127,8 @@ def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
     Runs with an available-now trigger, batch by batch; run it again with the
     same ``checkpoint`` and it continues with the files that arrived since.
     """
-    groups = stock_groups(stock_stream(spark, source_dir, max_files_per_trigger))
     q = (
-        groups.writeStream.outputMode("update")
+        stock_stream(spark, source_dir, max_files_per_trigger).writeStream
         .foreachBatch(StockStateSink(output_dir, tables, segments))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -139,8 +142,8 @@ def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A result table as it stands after the last complete batch."""
     of_series = lambda table: KeyedTable(os.path.join(output_dir, table), SERIES_KEY).read(spark)
-    if name == "current_stock":
-        return SERIES_RESULTS[name](of_series("series"))
+    if name == CURRENT:
+        return _current_table(output_dir).read(spark)
     segments = read_latest(spark, os.path.join(output_dir, "segments"))
     if name == ALERTS:
         critical = segments.where(F.col("segment") == DEFAULT_POLICY.critical_segment)

@@ -21,3 +21,6 @@ def test_parts_in_any_order_equal_the_whole(spark):
     out = series.is_zero("current_stock").alias("out")
     of = lambda df: compare.rows_of_spark(df.select("sku", "site", *HISTORY, out))
     assert not compare.diff(of(zero_runs.zero_history(levels)), of(series.series_summary(stock)))
+    began = series.episode_starts(stock).where("is_episode_start = 1 and stock_date is not null").select("sku", "site", "stock_date")
+    found = zero_runs.start_dates(levels).selectExpr("sku", "site", "explode(starts) as stock_date")
+    assert not compare.diff(compare.rows_of_spark(found), compare.rows_of_spark(began))

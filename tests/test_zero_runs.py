@@ -1,10 +1,12 @@
 """Histories put together from parts give the same stock-outs as all rows at once."""
 
+import os
 import random
 from datetime import date, timedelta
 
 import compare
 from shelfwatch.operators import series, zero_runs
+from shelfwatch.streaming.stock_state import StockStateSink
 
 SCHEMA = "sku string, site string, on_hand double, stock_date date"
 HISTORY = ["row_count", "stockout_days", "first_stockout", "last_stockout", "episode_count"]
@@ -24,3 +26,10 @@ def test_parts_in_any_order_equal_the_whole(spark):
     began = series.episode_starts(stock).where("is_episode_start = 1 and stock_date is not null").select("sku", "site", "stock_date")
     found = zero_runs.start_dates(levels).selectExpr("sku", "site", "explode(starts) as stock_date")
     assert not compare.diff(compare.rows_of_spark(found), compare.rows_of_spark(began))
+
+
+def test_a_batch_keeps_no_row_per_balance(spark, tmp_path):
+    out = str(tmp_path / "out")
+    days = [("A", "S", float(d % 3), date(2026, 1, 1) + timedelta(days=d)) for d in range(100)]
+    StockStateSink(out, ["stockout_history"])(spark.createDataFrame(days, SCHEMA), 0)
+    assert spark.read.parquet(os.path.join(out, "groups", "v=*")).count() <= 6

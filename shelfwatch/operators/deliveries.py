@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.key_marks import split_by_marks
 from shelfwatch.operators.quality import dedupe_stock_snapshots
 
 DAY_KEY = ["sku", "site", "stock_date"]
@@ -77,11 +78,15 @@ def winning_lines(landing: DataFrame) -> DataFrame:
 
 def merge_deliveries(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
     """The snapshot table after the upsert: rows of keys without a valid line
-    stay unchanged (repeats kept), and each delivered key holds its winner."""
-    kept = snapshots.join(winners.select(*DAY_KEY), DAY_KEY, "left_anti")
-    return kept.select("sku", "site", "on_hand", "stock_date", "loaded_at").unionByName(
-        winners.select("sku", "site", "on_hand", "stock_date", "loaded_at")
-    )
+    stay unchanged (repeats kept), and each delivered key holds its winner.
+
+    Only rows that may have a delivered key are shuffled to compare them.
+    """
+    columns = ["sku", "site", "on_hand", "stock_date", "loaded_at"]
+    key = F.xxhash64(*DAY_KEY)
+    perhaps, others = split_by_marks(snapshots.select(columns), key, winners.select(key))
+    kept = perhaps.join(winners.select(*DAY_KEY), DAY_KEY, "left_anti").select(columns)
+    return others.unionByName(kept).unionByName(winners.select(columns))
 
 
 def ingest_stock_deliveries(snapshots: DataFrame, landing: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import SERIES_KEY
+from shelfwatch.operators.key_marks import split_by_marks
 from shelfwatch.operators.segments import VALID_SEGMENTS, segment_tie_conflicts
 
 DAY_KEY = ["sku", "site", "stock_date"]
@@ -53,11 +54,22 @@ def input_quality(stock: DataFrame, segments: DataFrame) -> DataFrame:
     return out.select("check_name", F.col("violations").cast("long").alias("violations"))
 
 
+def split_repeated(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose item, site and day may occur twice, and those that are surely alone.
+
+    Only hashes of the keys are shuffled for that.
+    """
+    key = F.xxhash64(*DAY_KEY)
+    repeated = stock.groupBy(key.alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key")
+    return split_by_marks(stock, key, repeated)
+
+
 def duplicate_snapshot_keys(stock: DataFrame) -> DataFrame:
     """Item-site-days with two or more stock rows and whether their balances agree."""
     v = known_balance()
+    perhaps, _ = split_repeated(stock)
     return (
-        stock.groupBy(*DAY_KEY)
+        perhaps.groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(v).alias("distinct_balances"),
@@ -84,14 +96,16 @@ def dedupe_stock_snapshots(stock: DataFrame) -> DataFrame:
     """One row per (sku, site, stock_date): the most recently loaded row.
 
     A single aggregate over a sort key, combined map-side, so repeated rows of
-    one day never travel together.
+    one day never travel together. Rows that are alone on their day stay where they are.
     """
     v = known_balance()
-    return (
-        stock.groupBy(*DAY_KEY)
+    perhaps, alone = split_repeated(stock)
+    kept = (
+        perhaps.groupBy(*DAY_KEY)
         .agg(F.max(latest_load_order(v)).alias("k"))
         .select("sku", "site", F.col("k.v").alias("on_hand"), "stock_date", F.col("k.t").alias("loaded_at"))
     )
+    return alone.select("sku", "site", v.alias("on_hand"), "stock_date", "loaded_at").unionByName(kept)
 
 
 def site_freshness(stock: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.key_marks import split_by_marks
+from shelfwatch.operators.quality import split_repeated
 from shelfwatch.streaming.deliveries_stream import SnapshotMergeSink, merged_snapshots
 
 
@@ -17,6 +18,12 @@ def test_no_row_of_the_keys_is_missed_and_few_others_are_kept(spark):
 STOCK = "select concat('K', id % 900) as sku, if(id % 7 = 0, null, 'S') as site, double(id % 5) as on_hand, date'2026-01-01' as stock_date, timestamp'2026-01-02' as loaded_at from range(1000)"
 
 
+def test_only_days_that_repeat_are_compared(spark):
+    perhaps, alone = split_repeated(spark.sql(STOCK))
+    assert alone.count() >= 790 and alone.distinct().count() == alone.count()
+    assert perhaps.count() + alone.count() == 1000
+
+
 def test_a_delivery_writes_its_own_lines_only(spark, tmp_path):
     stock, out = spark.sql(STOCK), str(tmp_path / "out")
     for batch in range(2):

@@ -9,7 +9,8 @@ from shelfwatch.functions.columns import SERIES_KEY, finite_or_null
 from shelfwatch.operators.orders import order_fulfilment
 from shelfwatch.operators.quality import dedupe_stock_snapshots
 from shelfwatch.operators.segments import attach_segment
-from shelfwatch.operators.stockouts import stockout_episodes
+from shelfwatch.operators.series import groups_in_order
+from shelfwatch.operators.stockouts import episodes_of
 
 LATE, UNDER_WAY, NOT_ORDERED = "entrega atrasada", "pedido em andamento", "sem pedido"
 UNITS = "decimal(38,9)"
@@ -66,7 +67,9 @@ def stockout_causes(stock: DataFrame, segments: DataFrame, orders: DataFrame, mo
     series without an item or a site are left out.
     """
     balances = dedupe_stock_snapshots(stock).dropna(subset=SERIES_KEY).where(finite_or_null("on_hand").isNotNull())
-    begun = stockout_episodes(balances).select(*SERIES_KEY, F.col("start_date").alias("day"), "end_date", "ongoing")
+    # Brought together by series once, for the stock-outs as well as for the levels.
+    balances = balances.select(*SERIES_KEY, "stock_date", "on_hand").repartition(*SERIES_KEY)
+    begun = episodes_of(groups_in_order(balances.withColumn("copies", F.lit(1)))).select(*SERIES_KEY, F.col("start_date").alias("day"), "end_date", "ongoing")
     ordered = totals_on_day(begun, order_changes(orders, movements), SERIES_KEY, ["open_orders", "late_orders"])
     known = totals_on_day(ordered, stock_levels(balances), ["sku"], ["units_elsewhere"])
     cause = F.when(F.col("late_orders") > 0, LATE).when(F.col("open_orders") > 0, UNDER_WAY).otherwise(NOT_ORDERED)

@@ -194,9 +194,12 @@ def stockout_episodes(stock: DataFrame) -> DataFrame:
     A run ends at any NULL, negative or positive row; missing calendar days do
     not split it. ``ongoing`` marks the run that holds the series' last row.
     """
-    return _episode_runs(balance_groups(stock)).select(
-        *SERIES_KEY, "start_date", "end_date", "episode_rows", "ongoing"
-    )
+    return episodes_of(balance_groups(stock))
+
+
+def episodes_of(groups: DataFrame) -> DataFrame:
+    """:func:`stockout_episodes` from balance groups."""
+    return _episode_runs(groups).select(*SERIES_KEY, "start_date", "end_date", "episode_rows", "ongoing")
 
 
 def stockout_recovery_time(stock: DataFrame, segments: DataFrame) -> DataFrame:

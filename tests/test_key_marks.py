@@ -2,6 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.causes import stockout_causes
 from shelfwatch.operators.key_marks import split_by_marks
 from shelfwatch.operators.quality import split_repeated
 from shelfwatch.streaming.deliveries_stream import SnapshotMergeSink, merged_snapshots
@@ -34,3 +35,12 @@ def test_a_delivery_writes_its_own_lines_only(spark, tmp_path):
     merged = merged_snapshots(spark, out)
     assert merged.count() == 1000 - stock.where("sku = 'K1' and site = 'S'").count() + 1
     assert [r.on_hand for r in merged.where("sku = 'K1' and site = 'S'").collect()] == [51.0]
+
+
+def test_causes_bring_balances_together_once(spark):
+    # Made-up tables without orders.
+    segments = spark.createDataFrame([], "sku string, site string, segment string, ingested_on date")
+    orders = spark.createDataFrame([], "order_id long, sku string, site string, quantity double, supplier string, ordered_on date, promised_on date")
+    movements = spark.createDataFrame([], "movement_id long, sku string, site string, kind string, quantity double, moved_on date, order_id long")
+    plan = stockout_causes(spark.sql(STOCK), segments, orders, movements)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [sku") == 2  # the same step for both uses

@@ -33,6 +33,17 @@ def combined(levels: DataFrame) -> DataFrame:
         F.bit_or("levels").alias("levels"), F.sum("row_count").alias("row_count"), F.sum("stockout_days").alias("stockout_days"))
 
 
+def series_counts(stock: DataFrame) -> DataFrame:
+    """One row per series: ``row_count`` and ``stockout_days``."""
+    n = copies_of(stock)
+    return stock.groupBy(*SERIES_KEY).agg(F.sum(n).alias("row_count"), F.sum(F.when(is_zero("on_hand"), n).otherwise(0)).alias("stockout_days"))
+
+
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """Counts of the same series, each from rows of its own, as one."""
+    return counts.groupBy(*SERIES_KEY).agg(F.sum("row_count").alias("row_count"), F.sum("stockout_days").alias("stockout_days"))
+
+
 def _date(day: Column) -> Column:
     return F.date_from_unix_date((F.col("period") * PERIOD + day).cast("int"))
 

@@ -3,8 +3,8 @@
 Rows arrive in load order, so late rows land inside a series' past. The stream keeps every
 series' history in a form that rows can be added to in any order
 (:mod:`shelfwatch.operators.zero_runs`, and the latest balance). Each batch writes what its own rows add, so
-neither the rows nor the histories of earlier batches are written again. The series that a batch
-touched are then worked out from their histories, and only they are written. Batches are told apart by
+neither the rows nor the histories of earlier batches are written again. For the stock-out history, the series that a
+batch touched are then worked out from their histories, and only they are written. Batches are told apart by
 their number: one that is run again after a failure counts once, and a stopped query resumes after its last
 committed batch with nothing lost or counted twice. Each batch writes
 new folders, so nothing a reader may be reading is ever replaced in place.
@@ -54,11 +54,8 @@ def latest_balances(parts: DataFrame) -> DataFrame:
 
 
 CURRENT = "current_stock"
-# Result tables, by name, from one row per series with its current segment.
-SERIES_RESULTS = {
-    "stockout_history": stockouts.stockout_history_of,
-    "stockout_by_segment": stockouts.stockout_by_segment_of,
-}
+HISTORY = "stockout_history"
+RATES = "stockout_by_segment"
 ALERTS = "critical_alerts"
 
 
@@ -66,11 +63,20 @@ def _current_table(output_dir: str) -> KeyedTable:
     return KeyedTable(os.path.join(output_dir, CURRENT), SERIES_KEY, combine=latest_balances)
 
 
+def _counts_table(output_dir: str) -> KeyedTable:
+    return KeyedTable(os.path.join(output_dir, "series_counts"), SERIES_KEY, combine=zero_runs.summed_counts)
+
+
+def _groups_table(output_dir: str) -> KeyedTable:
+    return KeyedTable(os.path.join(output_dir, GROUPS), [*SERIES_KEY, "period"], combine=zero_runs.combined)
+
+
 class StockStateSink:
     """``foreachBatch`` sink: brings the series that a batch touched up to date below ``output_dir``.
 
-    It keeps what each batch adds to the histories, and from the histories of the touched series one summary row per
-    series or, for ``critical_alerts``, their episode starts. Series without new rows are not written again. The
+    It keeps what each batch adds to the histories, or to the counts that the rates per segment need. For ``stockout_history``
+    it also keeps one summary row per series, made from the histories of the touched series; for ``critical_alerts``, the
+    histories of critical series are enough. Series without new rows are not written again. The
     current segments, a small table, are saved with every batch; :func:`read_result` joins them, so a
     reclassified item shows its new segment whether or not it has new rows.
 
@@ -85,9 +91,10 @@ class StockStateSink:
         self.segments = segments
         self._segments = VersionedTable(self.path("segments"))
         self._current = _current_table(output_dir) if CURRENT in tables else None
-        self._groups = KeyedTable(self.path(GROUPS), [*SERIES_KEY, "period"], combine=zero_runs.combined)
-        self._series = KeyedTable(self.path("series"), SERIES_KEY) if set(tables) & SERIES_RESULTS.keys() else None
-        self._starts = KeyedTable(self.path("episode_starts"), SERIES_KEY) if ALERTS in tables else None
+        self._counts = _counts_table(output_dir) if RATES in tables else None
+        self._groups = _groups_table(output_dir) if {HISTORY, ALERTS} & set(tables) else None
+        self._series = KeyedTable(self.path("series"), SERIES_KEY) if HISTORY in tables else None
+        self._alerts = ALERTS in tables
 
     def path(self, name: str) -> str:
         return os.path.join(self.output_dir, name)
@@ -97,16 +104,18 @@ class StockStateSink:
         spark = batch.sparkSession
         if self._current:
             self._current.write(series.current_stock(batch), batch_id)
-        if not self._series and not self._starts:
+        if not self._counts and not self._groups:
             return
         if self.segments is not None:
             self._segments.write(latest_segment(self.segments()), batch_id)
-        added = self._groups.write(zero_runs.period_levels(batch), batch_id)
-        levels = self._groups.read(spark, added.select(*SERIES_KEY).distinct())
+        if self._counts:
+            self._counts.write(zero_runs.series_counts(batch), batch_id)
+        if self._groups:
+            added = self._groups.write(zero_runs.period_levels(batch), batch_id)
         if self._series:
+            levels = self._groups.read(spark, added.select(*SERIES_KEY).distinct())
             self._series.write(zero_runs.zero_history(levels), batch_id)
-        if self._starts:
-            self._starts.write(zero_runs.start_dates(levels), batch_id)
+        if self._alerts:
             self._log_new_alerts(spark, read_result(spark, self.output_dir, ALERTS), batch_id)
 
     def _log_new_alerts(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
@@ -141,15 +150,16 @@ def run_stock_stream(spark: SparkSession, source_dir: str, output_dir: str, chec
 
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A result table as it stands after the last complete batch."""
-    of_series = lambda table: KeyedTable(os.path.join(output_dir, table), SERIES_KEY).read(spark)
     if name == CURRENT:
         return _current_table(output_dir).read(spark)
     segments = read_latest(spark, os.path.join(output_dir, "segments"))
     if name == ALERTS:
-        critical = segments.where(F.col("segment") == DEFAULT_POLICY.critical_segment)
-        starts = of_series("episode_starts").select(*SERIES_KEY, F.explode("starts").alias("stock_date"))
-        return starts.join(critical, SERIES_KEY, "left_semi")
-    return SERIES_RESULTS[name](join_segment(of_series("series"), segments))
+        critical = segments.where(F.col("segment") == DEFAULT_POLICY.critical_segment).select(*SERIES_KEY).dropna()
+        starts = zero_runs.start_dates(_groups_table(output_dir).read(spark, critical))
+        return starts.select(*SERIES_KEY, F.explode("starts").alias("stock_date"))
+    if name == RATES:
+        return stockouts.stockout_by_segment_of(join_segment(_counts_table(output_dir).read(spark), segments))
+    return stockouts.stockout_history_of(join_segment(KeyedTable(os.path.join(output_dir, "series"), SERIES_KEY).read(spark), segments))
 
 
 def alert_log(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import compare
 from shelfwatch.operators import series, zero_runs
-from shelfwatch.streaming.stock_state import StockStateSink
+from shelfwatch.streaming.stock_state import StockStateSink, read_result
 
 SCHEMA = "sku string, site string, on_hand double, stock_date date"
 HISTORY = ["row_count", "stockout_days", "first_stockout", "last_stockout", "episode_count"]
@@ -33,3 +33,13 @@ def test_a_batch_keeps_no_row_per_balance(spark, tmp_path):
     days = [("A", "S", float(d % 3), date(2026, 1, 1) + timedelta(days=d)) for d in range(100)]
     StockStateSink(out, ["stockout_history"])(spark.createDataFrame(days, SCHEMA), 0)
     assert spark.read.parquet(os.path.join(out, "groups", "v=*")).count() <= 6
+
+
+def test_rates_and_alerts_keep_no_summary_per_series(spark, tmp_path):
+    out = str(tmp_path / "out")
+    days = [("A", "S", float(d % 3), date(2026, 1, 1) + timedelta(days=d)) for d in range(100)]
+    segments = spark.createDataFrame([("A", "S", "A", date(2025, 1, 1))], "sku string, site string, segment string, ingested_on date")
+    StockStateSink(out, ["stockout_by_segment", "critical_alerts"], lambda: segments)(spark.createDataFrame(days, SCHEMA), 0)
+    assert set(os.listdir(out)) == {"segments", "series_counts", "groups", "alert_log"}
+    assert read_result(spark, out, "critical_alerts").count() == 34
+    assert read_result(spark, out, "stockout_by_segment").first().stockout_rows == 34

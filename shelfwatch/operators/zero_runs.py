@@ -64,7 +64,7 @@ def start_dates(levels: DataFrame) -> DataFrame:
     """``sku, site, starts``: the days on which each series ran out."""
     begins = lambda day: F.call_function("shiftright", F.col("starts"), day * 3 + 1).bitwiseAND(1) == 1
     days = F.transform(F.filter(F.sequence(F.lit(0), F.lit(PERIOD - 1)), begins), _date)
-    dated = with_starts(levels).select(*SERIES_KEY, F.when(F.col("period").isNotNull(), days).alias("days"))
+    dated = with_starts(levels).select(*SERIES_KEY, F.when(F.col("period").isNotNull() & (F.col("starts") != 0), days).alias("days"))
     return dated.groupBy(*SERIES_KEY).agg(F.sort_array(F.flatten(F.collect_list("days"))).alias("starts"))
 
 

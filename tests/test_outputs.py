@@ -48,3 +48,8 @@ def test_versioned_table_refuses_an_output_of_a_later_batch(spark):
     with pytest.raises(ValueError):
         reports.VersionedTable(root).write(spark.range(3), 0)
     assert reports.VersionedTable(root).write(spark.range(4), 6).count() == 4
+
+
+def test_written_tables_are_packed(spark, tmp_path):
+    reports.write_table(spark.range(3), str(tmp_path / "t"))
+    assert any(n.endswith(".zstd.parquet") for n in os.listdir(tmp_path / "t"))

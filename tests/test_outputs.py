@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import fixtures
 import pytest
 
 from shelfwatch.plans import reports
@@ -53,3 +54,10 @@ def test_versioned_table_refuses_an_output_of_a_later_batch(spark):
 def test_written_tables_are_packed(spark, tmp_path):
     reports.write_table(spark.range(3), str(tmp_path / "t"))
     assert any(n.endswith(".zstd.parquet") for n in os.listdir(tmp_path / "t"))
+
+
+def test_daily_text_is_packed(spark, tmp_path):
+    stock, segments = fixtures.tables(spark)
+    reports.daily_inventory_reports(spark, stock, segments, str(tmp_path / "daily"))
+    text = [n for _, _, names in os.walk(tmp_path / "daily") for n in names if ".csv" in n and not n.startswith(".")]
+    assert text and all(n.endswith(".csv.gz") for n in text)

stockout_history: sort finished rows instead of ordering balances twice

Symptom: stockout_history read every balance from shuffles three times and ordered all series twice.
Evidence: over 0.12 GB it wrote 596 MB of shuffle and read 893 MB; two stages of 40 CPU seconds did the same work, one of them only to sample rows for the final sort.
Fix: the finished rows, one per item and site, are shuffled before the sort, so that sampling reads those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2035 -> 1643 s, shuffle 6.45 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 12544 -> 8274 s, shuffle 39.19 -> 39.47 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.54 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2410 -> 1538 s, shuffle 6.45 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -148,8 +148,13 @@ def stockout_history(stock: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def stockout_history_of(series: DataFrame) -> DataFrame:
-    """:func:`stockout_history` from a :func:`segmented_series` table."""
-    return _history_rows(series).orderBy(
+    """:func:`stockout_history` from a :func:`segmented_series` table.
+
+    A sort first samples its input, which would read and order all balances a
+    second time. The finished rows, one per series, are shuffled before it, so
+    it samples those.
+    """
+    return _history_rows(series).hint("rebalance").orderBy(
         F.desc("stockout_rate"), F.desc("stockout_days"), F.desc("episode_count"),
         F.asc_nulls_last("sku"), F.asc_nulls_last("site"),
     )

@@ -58,3 +58,9 @@ def test_reports_that_group_the_plan_do_not_sort_it_first(spark, folder):
 
 def test_daily_trend_does_not_group_rows_per_series_and_day(spark, folder):
     assert not re.search(r"Aggregate\(keys?=\[sku#\d+, site#\d+, stock_date", plan_text(jobs.daily_stockout_trend(spark, folder)))
+
+
+def test_history_sorts_finished_rows(spark, folder):
+    # The sort samples its input first, which must not order all balances again.
+    text = plan_text(jobs.stockout_history(spark, folder))
+    assert re.search(r"Exchange rangepartitioning.*\n.*Exchange RoundRobinPartitioning", text)

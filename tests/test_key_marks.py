@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.causes import stockout_causes
 from shelfwatch.operators.key_marks import split_by_marks
 from shelfwatch.operators.quality import split_repeated
+from shelfwatch.operators.segments import split_classified, unified_stock
 from shelfwatch.streaming.deliveries_stream import SnapshotMergeSink, merged_snapshots
 
 
@@ -25,6 +26,20 @@ def test_only_days_that_repeat_are_compared(spark):
     assert perhaps.count() + alone.count() == 1000
 
 
+def test_only_stock_that_may_be_classified_is_joined(spark):
+    # K1 was declassified later, K2 never had a segment, and a null site matches nothing, not even another null.
+    versions = [("K1", "S", "A", "2025-01-01"), ("K1", "S", None, "2025-02-01"), ("K2", "S", None, "2025-01-01"),
+                ("K3", "S", "B", "2025-01-01"), ("K3", "S", "B", "2025-01-01"), ("K7", None, "C", "2025-01-01")]
+    segments = spark.createDataFrame(versions, "sku string, site string, segment string, ingested_on string").withColumn("ingested_on", F.to_date("ingested_on"))
+    stock = spark.sql(STOCK).unionByName(spark.sql(STOCK).where("sku = 'K3'")).drop("loaded_at")
+    perhaps, never = split_classified(stock, segments)
+    assert perhaps.count() < 20 and perhaps.count() + never.count() == stock.count()
+    unified = unified_stock(stock, segments)
+    assert not unified.drop("segment").exceptAll(stock.select("sku", "site", "on_hand", "stock_date")).count() and unified.count() == stock.count()
+    labelled = {(r.sku, r.segment) for r in unified.where("segment != 'sem segmentacao'").collect()}
+    assert labelled == {("K3", "B")}
+
+
 def test_a_delivery_writes_its_own_lines_only(spark, tmp_path):
     stock, out = spark.sql(STOCK), str(tmp_path / "out")
     for batch in range(2):

episode_starts_strict: group the stock once for both parts of the result

Symptom: episode_starts_strict read the stock table twice and shuffled all of it for each part of its result, and was stopped over 0.12 GB for taking more than 0.78 GB of disk.
Evidence: two stages read all 13.9 million rows and wrote 270 and 296 MB of shuffle; one served the first row of each group, the other only its repeats.
Fix: both parts now ask for the number of repeats, so that Spark sees the same groups and makes them once.
Effect: at 1 GB of input CPU 2113 -> 1866 s, shuffle 8.87 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.59 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 10942 -> 8699 s, shuffle 54.04 -> 39.07 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 3.51 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2000 -> 1601 s, shuffle 8.87 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.59 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -69,9 +69,10 @@ def expand_copies(groups: DataFrame, columns: list[str], flag: str, first: Colum
     ``rest`` in column ``flag``; ``rest`` may use only the group's own columns.
     The first copy stays in place. All others are generated in chunks of at most
     ``EXPAND_CHUNK`` rows whose small descriptors are spread over tasks by a
-    shuffle, so no task expands a hot group alone.
+    shuffle, so no task expands a hot group alone. Both parts ask for ``copies``:
+    only then are their groups the same to Spark, which reads and groups the stock once.
     """
-    head = groups.select(*columns, first.alias(flag))
+    head = groups.filter(F.col("copies") > 0).select(*columns, first.alias(flag))
     extra = groups.filter(F.col("copies") > 1).select(*columns, rest.alias(flag), (F.col("copies") - 1).alias("_n"))
     n_chunks = F.floor((F.col("_n") - 1) / EXPAND_CHUNK).cast("long")
     size = F.least(F.lit(EXPAND_CHUNK).cast("long"), F.col("_n") - F.col("_chunk") * EXPAND_CHUNK)

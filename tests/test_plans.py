@@ -64,3 +64,12 @@ def test_history_sorts_finished_rows(spark, folder):
     # The sort samples its input first, which must not order all balances again.
     text = plan_text(jobs.stockout_history(spark, folder))
     assert re.search(r"Exchange rangepartitioning.*\n.*Exchange RoundRobinPartitioning", text)
+
+
+@pytest.mark.parametrize("name", ["episode_starts", "episode_starts_strict", "stock_changes"])
+def test_row_reports_group_the_stock_once(spark, folder, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only after a run
+    try:
+        assert "ReusedExchange" in plan_text(getattr(jobs, name)(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
